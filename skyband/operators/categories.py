@@ -21,6 +21,7 @@ from skyband.domain import (
 )
 from skyband.functions.codes import normalize_code
 from skyband.functions.formatting import compact_number
+from skyband.operators.prepare import with_prepared
 
 
 def standard_category_map(spark: SparkSession) -> DataFrame:
@@ -153,9 +154,11 @@ def category_mix(buckets: DataFrame, fact: DataFrame, years=None) -> DataFrame:
 def category_mix_matrix(mix: DataFrame, bucket_keys: list[float], measure: str = "pct_movements") -> DataFrame:
     """Category x bucket table of one percentage; bucket keys are the (bounded) pivot columns."""
     names = [compact_name(k) for k in bucket_keys]
-    wide = mix.groupBy("category").pivot("bucket_key", bucket_keys).agg(F.first(measure))
+    keyed = mix.withColumn("bucket", F.col("bucket_key").cast("long").cast("string"))
+    wide = keyed.groupBy("category").pivot("bucket", [str(int(k)) for k in bucket_keys]).agg(F.first(measure))
     return wide.select(
-        "category", *[F.coalesce(F.col(f"`{k}`"), F.lit(0.0)).alias(n) for k, n in zip(bucket_keys, names)]
+        "category",
+        *[F.coalesce(F.col(f"`{int(k)}`"), F.lit(0.0)).alias(n) for k, n in zip(bucket_keys, names)],
     )
 
 
@@ -204,3 +207,82 @@ def interval_labels(traffic: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("Entre "), lower, F.lit(" e "), upper, F.lit(" passageiros")))
     )
     return ordered.select(F.col("position").cast("int").alias("position"), "bucket_key", "lower_key", label.alias("label"))
+
+
+# Reference SQL (DuckDB) of the fleet-mix view with default parameters
+# (no exclusion list, default limits, latest year of the analysis fact).
+_BUCKETS_CTE = """
+WITH buckets AS (
+    SELECT airport, year, annual_pax,
+           CAST(CASE WHEN annual_pax <= 0 THEN NULL WHEN annual_pax <= 5000 THEN 1 WHEN annual_pax <= 20000 THEN 2
+                WHEN annual_pax <= 60000 THEN 3 WHEN annual_pax <= 200000 THEN 4 WHEN annual_pax <= 400000 THEN 5
+                WHEN annual_pax <= 1000000 THEN 6 WHEN annual_pax <= 2000000 THEN 7 WHEN annual_pax <= 5000000 THEN 8
+                WHEN annual_pax <= 10000000 THEN 9 WHEN annual_pax <= 15000000 THEN 10 ELSE 11 END AS INTEGER) AS bucket_idx,
+           CAST(CASE WHEN annual_pax <= 0 THEN NULL WHEN annual_pax <= 5000 THEN 5000 WHEN annual_pax <= 20000 THEN 20000
+                WHEN annual_pax <= 60000 THEN 60000 WHEN annual_pax <= 200000 THEN 200000
+                WHEN annual_pax <= 400000 THEN 400000 WHEN annual_pax <= 1000000 THEN 1000000
+                WHEN annual_pax <= 2000000 THEN 2000000 WHEN annual_pax <= 5000000 THEN 5000000
+                WHEN annual_pax <= 10000000 THEN 10000000 WHEN annual_pax <= 15000000 THEN 15000000
+                ELSE 50000000 END AS DOUBLE) AS bucket_key
+    FROM banded
+),
+sel AS (SELECT max(year) AS year FROM fact),
+traffic AS (
+    SELECT b.airport, b.year, b.annual_pax, b.bucket_key,
+           CAST(coalesce(sum(f.movements), 0) AS BIGINT) AS movements, CAST(coalesce(sum(f.pax), 0) AS BIGINT) AS pax
+    FROM buckets b LEFT JOIN fact f ON f.airport = b.airport AND f.year = b.year
+    WHERE b.year = (SELECT year FROM sel)
+    GROUP BY ALL
+)
+"""
+
+AIRPORT_YEAR_BUCKETS_SQL = with_prepared(_BUCKETS_CTE + "SELECT airport, year, annual_pax, bucket_idx, bucket_key FROM buckets")
+AIRPORT_YEAR_TRAFFIC_SQL = with_prepared(_BUCKETS_CTE + "SELECT * FROM traffic")
+
+INTERVAL_DETAIL_SQL = with_prepared(_BUCKETS_CTE + """
+SELECT bucket_key, list(DISTINCT airport ORDER BY airport) AS airports, CAST(count(DISTINCT airport) AS INTEGER) AS airport_count,
+       CAST(sum(movements) AS BIGINT) AS movements
+FROM traffic WHERE bucket_key IS NOT NULL GROUP BY bucket_key HAVING sum(movements) > 0
+""")
+
+CATEGORY_MIX_SQL = with_prepared(_BUCKETS_CTE + """,
+rows AS (
+    SELECT f.category, f.movements, f.pax, b.bucket_key
+    FROM fact f JOIN buckets b ON f.airport = b.airport AND f.year = b.year
+    WHERE f.year = (SELECT year FROM sel) AND b.bucket_key IS NOT NULL
+),
+totals AS (
+    SELECT bucket_key, sum(movements) AS tm, sum(pax) AS tp FROM rows GROUP BY bucket_key HAVING sum(movements) <> 0
+),
+cats AS (
+    SELECT unnest(['1B', '2B', '3B', '2C', '3C', '3D', '4C', '4D', '4E', '4F']) AS category
+    UNION SELECT DISTINCT category FROM fact WHERE year = (SELECT year FROM sel) AND category IS NOT NULL
+),
+sums AS (SELECT bucket_key, category, sum(movements) AS m, sum(pax) AS p FROM rows GROUP BY ALL)
+SELECT t.bucket_key, c.category, CAST(coalesce(s.m, 0) AS BIGINT) AS movements, CAST(coalesce(s.p, 0) AS BIGINT) AS pax,
+       CASE WHEN t.tm = 0 THEN 0.0 ELSE 100.0 * coalesce(s.m, 0) / t.tm END AS pct_movements,
+       CASE WHEN t.tp = 0 THEN 0.0 ELSE 100.0 * coalesce(s.p, 0) / t.tp END AS pct_pax
+FROM totals t CROSS JOIN cats c LEFT JOIN sums s ON s.bucket_key = t.bucket_key AND s.category = c.category
+""")
+
+AIRCRAFT_CATEGORY_MAP_SQL = r"""
+WITH builtin AS (
+    SELECT unnest(['C208', 'B190', 'CRJ2', 'E145', 'ATR', 'A20N', 'A319', 'B736', 'E295', 'IL76',
+        'A21N', 'A320', 'A321', 'B38M', 'B39M', 'B722', 'B733', 'B734', 'B737', 'B738', 'B739', 'E190', 'E195',
+        'A30B', 'B703', 'B753', 'B762', 'B763', 'B764', 'L101', 'MD11', 'T204',
+        'A332', 'A333', 'A339', 'A342', 'A343', 'A345', 'A346', 'A359', 'A35K', 'B743', 'B744', 'B772', 'B773',
+        'B77L', 'B77W', 'B788', 'B789', 'B78X', 'A124', 'A388', 'B748']) AS aircraft,
+        unnest(['1B', '2B', '3B', '3B', '2C', '3C', '3C', '3C', '3C', '3D',
+        '4C', '4C', '4C', '4C', '4C', '4C', '4C', '4C', '4C', '4C', '4C', '4C', '4C',
+        '4D', '4D', '4D', '4D', '4D', '4D', '4D', '4D', '4D',
+        '4E', '4E', '4E', '4E', '4E', '4E', '4E', '4E', '4E', '4E', '4E', '4E', '4E',
+        '4E', '4E', '4E', '4E', '4E', '4F', '4F', '4F']) AS category
+),
+spec AS (
+    SELECT upper(regexp_replace(aircraft, '^\s+|\s+$', '', 'g')) AS aircraft, max(category) AS category
+    FROM aircraft_specs WHERE category IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(s.aircraft, b.aircraft) AS aircraft, coalesce(s.category, b.category) AS category,
+       CASE WHEN s.category IS NOT NULL THEN 'specs' ELSE 'builtin' END AS source
+FROM builtin b FULL JOIN spec s ON b.aircraft = s.aircraft
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyband.functions.periods import period_label, period_label_unpadded
+from skyband.operators.prepare import with_prepared
 
 
 def aircraft_penetration(band_fact: DataFrame) -> DataFrame:
@@ -55,3 +56,36 @@ def penetration_matrix(penetration: DataFrame, top: DataFrame, aircraft: list[st
     return wide.select(
         "band", "period", *[F.coalesce(F.col(f"`{a}`"), F.lit(0.0)).alias(a) for a in aircraft]
     ).orderBy("band", "period")
+
+
+# Reference SQL (DuckDB) of the penetration view with default parameters (n = 8).
+AIRCRAFT_PENETRATION_SQL = with_prepared("""
+WITH active AS (SELECT band, year, month, count(DISTINCT airport) AS active_airports FROM band_fact GROUP BY ALL),
+used AS (
+    SELECT band, year, month, aircraft, count(DISTINCT airport) AS using_airports
+    FROM band_fact WHERE movements > 0 GROUP BY ALL
+)
+SELECT u.band, u.year, u.month, u.aircraft, u.using_airports, a.active_airports,
+       100.0 * u.using_airports / a.active_airports AS penetration_pct
+FROM used u JOIN active a USING (band, year, month)
+""")
+
+_TOP_PENETRATION_CTE = AIRCRAFT_PENETRATION_SQL.replace(
+    "SELECT u.band, u.year", "    , pen AS (SELECT u.band, u.year", 1
+).rstrip() + """),
+means AS (SELECT band, aircraft, avg(penetration_pct) AS mean_pct, count(*) AS months FROM pen GROUP BY ALL),
+top AS (
+    SELECT * FROM (
+        SELECT band, CAST(row_number() OVER (PARTITION BY band ORDER BY round(mean_pct, 6) DESC, aircraft) AS INTEGER) AS rank,
+               aircraft, mean_pct, months FROM means) WHERE rank <= 8
+)
+"""
+
+TOP_AIRCRAFT_BY_PENETRATION_SQL = _TOP_PENETRATION_CTE + "SELECT * FROM top"
+
+MOST_DIVERSE_PERIOD_SQL = _TOP_PENETRATION_CTE + """
+SELECT band, arg_min(period, (-n, period)) AS period, max(n) AS aircraft FROM (
+    SELECT p.band, CAST(p.year AS VARCHAR) || '-M' || CAST(p.month AS VARCHAR) AS period, count(DISTINCT p.aircraft) AS n
+    FROM pen p JOIN top t ON p.band = t.band AND p.aircraft = t.aircraft GROUP BY p.band, p.year, p.month)
+GROUP BY band
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skyband.domain import ABSENT, PRESENT
 from skyband.functions.codes import pair_key
 from skyband.functions.periods import label_of_date
+from skyband.operators.prepare import with_prepared
 
 PAIR = ["airport", "aircraft"]
 METRICS = ("max_run", "min_run", "mean_run", "max_gap", "min_gap", "mean_gap")
@@ -208,3 +209,81 @@ def aircraft_continuity(streaks: DataFrame) -> DataFrame:
         F.avg("max_run").alias("mean_max_run"),
         F.count(F.when(F.col("max_gap") == 0, True)).alias("always_present"),
     )
+
+
+# Reference SQL (DuckDB) of the presence view with default parameters: a
+# dense pair x calendar grid, split into segments of equal presence.
+PRESENCE_STREAKS_SQL = with_prepared("""
+WITH cal AS (
+    SELECT month_start, row_number() OVER (ORDER BY month_start) AS idx FROM (SELECT DISTINCT month_start FROM fact)
+),
+pairs AS (SELECT DISTINCT airport, aircraft FROM fact),
+seen AS (SELECT DISTINCT airport, aircraft, month_start FROM fact),
+grid AS (
+    SELECT p.airport, p.aircraft, c.idx, s.month_start IS NOT NULL AS present
+    FROM pairs p CROSS JOIN cal c
+    LEFT JOIN seen s ON s.airport = p.airport AND s.aircraft = p.aircraft AND s.month_start = c.month_start
+),
+segs AS (
+    SELECT airport, aircraft, present, count(*) AS len FROM (
+        SELECT *, idx - row_number() OVER (PARTITION BY airport, aircraft, present ORDER BY idx) AS seg FROM grid)
+    GROUP BY airport, aircraft, present, seg
+)
+SELECT airport, aircraft,
+       CAST(max(len) FILTER (WHERE present) AS BIGINT) AS max_run,
+       CAST(min(len) FILTER (WHERE present) AS BIGINT) AS min_run,
+       CAST(avg(len) FILTER (WHERE present) AS DOUBLE) AS mean_run,
+       CAST(coalesce(max(len) FILTER (WHERE NOT present), 0) AS BIGINT) AS max_gap,
+       CAST(coalesce(min(len) FILTER (WHERE NOT present), 0) AS BIGINT) AS min_gap,
+       CAST(coalesce(avg(len) FILTER (WHERE NOT present), 0) AS DOUBLE) AS mean_gap
+FROM segs GROUP BY airport, aircraft
+""")
+
+FILTERED_STREAKS_SQL = PRESENCE_STREAKS_SQL
+
+PRESENCE_SETS_SQL = with_prepared("""
+SELECT airport, aircraft, list(DISTINCT strftime(month_start, '%Y-%m') ORDER BY strftime(month_start, '%Y-%m')) AS periods,
+       CAST(count(DISTINCT month_start) AS INTEGER) AS n_periods
+FROM fact GROUP BY airport, aircraft
+""")
+
+PRESENCE_SUMMARY_SQL = with_prepared("""
+SELECT count(DISTINCT airport) AS airports, count(DISTINCT aircraft) AS aircraft,
+       count(DISTINCT (airport, aircraft)) AS pairs, count(DISTINCT month_start) AS periods,
+       strftime(min(month_start), '%Y-%m') AS first_period, strftime(max(month_start), '%Y-%m') AS last_period
+FROM fact
+""")
+
+PRESENCE_LONG_SQL = with_prepared("""
+WITH cal AS (SELECT DISTINCT month_start FROM fact),
+pairs AS (SELECT DISTINCT airport, aircraft FROM fact),
+seen AS (SELECT DISTINCT airport, aircraft, month_start FROM fact)
+SELECT p.airport, p.aircraft, strftime(c.month_start, '%Y-%m') AS period, p.airport || '-' || p.aircraft AS pair,
+       CAST(CASE WHEN s.month_start IS NULL THEN 0 ELSE 1 END AS INTEGER) AS active
+FROM pairs p CROSS JOIN cal c
+LEFT JOIN seen s ON s.airport = p.airport AND s.aircraft = p.aircraft AND s.month_start = c.month_start
+""")
+
+PAIR_DETAIL_SQL = with_prepared("""
+SELECT airport, aircraft, strftime(month_start, '%Y-%m') AS period, movements, pax FROM fact
+""")
+
+PAIR_DETAIL_SUMMARY_SQL = with_prepared("""
+SELECT CAST(coalesce(sum(movements), 0) AS BIGINT) AS movements, CAST(coalesce(sum(pax), 0) AS BIGINT) AS pax,
+       count(DISTINCT (airport, aircraft)) AS pairs, count(DISTINCT month_start) AS periods
+FROM fact
+""")
+
+STREAK_SUMMARY_SQL = PRESENCE_STREAKS_SQL.replace(
+    "SELECT airport, aircraft,\n       CAST(max(len) FILTER (WHERE present) AS BIGINT) AS max_run,",
+    "SELECT count(*) AS pairs, count(DISTINCT airport) AS airports, "
+    "CAST(coalesce(max(max_run), 0) AS BIGINT) AS longest_run, coalesce(avg(mean_run), 0.0) AS mean_of_mean_runs "
+    "FROM (SELECT airport, aircraft,\n       CAST(max(len) FILTER (WHERE present) AS BIGINT) AS max_run,",
+).rstrip() + ")"
+
+AIRCRAFT_CONTINUITY_SQL = PRESENCE_STREAKS_SQL.replace(
+    "SELECT airport, aircraft,\n       CAST(max(len) FILTER (WHERE present) AS BIGINT) AS max_run,",
+    "SELECT aircraft, count(*) AS airports, CAST(max(max_run) AS BIGINT) AS longest_run, avg(max_run) AS mean_max_run, "
+    "count(*) FILTER (WHERE max_gap = 0) AS always_present "
+    "FROM (SELECT airport, aircraft,\n       CAST(max(len) FILTER (WHERE present) AS BIGINT) AS max_run,",
+).rstrip() + ") GROUP BY aircraft"
