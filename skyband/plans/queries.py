@@ -8,11 +8,11 @@ limits), ``n`` (top-n size), ``years`` (fleet-mix years, default the latest).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyband.domain import DEFAULT_LIMITS
-from skyband.operators import bands, categories, fleet, penetration, prepare, presence
+from skyband.operators import bands, categories, fleet, forecast, penetration, prepare, presence, shares
 from skyband.plans.pipeline import prepared
 from skyband.sources.tables import load_tables
 
@@ -309,3 +309,167 @@ def presence_matrix(spark, data_dir, list_name=None, airports=None, aircraft=Non
 def aircraft_continuity(spark, data_dir, list_name=None) -> DataFrame:
     """Per type: how steadily it serves its airports."""
     return presence.aircraft_continuity(_presence(spark, data_dir, list_name, None, None)[2])
+
+
+# ---- weighted shares -------------------------------------------------------
+
+def _series(spark, data_dir, list_name=None, lo=None, hi=None):
+    p = prepared(spark, data_dir, list_name)
+    rows = shares.in_pax_range(p.fact, p.banded, lo, hi)
+    return p, rows, shares.monthly_series(rows, ["aircraft"])
+
+
+def weighted_monthly_series(spark, data_dir, list_name=None, lo=None, hi=None) -> DataFrame:
+    """Monthly weighted index (movements x pax per row, summed) per aircraft type."""
+    return _series(spark, data_dir, list_name, lo, hi)[2]
+
+
+def _aircraft_shares(spark, data_dir, list_name, lo, hi, start=None, end=None):
+    p, rows, series = _series(spark, data_dir, list_name, lo, hi)
+    months = shares.union_months(series)
+    return p, rows, series, months, shares.share_history(series, "aircraft", months, start, end)
+
+
+def aircraft_share_history(spark, data_dir, list_name=None, lo=None, hi=None, start=None, end=None) -> DataFrame:
+    """Each type's share of the monthly weighted index over observed months."""
+    return _aircraft_shares(spark, data_dir, list_name, lo, hi, start, end)[4]
+
+
+def _category_shares(spark, data_dir, list_name, lo, hi, start=None, end=None):
+    p, rows, series = _series(spark, data_dir, list_name, lo, hi)
+    months = shares.union_months(series)
+    cat = shares.category_series(series, p.category_map)
+    return p, rows, shares.share_history(cat, "category", months, start, end)
+
+
+def category_share_history(spark, data_dir, list_name=None, lo=None, hi=None, start=None, end=None) -> DataFrame:
+    """Each mapped category's share of the monthly weighted index over observed months."""
+    return _category_shares(spark, data_dir, list_name, lo, hi, start, end)[2]
+
+
+def relevant_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001) -> DataFrame:
+    """Types whose weighted share ever reaches the threshold."""
+    return shares.relevant_keys(_aircraft_shares(spark, data_dir, list_name, lo, hi)[4], "aircraft", threshold)
+
+
+def representative_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001) -> DataFrame:
+    """Relevant type with the largest weighted total and its share of the whole."""
+    _, _, series, _, sh = _aircraft_shares(spark, data_dir, list_name, lo, hi)
+    return shares.representative_aircraft(series, shares.relevant_keys(sh, "aircraft", threshold))
+
+
+def largest_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001) -> DataFrame:
+    """Relevant type with the most seats."""
+    p, _, _, _, sh = _aircraft_shares(spark, data_dir, list_name, lo, hi)
+    return shares.largest_aircraft(shares.relevant_keys(sh, "aircraft", threshold), p.tables.aircraft_specs)
+
+
+def representative_category(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001,
+                            by="stored") -> DataFrame:
+    """Largest weighted category group among relevant mapped categories."""
+    p, rows, sh = _category_shares(spark, data_dir, list_name, lo, hi)
+    return shares.representative_category(rows, shares.relevant_keys(sh, "category", threshold), p.category_map, by)
+
+
+def highest_category(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001) -> DataFrame:
+    """Highest relevant mapped category, compared as text."""
+    sh = _category_shares(spark, data_dir, list_name, lo, hi)[2]
+    return shares.highest_category(shares.relevant_keys(sh, "category", threshold))
+
+
+def share_matrix(spark, data_dir, list_name=None, lo=None, hi=None, start=None, end=None, threshold=0.0001,
+                 key="aircraft") -> DataFrame:
+    """Month x relevant type (or category) table of weighted shares over the selected period."""
+    if key == "aircraft":
+        sh = _aircraft_shares(spark, data_dir, list_name, lo, hi)[4]
+    else:
+        sh = _category_shares(spark, data_dir, list_name, lo, hi)[2]
+    relevant = shares.relevant_keys(sh, key, threshold)
+    names = sorted(r[0] for r in relevant.select(key).collect())
+    kept = shares.trim_period(sh.join(relevant.select(key), key, "left_semi"), start, end)
+    return shares.share_matrix(kept, key, names)
+
+
+# ---- forecasts -------------------------------------------------------------
+
+def _double_series(spark, data_dir, list_name=None, lo=None, hi=None):
+    return forecast.as_double_series(_series(spark, data_dir, list_name, lo, hi)[2], ["aircraft"])
+
+
+def forecast_recent_mean(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+    """Short or all-zero type series: repeat the mean of the last six values."""
+    return forecast.forecast_recent_mean(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+
+
+def forecast_overall_mean(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+    """Every type series: repeat the mean of the whole series."""
+    return forecast.forecast_overall_mean(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+
+
+def forecast_exp_smoothing(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+    """Every type series with two or more values: fitted simple exponential smoothing."""
+    return forecast.forecast_exp_smoothing(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+
+
+def forecast_auto_arima(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+    """Seasonal ARIMA forecast of each type series with a full season."""
+    return forecast.forecast_auto_arima(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+
+
+def forecast_by_key(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
+    """History and forecast of every type series by the fallback chain."""
+    return forecast.forecast_by_key(_double_series(spark, data_dir, list_name, lo, hi), ["aircraft"], horizon)
+
+
+def airport_aircraft_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
+    """The forecast chain keyed by (airport, aircraft): many thousands of series in parallel."""
+    p = prepared(spark, data_dir, list_name)
+    rows = shares.in_pax_range(p.fact, p.banded, lo, hi)
+    keys = ["airport", "aircraft"]
+    series = forecast.as_double_series(shares.monthly_series(rows, keys), keys)
+    return forecast.forecast_by_key(series, keys, horizon)
+
+
+def _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, by_category=False):
+    p, _, series = _series(spark, data_dir, list_name, lo, hi)
+    cutoff = series.agg(F.max("month_start")).first()[0]
+    values = forecast.forecast_by_key(forecast.as_double_series(series, ["aircraft"]), ["aircraft"], horizon)
+    key = "aircraft"
+    if by_category:
+        values = shares.category_series(values, p.category_map, "value")
+        key = "category"
+    months = shares.union_months(values)
+    sh = shares.share_history(values.select(key, "month_start", "value"), key, months, value="value")
+    sh = sh.withColumn("is_forecast", F.col("month_start") > F.lit(cutoff))
+    return sh, key, cutoff
+
+
+def aircraft_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
+    """Each type's share of the weighted index over history and its own forecast months."""
+    return _forecast_shares(spark, data_dir, list_name, lo, hi, horizon)[0]
+
+
+def category_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
+    """Mapped category shares over history and forecast, summing the type forecasts."""
+    return _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, by_category=True)[0]
+
+
+def rank_series_by_share(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24,
+                         threshold=0.0001) -> DataFrame:
+    """Relevant types ordered by their summed share over history and forecast."""
+    sh, key, cutoff = _forecast_shares(spark, data_dir, list_name, lo, hi, horizon)
+    relevant = shares.relevant_keys(sh, key, threshold, cutoff)
+    totals = sh.join(relevant.select(key), key, "left_semi").groupBy(key).agg(F.sum("share").alias("total_share"))
+    w = Window.orderBy(F.desc(F.round("total_share", 6)), F.asc(key))
+    return totals.coalesce(1).select(F.row_number().over(w).alias("rank"), key, "total_share")
+
+
+def weighted_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24, threshold=0.0001,
+                            start=None, end=None) -> DataFrame:
+    """Shares of the relevant types over history and forecast, trimmed to the selected period."""
+    sh, key, cutoff = _forecast_shares(spark, data_dir, list_name, lo, hi, horizon)
+    relevant = shares.relevant_keys(sh, key, threshold, cutoff)
+    kept = sh.join(relevant.select(key), key, "left_semi")
+    if end is not None and str(end) < str(cutoff):
+        kept = kept.filter(~F.col("is_forecast"))
+    return shares.trim_period(kept, start, end)
