@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyband.domain import DEFAULT_LIMITS
-from skyband.operators import bands, categories, fleet, forecast, penetration, prepare, presence, shares
+from skyband.operators import (
+    bands,
+    categories,
+    fleet,
+    forecast,
+    penetration,
+    planning,
+    prepare,
+    presence,
+    shares,
+)
 from skyband.plans.pipeline import prepared
 from skyband.sources.tables import load_tables
 
@@ -473,3 +483,26 @@ def weighted_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, h
     if end is not None and str(end) < str(cutoff):
         kept = kept.filter(~F.col("is_forecast"))
     return shares.trim_period(kept, start, end)
+
+
+# ---- planning --------------------------------------------------------------
+
+def constant_use(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0) -> DataFrame:
+    """Airports in each band using each type, and using it steadily, per year."""
+    p = prepared(spark, data_dir, list_name, limits)
+    return planning.constant_use(p.band_fact, p.banded, min_run, min_monthly)
+
+
+def critical_aircraft(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0,
+                      min_share=0.1, max_category="4F") -> DataFrame:
+    """Design aircraft of each band and year."""
+    p = prepared(spark, data_dir, list_name, limits)
+    constant = planning.constant_use(p.band_fact, p.banded, min_run, min_monthly)
+    return planning.critical_aircraft(constant, p.category_map, p.tables.aircraft_specs, min_share, max_category)
+
+
+def cluster_airports(spark, data_dir, list_name=None, year=2024, k=5, seed=1) -> DataFrame:
+    """k-means groups of airports by yearly passengers and peak-hour measures."""
+    p = prepared(spark, data_dir, list_name)
+    features = planning.airport_features(p.banded, p.tables.airport_peaks, year)
+    return planning.cluster_airports(features, k, seed)
