@@ -55,7 +55,8 @@ def leaders_monthly(band_fact: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
-def _peak_period(monthly: DataFrame, measure: str) -> DataFrame:
+def peak_period(monthly: DataFrame, measure: str) -> DataFrame:
+    """Per band, the month with the largest total of ``measure`` (ties: first ``YYYY-Mm`` label)."""
     per_month = monthly.groupBy("band", "year", "month").agg(F.sum(measure).cast("long").alias(measure))
     labelled = per_month.withColumn("period", period_label_unpadded("year", "month"))
     w = Window.partitionBy("band").orderBy(F.desc(measure), F.asc("period"))
@@ -65,13 +66,13 @@ def _peak_period(monthly: DataFrame, measure: str) -> DataFrame:
 def peak_period_movements(band_fact: DataFrame, n: int = 10) -> DataFrame:
     """Per band, the month with most movements of its n leading types (ties: first label in string order)."""
     top = top_aircraft_by_movements(band_fact, n)
-    return _peak_period(leaders_monthly(band_fact, top), "movements")
+    return peak_period(leaders_monthly(band_fact, top), "movements")
 
 
 def peak_period_pax(band_fact: DataFrame, n: int = 10) -> DataFrame:
     """Per band, the month with most passengers of its n leading types."""
     top = top_aircraft_by_movements(band_fact, n)
-    return _peak_period(leaders_monthly(band_fact, top), "pax")
+    return peak_period(leaders_monthly(band_fact, top), "pax")
 
 
 def pax_leader(band_fact: DataFrame, n: int = 10) -> DataFrame:
