@@ -6,10 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White space trimmed from both ends of codes: space, tab, newline, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def normalize_code(col: Column | str) -> Column:
     """Trim surrounding white space and upper-case a code; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(F.trim(c, F.lit(WHITESPACE)))
 
 
 def pair_key(airport: Column | str, aircraft: Column | str) -> Column:

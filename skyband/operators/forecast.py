@@ -24,6 +24,7 @@ from skyband.functions.timeseries import FitError, auto_sarima, fit_ses
 HORIZON = 24
 MIN_SEASONAL_POINTS = 12
 RECENT_POINTS = 6
+FIT_TASKS_PER_CORE = 3
 
 
 def _check_horizon(horizon: int) -> int:
@@ -102,7 +103,12 @@ def _grouped(series: DataFrame, keys: list[str], horizon: int, fitter, with_meth
             out["method"] = [method] * horizon
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    return series.select(*keys, "month_start", "value").groupBy(*keys).applyInPandas(run, schema)
+    # Fitting is CPU-bound while the series are small in bytes, so adaptive
+    # coalescing would pack them into a few tasks; a fixed hash partitioning
+    # by key spreads the fits over every core (and keeps each key in one task).
+    parts = max(series.sparkSession.sparkContext.defaultParallelism * FIT_TASKS_PER_CORE, 1)
+    spread = series.select(*keys, "month_start", "value").repartition(parts, *keys)
+    return spread.groupBy(*keys).applyInPandas(run, schema)
 
 
 def _ses_values(y, horizon):

@@ -17,7 +17,10 @@ from skyband.functions.periods import label_of_date
 from skyband.operators.prepare import with_prepared
 
 WEIGHT = "decimal(38,0)"
-ZERO = F.lit(0).cast(WEIGHT)
+
+
+def zero() -> Column:
+    return F.lit(0).cast(WEIGHT)
 
 
 def in_pax_range(fact: DataFrame, banded: DataFrame, lo: float | None = None, hi: float | None = None) -> DataFrame:
@@ -45,7 +48,7 @@ def monthly_series(rows: DataFrame, keys: list[str], value: Column | None = None
         *keys, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
     return months.join(sums, [*keys, "month_start"], "left").select(
-        *keys, "month_start", F.coalesce("weighted", ZERO).cast(WEIGHT).alias("weighted")
+        *keys, "month_start", F.coalesce("weighted", zero()).cast(WEIGHT).alias("weighted")
     )
 
 
@@ -113,7 +116,7 @@ def pick_largest(totals: DataFrame, key: str, value: str, flag: str) -> DataFram
     v = F.col("best.v")
     return best.select(
         F.coalesce(F.col("best.k"), F.lit("N/A")).alias(key),
-        F.coalesce(v, ZERO).cast(totals.schema[value].dataType).alias(value),
+        F.coalesce(v, zero()).cast(totals.schema[value].dataType).alias(value),
         F.when(v.isNotNull() & (F.col("total") != 0), v.cast("double") / F.col("total").cast("double"))
         .otherwise(F.lit(0.0)).alias("share"),
     )
@@ -177,7 +180,7 @@ def representative_category(rows: DataFrame, relevant_categories: DataFrame, cat
     v = F.col("best.v")
     return best.select(
         F.coalesce(F.col("best.k"), F.lit("N/A")).alias("category"),
-        F.coalesce(v, ZERO).cast(WEIGHT).alias("weighted"),
+        F.coalesce(v, zero()).cast(WEIGHT).alias("weighted"),
         F.when(v.isNotNull() & (F.col("total") != 0), v.cast("double") / F.col("total").cast("double"))
         .otherwise(F.lit(0.0)).alias("share"),
     )

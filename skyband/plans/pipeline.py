@@ -11,6 +11,7 @@ rather than replaying the whole lineage.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyband.domain import DEFAULT_LIMITS, DROPPED_AIRCRAFT, check_limits
 from skyband.operators import prepare
 from skyband.operators.categories import aircraft_category_map
-from skyband.session import checkpoint_root
-from skyband.sources.tables import Tables, load_tables
+from skyband.session import run_folder
+from skyband.sources.tables import Tables, load_tables, table_path
 
 
 @dataclass
@@ -30,7 +31,7 @@ class Prepared:
     limits: tuple = DEFAULT_LIMITS
     codes: tuple = DROPPED_AIRCRAFT
     overrides: dict = field(default_factory=dict)
-    checkpoint: bool = True
+    stage_tables: bool = True
 
     def __post_init__(self):
         self.limits = check_limits(self.limits)
@@ -46,19 +47,18 @@ class Prepared:
 
     @cached_property
     def monthly_fact(self) -> DataFrame:
-        """The monthly fact, checkpointed to the shared checkpoint folder.
+        """The monthly fact, written once as a Parquet table in the run folder and read back.
 
         Several stages read it (observed yearly passengers, exclusions, the
-        analysis fact); the checkpoint makes the raw reports shuffle once per
-        query instead of once per reader, and cuts the lineage so a lost
-        executor re-reads the checkpoint instead of re-shuffling raw reports.
+        analysis fact); writing it makes the raw reports shuffle once per run
+        instead of once per reader, lets later scans prune columns and push
+        filters, and cuts the lineage so a lost executor re-reads the table
+        instead of re-shuffling raw reports.
         """
         def build():
-            fact = prepare.ingest_traffic_monthly(self.tables.airport_traffic)
-            if not self.checkpoint:
-                return fact
-            checkpoint_root(self.spark)
-            return fact.checkpoint(eager=True)
+            if not self.stage_tables:
+                return prepare.ingest_traffic_monthly(self.tables.airport_traffic)
+            return staged_monthly_fact(self.spark, self.tables)
 
         return self._stage("monthly_fact", build)
 
@@ -111,6 +111,43 @@ class Prepared:
                         {"monthly_fact": monthly, "banded": banded})
 
 
+# Staged monthly facts of this process, keyed by Spark application, data folder
+# and the size and modification time of the report file: a later query on
+# unchanged reports reads the staged table instead of re-ingesting them.
+_STAGED: dict[tuple, str] = {}
+
+
+def _local_signature(path: str):
+    """(size, mtime) of a local file or folder tree; None for remote paths (never reused)."""
+    local = path.removeprefix("file:")
+    if "://" in local or not os.path.exists(local):
+        return None
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return st.st_size, st.st_mtime_ns
+    total, latest = 0, os.stat(local).st_mtime_ns
+    for folder, _, files in os.walk(local):
+        for name in files:
+            st = os.stat(os.path.join(folder, name))
+            total += st.st_size
+            latest = max(latest, st.st_mtime_ns)
+    return total, latest
+
+
+def staged_monthly_fact(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The monthly fact of ``tables`` written once as Parquet under the checkpoint folder and read back."""
+    source = table_path(tables.data_dir, "airport_traffic")
+    signature = _local_signature(source)
+    key = (spark.sparkContext.applicationId, source, signature)
+    path = _STAGED.get(key) if signature is not None else None
+    if path is None:
+        path = f"{run_folder(spark, 'monthly-fact')}/monthly_fact"
+        prepare.ingest_traffic_monthly(tables.airport_traffic).write.mode("overwrite").parquet(path)
+        if signature is not None:
+            _STAGED[key] = path
+    return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
+
+
 MONTHLY_COLUMNS = ["airport", "aircraft", "year", "month", "movements", "pax", "category", "reports"]
 
 

@@ -26,7 +26,6 @@ def spark():
     session = build_session("local[4]", 4)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="skyband-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
