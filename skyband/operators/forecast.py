@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyband.functions.timeseries import FitError, auto_sarima, fit_ses
+from skyband.operators.shares import series_sql
 
 HORIZON = 24
 MIN_SEASONAL_POINTS = 12
@@ -164,3 +165,32 @@ def forecast_by_key(series: DataFrame, keys: list[str], horizon: int = HORIZON)
     history = series.select(*keys, "month_start", "value", F.lit(False).alias("is_forecast"),
                             F.lit("history").alias("method"))
     return history.unionByName(forecasts)
+
+
+# Reference SQL (DuckDB) of the mean forecasts over the per-type weighted
+# series with default parameters (horizon 24).
+_SERIES_SQL = """
+WITH ranked AS (
+    SELECT aircraft, month_start, CAST(weighted AS DOUBLE) AS v,
+           row_number() OVER (PARTITION BY aircraft ORDER BY month_start DESC) AS from_end
+    FROM series
+),
+stats AS (
+    SELECT aircraft, count(*) AS n, sum(v) AS total, max(month_start) AS last, avg(v) AS overall,
+           avg(v) FILTER (WHERE from_end <= 6) AS recent
+    FROM ranked GROUP BY aircraft
+),
+steps AS (SELECT unnest(range(1, 25)) AS step)
+"""
+
+FORECAST_RECENT_MEAN_SQL = series_sql(_SERIES_SQL + """
+SELECT aircraft, CAST(last + to_months(CAST(step AS INTEGER)) AS DATE) AS month_start, CAST(step AS INTEGER) AS step,
+       recent AS value
+FROM stats, steps WHERE n < 12 OR total = 0
+""")
+
+FORECAST_OVERALL_MEAN_SQL = series_sql(_SERIES_SQL + """
+SELECT aircraft, CAST(last + to_months(CAST(step AS INTEGER)) AS DATE) AS month_start, CAST(step AS INTEGER) AS step,
+       overall AS value
+FROM stats, steps
+""")

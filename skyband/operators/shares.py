@@ -227,6 +227,11 @@ relevant AS (SELECT aircraft, max(share) AS max_share FROM shares GROUP BY aircr
 """
 
 WEIGHTED_MONTHLY_SERIES_SQL = with_prepared(_SERIES_CTE + "SELECT * FROM series")
+
+
+def series_sql(body: str) -> str:
+    """Reference SQL of a query over the per-type weighted series (CTE ``series``)."""
+    return with_prepared(_SERIES_CTE + "," + body.strip().removeprefix("WITH"))
 AIRCRAFT_SHARE_HISTORY_SQL = with_prepared(_SERIES_CTE + "SELECT * FROM shares")
 RELEVANT_AIRCRAFT_SQL = with_prepared(_SERIES_CTE + "SELECT * FROM relevant")
 REPRESENTATIVE_AIRCRAFT_SQL = with_prepared(_SERIES_CTE + """,
