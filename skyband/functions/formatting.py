@@ -14,7 +14,7 @@ def format_thousands(x: Column | str, decimals: int = 0) -> Column:
     """``1234567`` -> ``1.234.567``; null or NaN -> ``0``.
 
     With decimals the dot is used for both separators (``1.234.50``), the
-    way the dashboard shows it.
+    way the reports have always shown it.
     """
     v = F.coalesce(F.nanvl(_c(x).cast("double"), F.lit(0.0)), F.lit(0.0))
     return F.translate(F.format_number(v, decimals), ",", ".")

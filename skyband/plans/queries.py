@@ -512,26 +512,26 @@ def cluster_airports(spark, data_dir, list_name=None, year=2024, k=5, seed=1) ->
 # ---- end-to-end reports ----------------------------------------------------
 
 def band_overview_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
-    """Band tab end to end; side outputs are written under the checkpoint folder."""
+    """Band overview report end to end; side outputs are written under the checkpoint folder."""
     return reports.band_overview_report(spark, data_dir, None, list_name, limits)
 
 
 def band_fleet_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, n=10) -> DataFrame:
-    """Fleet evolution tab end to end."""
+    """Fleet evolution report end to end."""
     return reports.band_fleet_report(spark, data_dir, None, list_name, limits, n)
 
 
 def penetration_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, n=8) -> DataFrame:
-    """Penetration tab end to end."""
+    """Penetration report end to end."""
     return reports.penetration_report(spark, data_dir, None, list_name, limits, n)
 
 
 def category_mix_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, years=None) -> DataFrame:
-    """Fleet-mix tab end to end."""
+    """Fleet-mix report end to end."""
     return reports.category_mix_report(spark, data_dir, None, list_name, limits, years)
 
 
 def presence_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, airports=None, aircraft=None,
                     conditions=presence.DEFAULT_CONDITIONS) -> DataFrame:
-    """Presence tab end to end."""
+    """Presence report end to end."""
     return reports.presence_report(spark, data_dir, None, list_name, limits, airports, aircraft, conditions)

@@ -1,4 +1,4 @@
-"""End-to-end reports: one run per dashboard tab, from the raw tables to written tables.
+"""End-to-end reports: one run per analysis view, from the raw tables to written tables.
 
 Each report first writes the monthly fact (partitioned by year) and the
 banded airport-years and reads them back, so every later output reads
@@ -31,7 +31,7 @@ def _staged(spark, data_dir, output_dir, name, list_name, limits):
 
 def band_overview_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None,
                          limits=DEFAULT_LIMITS) -> DataFrame:
-    """Band tab: yearly passengers per airport, bands and band statistics. Returns band_profile."""
+    """Band overview: yearly passengers per airport, bands and band statistics. Returns band_profile."""
     out, p = _staged(spark, data_dir, output_dir, "band_overview_report", list_name, limits)
     profile = write_table(bands.band_profile(p.banded, p.definitions), f"{out}/band_profile")
     write_table(bands.band_distribution(p.banded), f"{out}/band_distribution")
@@ -44,7 +44,7 @@ def band_overview_report(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def band_fleet_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None,
                       limits=DEFAULT_LIMITS, n: int = 10) -> DataFrame:
-    """Fleet evolution tab. Returns band_aircraft_monthly."""
+    """Fleet evolution within bands. Returns band_aircraft_monthly."""
     out, p = _staged(spark, data_dir, output_dir, "band_fleet_report", list_name, limits)
     band_fact = write_table(p.band_fact, f"{out}/band_fact")
     monthly = write_table(fleet.band_aircraft_monthly(band_fact), f"{out}/band_aircraft_monthly")
@@ -61,7 +61,7 @@ def band_fleet_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def penetration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None,
                        limits=DEFAULT_LIMITS, n: int = 8) -> DataFrame:
-    """Penetration tab. Returns aircraft_penetration."""
+    """Aircraft penetration within bands. Returns aircraft_penetration."""
     out, p = _staged(spark, data_dir, output_dir, "penetration_report", list_name, limits)
     pen = write_table(penetration.aircraft_penetration(p.band_fact), f"{out}/aircraft_penetration")
     write_table(penetration.top_aircraft_by_penetration(pen, n), f"{out}/top_aircraft_by_penetration")
@@ -71,7 +71,7 @@ def penetration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def category_mix_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None,
                         limits=DEFAULT_LIMITS, years=None) -> DataFrame:
-    """Fleet-mix tab for the selected years (default the latest). Returns category_mix."""
+    """Fleet mix by passenger bucket for the selected years (default the latest). Returns category_mix."""
     out, p = _staged(spark, data_dir, output_dir, "category_mix_report", list_name, limits)
     buckets = categories.airport_year_buckets(p.banded, p.limits)
     mix = write_table(categories.category_mix(buckets, p.fact, years), f"{out}/category_mix")
@@ -84,7 +84,7 @@ def category_mix_report(spark: SparkSession, data_dir: str, output_dir: str | No
 def presence_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None,
                     limits=DEFAULT_LIMITS, airports=None, aircraft=None,
                     conditions=presence.DEFAULT_CONDITIONS, airport=None, aircraft_code=None) -> DataFrame:
-    """Presence tab: run and gap statistics, filtered, with summaries and detail. Returns filtered_streaks."""
+    """Presence: run and gap statistics, filtered, with summaries and detail. Returns filtered_streaks."""
     out, p = _staged(spark, data_dir, output_dir, "presence_report", list_name, limits)
     months = presence.calendar_months(p.fact)
     streaks = presence.presence_streaks(p.fact, months, airports, aircraft)
