@@ -286,3 +286,26 @@ SELECT coalesce(s.aircraft, b.aircraft) AS aircraft, coalesce(s.category, b.cate
        CASE WHEN s.category IS NOT NULL THEN 'specs' ELSE 'builtin' END AS source
 FROM builtin b FULL JOIN spec s ON b.aircraft = s.aircraft
 """
+
+INTERVAL_LABELS_SQL = with_prepared(_BUCKETS_CTE + """,
+keys AS (
+    SELECT bucket_key, row_number() OVER (ORDER BY bucket_key) AS i, count(*) OVER () AS m,
+           coalesce(lag(bucket_key) OVER (ORDER BY bucket_key), 0.0) AS lower_key
+    FROM (SELECT bucket_key FROM traffic WHERE bucket_key IS NOT NULL GROUP BY bucket_key HAVING sum(movements) > 0)
+),
+fmt AS (
+    SELECT *,
+        CASE WHEN floor(lower_key) >= 1000000 THEN format('{:.6g}', floor(lower_key) / 1000000) || 'M'
+             WHEN floor(lower_key) >= 1000 THEN format('{:.6g}', floor(lower_key) / 1000) || 'k'
+             ELSE CAST(CAST(floor(lower_key) AS BIGINT) AS VARCHAR) END AS lo,
+        CASE WHEN floor(bucket_key) >= 1000000 THEN format('{:.6g}', floor(bucket_key) / 1000000) || 'M'
+             WHEN floor(bucket_key) >= 1000 THEN format('{:.6g}', floor(bucket_key) / 1000) || 'k'
+             ELSE CAST(CAST(floor(bucket_key) AS BIGINT) AS VARCHAR) END AS hi
+    FROM keys
+)
+SELECT CAST(i AS INTEGER) AS position, bucket_key, lower_key,
+       CASE WHEN i = m THEN 'Acima de ' || lo || ' passageiros'
+            WHEN i = 1 THEN 'Até ' || hi || ' passageiros'
+            ELSE 'Entre ' || lo || ' e ' || hi || ' passageiros' END AS label
+FROM fmt
+""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyband.domain import OTHER_CATEGORY
 from skyband.functions.periods import period_label, period_label_unpadded
 from skyband.operators.prepare import with_prepared
+from skyband.operators.shares import CATEGORY_MAP_CTE_SQL
 
 MONTH_KEY = ["band", "band_idx", "year", "month"]
 
@@ -247,3 +248,21 @@ SELECT band, year, month, CAST(sum(movements) AS BIGINT) AS movements, CAST(sum(
        count(DISTINCT airport) AS airports, count(DISTINCT aircraft) FILTER (WHERE movements > 0) AS aircraft
 FROM band_fact GROUP BY ALL
 """)
+
+
+def _band_category_mix_sql() -> str:
+    return with_prepared("WITH " + CATEGORY_MAP_CTE_SQL + """,
+tagged AS (
+    SELECT f.band, f.year, coalesce(c.category, 'Outros') AS category, f.movements, f.pax
+    FROM band_fact f LEFT JOIN cmap c ON f.aircraft = c.aircraft
+),
+sums AS (SELECT band, year, category, CAST(sum(movements) AS BIGINT) AS movements, CAST(sum(pax) AS BIGINT) AS pax
+         FROM tagged GROUP BY ALL)
+SELECT band, year, category, movements, pax,
+       CASE WHEN sum(movements) OVER w = 0 THEN 0.0 ELSE 100.0 * movements / sum(movements) OVER w END AS pct_movements,
+       CASE WHEN sum(pax) OVER w = 0 THEN 0.0 ELSE 100.0 * pax / sum(pax) OVER w END AS pct_pax
+FROM sums WINDOW w AS (PARTITION BY band, year)
+""")
+
+
+BAND_CATEGORY_MIX_SQL = _band_category_mix_sql()

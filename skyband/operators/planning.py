@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from skyband.domain import OTHER_CATEGORY
 from skyband.functions.codes import normalize_code
 from skyband.operators.fleet import band_airports
-from skyband.operators.shares import specs_by_type
+from skyband.operators.prepare import with_prepared
+from skyband.operators.shares import CATEGORY_MAP_CTE_SQL, specs_by_type
 
 KEY = ["band", "year", "aircraft"]
 
@@ -137,3 +138,55 @@ def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1, max_rounds:
     ids = sorted(r[0] for r in assigned.select("cluster").distinct().collect())
     remap = F.element_at(F.create_map(*[x for j, c in enumerate(ids) for x in (F.lit(c), F.lit(j))]), F.col("cluster"))
     return assigned.select("airport", remap.cast("int").alias("cluster"))
+
+
+# Reference SQL (DuckDB) of the design aircraft with default parameters, from
+# a dense January-December presence grid per (airport, aircraft, year).
+def _critical_aircraft_sql() -> str:
+    return with_prepared("WITH " + CATEGORY_MAP_CTE_SQL + """,
+months AS (SELECT unnest(range(1, 13)) AS month),
+pairs AS (SELECT DISTINCT band, year, aircraft, airport FROM band_fact),
+grid AS (
+    SELECT p.*, m.month, coalesce(f.movements, 0) > 0 AS active_month
+    FROM pairs p CROSS JOIN months m
+    LEFT JOIN band_fact f ON f.airport = p.airport AND f.aircraft = p.aircraft AND f.year = p.year AND f.month = m.month
+),
+runs AS (
+    SELECT band, year, aircraft, airport, count(*) AS len FROM (
+        SELECT *, month - row_number() OVER (PARTITION BY airport, aircraft, year, active_month ORDER BY month) AS seg FROM grid)
+    WHERE active_month GROUP BY band, year, aircraft, airport, seg
+),
+per_airport AS (
+    SELECT p.band, p.year, p.aircraft, p.airport,
+           EXISTS (SELECT 1 FROM band_fact f WHERE f.airport = p.airport AND f.aircraft = p.aircraft
+                   AND f.year = p.year AND f.movements > 0) AS uses,
+           coalesce((SELECT max(len) FROM runs r WHERE r.airport = p.airport AND r.aircraft = p.aircraft
+                     AND r.year = p.year), 0) >= 6 AS steady
+    FROM pairs p
+),
+constant AS (
+    SELECT a.band, a.year, a.aircraft,
+           (SELECT count(*) FROM banded b WHERE b.band = a.band AND b.year = a.year) AS band_airports,
+           count(*) FILTER (WHERE uses) AS using_airports, count(*) FILTER (WHERE steady) AS steady_airports
+    FROM per_airport a GROUP BY a.band, a.year, a.aircraft
+),
+specs_n AS (
+    SELECT upper(regexp_replace(aircraft, '^\\s+|\\s+$', '', 'g')) AS aircraft,
+           max(mtow_kg) AS mtow_kg, max(runway_required) AS runway_required
+    FROM aircraft_specs GROUP BY 1
+),
+cand AS (
+    SELECT c.band, c.year, c.aircraft, coalesce(m.category, 'Outros') AS category, s.mtow_kg, s.runway_required,
+           c.steady_airports / c.band_airports AS steady_share
+    FROM constant c LEFT JOIN cmap m ON c.aircraft = m.aircraft LEFT JOIN specs_n s ON s.aircraft = c.aircraft
+    WHERE c.band_airports > 0 AND c.steady_airports / c.band_airports >= 0.1
+      AND coalesce(m.category, 'Outros') <= '4F'
+)
+SELECT band, year, aircraft, category, mtow_kg, runway_required, steady_share FROM (
+    SELECT *, row_number() OVER (PARTITION BY band, year
+        ORDER BY mtow_kg DESC NULLS LAST, runway_required DESC NULLS LAST, aircraft) AS r FROM cand)
+WHERE r = 1
+""")
+
+
+CRITICAL_AIRCRAFT_SQL = _critical_aircraft_sql()

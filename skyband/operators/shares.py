@@ -244,3 +244,80 @@ SELECT coalesce((SELECT aircraft FROM best), 'N/A') AS aircraft,
        CASE WHEN (SELECT sum(w) FROM totals) = 0 OR (SELECT w FROM best) IS NULL THEN 0.0
             ELSE CAST((SELECT w FROM best) AS DOUBLE) / CAST((SELECT sum(w) FROM totals) AS DOUBLE) END AS share
 """)
+
+
+CATEGORY_MAP_CTE_SQL = """
+builtin_map AS (
+    SELECT * FROM (VALUES ('C208', '1B'), ('B190', '2B'), ('CRJ2', '3B'), ('E145', '3B'), ('ATR', '2C'),
+        ('A20N', '3C'), ('A319', '3C'), ('B736', '3C'), ('E295', '3C'), ('IL76', '3D'),
+        ('A21N', '4C'), ('A320', '4C'), ('A321', '4C'), ('B38M', '4C'), ('B39M', '4C'), ('B722', '4C'),
+        ('B733', '4C'), ('B734', '4C'), ('B737', '4C'), ('B738', '4C'), ('B739', '4C'), ('E190', '4C'),
+        ('E195', '4C'), ('A30B', '4D'), ('B703', '4D'), ('B753', '4D'), ('B762', '4D'), ('B763', '4D'),
+        ('B764', '4D'), ('L101', '4D'), ('MD11', '4D'), ('T204', '4D'), ('A332', '4E'), ('A333', '4E'),
+        ('A339', '4E'), ('A342', '4E'), ('A343', '4E'), ('A345', '4E'), ('A346', '4E'), ('A359', '4E'),
+        ('A35K', '4E'), ('B743', '4E'), ('B744', '4E'), ('B772', '4E'), ('B773', '4E'), ('B77L', '4E'),
+        ('B77W', '4E'), ('B788', '4E'), ('B789', '4E'), ('B78X', '4E'), ('A124', '4F'), ('A388', '4F'),
+        ('B748', '4F')) AS t(aircraft, category)
+),
+spec_map AS (
+    SELECT upper(regexp_replace(aircraft, '^\\s+|\\s+$', '', 'g')) AS aircraft, max(category) AS category
+    FROM aircraft_specs WHERE category IS NOT NULL GROUP BY 1
+),
+cmap AS (
+    SELECT coalesce(s.aircraft, b.aircraft) AS aircraft, coalesce(s.category, b.category) AS category
+    FROM builtin_map b FULL JOIN spec_map s ON b.aircraft = s.aircraft
+)
+"""
+
+_CATEGORY_SHARES_CTE = CATEGORY_MAP_CTE_SQL + """,
+cat_series AS (
+    SELECT coalesce(c.category, 'Outros') AS category, s.month_start, sum(s.weighted) AS weighted
+    FROM series s LEFT JOIN cmap c ON s.aircraft = c.aircraft GROUP BY ALL
+),
+cat_grid AS (
+    SELECT k.category, m.month_start, coalesce(s.weighted, 0) AS weighted
+    FROM (SELECT DISTINCT category FROM cat_series) k CROSS JOIN months m
+    LEFT JOIN cat_series s ON s.category = k.category AND s.month_start = m.month_start
+),
+cat_shares AS (
+    SELECT category, month_start, CAST(weighted AS DECIMAL(38, 0)) AS weighted,
+           CASE WHEN sum(CAST(weighted AS DOUBLE)) OVER (PARTITION BY month_start) = 0 THEN 0.0
+                ELSE CAST(weighted AS DOUBLE) / sum(CAST(weighted AS DOUBLE)) OVER (PARTITION BY month_start) END AS share
+    FROM cat_grid
+),
+rel_cats AS (SELECT category FROM cat_shares GROUP BY category HAVING max(share) >= 0.0001)
+"""
+
+CATEGORY_SHARE_HISTORY_SQL = series_sql(_CATEGORY_SHARES_CTE + "SELECT * FROM cat_shares")
+
+HIGHEST_CATEGORY_SQL = series_sql(_CATEGORY_SHARES_CTE + "SELECT coalesce(max(category), 'N/A') AS category FROM rel_cats")
+
+REPRESENTATIVE_CATEGORY_SQL = series_sql(_CATEGORY_SHARES_CTE + """,
+rows_w AS (
+    SELECT f.category AS stored, coalesce(c.category, 'Outros') AS mapped,
+           CAST(f.movements AS HUGEINT) * CAST(f.pax AS HUGEINT) AS w
+    FROM fact f LEFT JOIN cmap c ON f.aircraft = c.aircraft
+    WHERE EXISTS (SELECT 1 FROM banded b WHERE b.airport = f.airport AND b.year = f.year)
+),
+groups AS (
+    SELECT stored AS category, sum(w) AS w FROM rows_w
+    WHERE mapped IN (SELECT category FROM rel_cats) AND stored IS NOT NULL GROUP BY stored
+),
+best AS (SELECT category, w FROM groups ORDER BY w DESC, category LIMIT 1)
+SELECT coalesce((SELECT category FROM best), 'N/A') AS category,
+       CAST(coalesce((SELECT w FROM best), 0) AS DECIMAL(38, 0)) AS weighted,
+       CASE WHEN (SELECT w FROM best) IS NULL OR (SELECT sum(w) FROM rows_w) = 0 THEN 0.0
+            ELSE CAST((SELECT w FROM best) AS DOUBLE) / CAST((SELECT sum(w) FROM rows_w) AS DOUBLE) END AS share
+""")
+
+LARGEST_AIRCRAFT_SQL = series_sql("""
+specs_n AS (
+    SELECT upper(regexp_replace(aircraft, '^\\s+|\\s+$', '', 'g')) AS aircraft, max(coalesce(seats, 0)) AS seats
+    FROM aircraft_specs GROUP BY 1
+),
+best AS (
+    SELECT s.aircraft, s.seats FROM specs_n s JOIN relevant r ON r.aircraft = s.aircraft
+    ORDER BY s.seats DESC, s.aircraft LIMIT 1
+)
+SELECT coalesce((SELECT aircraft FROM best), 'N/A') AS aircraft, CAST(coalesce((SELECT seats FROM best), 0) AS BIGINT) AS seats
+""")
