@@ -83,22 +83,29 @@ def airport_year_buckets(banded: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
     return banded.select("airport", "year", "annual_pax", idx.alias("bucket_idx"), key.alias("bucket_key"))
 
 
-def latest_year(fact: DataFrame) -> DataFrame:
-    """One-row DataFrame holding the latest year of the fact."""
-    return fact.agg(F.max("year").alias("year"))
+def resolve_years(fact: DataFrame, years=None) -> list[int]:
+    """The selected years; ``None`` means the latest year of the fact (one scalar aggregate).
+
+    Resolving the year once, as a literal, lets the filter reach the Parquet
+    scan (and prune year partitions) instead of re-aggregating the fact in
+    every branch of the plan.
+    """
+    if years is not None:
+        return [int(y) for y in years]
+    latest = fact.agg(F.max("year")).first()[0]
+    return [] if latest is None else [int(latest)]
 
 
-def select_years(df: DataFrame, years, fact: DataFrame) -> DataFrame:
-    """Rows of ``df`` in ``years``; ``None`` means the latest year of ``fact``."""
-    if years is None:
-        return df.join(F.broadcast(latest_year(fact)), "year", "left_semi")
-    return df.filter(F.col("year").isin([int(y) for y in years]))
+def select_years(df: DataFrame, years) -> DataFrame:
+    """Rows of ``df`` whose year is in the resolved list ``years``."""
+    return df.filter(F.col("year").isin(list(years)))
 
 
 def airport_year_traffic(buckets: DataFrame, fact: DataFrame, years=None) -> DataFrame:
     """Selected airport-years with bucket and total traffic (0 without traffic)."""
-    chosen = select_years(buckets, years, fact)
-    traffic = select_years(fact, years, fact).groupBy("airport", "year").agg(
+    years = resolve_years(fact, years)
+    chosen = select_years(buckets, years)
+    traffic = select_years(fact, years).groupBy("airport", "year").agg(
         F.sum("movements").cast("long").alias("movements"), F.sum("pax").cast("long").alias("pax")
     )
     return chosen.join(traffic, ["airport", "year"], "left").select(
@@ -114,7 +121,7 @@ def category_universe(fact: DataFrame, years=None) -> list[str]:
     Collected to the driver: the list is bounded by the number of distinct
     category codes (a few dozen), and it becomes the zero-fill grid.
     """
-    seen = select_years(fact, years, fact).select("category").filter(F.col("category").isNotNull()).distinct()
+    seen = select_years(fact, resolve_years(fact, years)).select("category").filter(F.col("category").isNotNull()).distinct()
     others = sorted(r[0] for r in seen.collect() if r[0] not in STANDARD_CATEGORIES)
     return [*STANDARD_CATEGORIES, *others]
 
@@ -125,8 +132,9 @@ def category_mix(buckets: DataFrame, fact: DataFrame, years=None) -> DataFrame:
     Years are pooled but each airport-year is bucketed alone; buckets whose
     movements total 0 are left out; a null category adds to the bucket totals only.
     """
-    rows = select_years(fact, years, fact).join(
-        select_years(buckets, years, fact).filter(F.col("bucket_key").isNotNull()).select("airport", "year", "bucket_key"),
+    years = resolve_years(fact, years)
+    rows = select_years(fact, years).join(
+        select_years(buckets, years).filter(F.col("bucket_key").isNotNull()).select("airport", "year", "bucket_key"),
         ["airport", "year"],
         "inner",
     )

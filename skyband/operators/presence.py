@@ -75,7 +75,8 @@ def presence_streaks(fact: DataFrame, months: list, airports=None, aircraft=None
     """
     cal = calendar_frame(fact.sparkSession, months)
     n = F.lit(len(months))
-    present = select_pairs(fact, airports, aircraft).select(*PAIR, "month_start").distinct()
+    # the analysis fact holds one row per (airport, aircraft, month): no de-duplication needed
+    present = select_pairs(fact, airports, aircraft).select(*PAIR, "month_start")
     indexed = present.join(F.broadcast(cal), "month_start", "inner")
     w = Window.partitionBy(*PAIR).orderBy("idx")
     stepped = indexed.select(
@@ -161,7 +162,7 @@ def presence_long(kept: DataFrame, fact: DataFrame, months: list) -> DataFrame:
     """
     cal = F.array(*[F.lit(m) for m in months])
     grid = kept.select(*PAIR, F.explode(cal).alias("month_start"))
-    present = fact.select(*PAIR, "month_start").distinct().withColumn("active", F.lit(1))
+    present = fact.select(*PAIR, "month_start").withColumn("active", F.lit(1))
     joined = grid.join(present, [*PAIR, "month_start"], "left")
     return joined.select(
         *PAIR,

@@ -142,7 +142,8 @@ def staged_monthly_fact(spark: SparkSession, tables: Tables) -> DataFrame:
     path = _STAGED.get(key) if signature is not None else None
     if path is None:
         path = f"{run_folder(spark, 'monthly-fact')}/monthly_fact"
-        prepare.ingest_traffic_monthly(tables.airport_traffic).write.mode("overwrite").parquet(path)
+        fact = prepare.ingest_traffic_monthly(tables.airport_traffic)
+        fact.write.mode("overwrite").partitionBy("year").parquet(path)
         if signature is not None:
             _STAGED[key] = path
     return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
