@@ -60,37 +60,29 @@ def _ses_level(y: np.ndarray, a: float, l0: float) -> float:
 
 
 def fit_ses(values) -> tuple[float, float, float]:
-    """Fit simple exponential smoothing; return (weight, start level, final level)."""
+    """Fit simple exponential smoothing; return (weight, start level, final level).
+
+    The weight is searched on a 201-point grid over [0, 1], then on finer grids
+    around the best point (each round shrinks the interval 20-fold), all
+    vectorised over the candidate weights.
+    """
     y = np.asarray(values, dtype=float)
     if len(y) < 2 or not np.all(np.isfinite(y)):
         raise FitError("exponential smoothing needs at least two finite values")
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
     grid = np.linspace(0.0, 1.0, 201)
-    sse, _ = _ses_sse(ys, grid)
-    i = int(np.argmin(sse))
-    lo, hi = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
-    g = (math.sqrt(5) - 1) / 2
-    x1, x2 = hi - g * (hi - lo), lo + g * (hi - lo)
-
-    def f(a: float) -> float:
-        return float(_ses_sse(ys, np.array([a]))[0][0])
-
-    f1, f2 = f(x1), f(x2)
-    for _ in range(60):
-        if f1 <= f2:
-            hi, x2, f2 = x2, x1, f1
-            x1 = hi - g * (hi - lo)
-            f1 = f(x1)
-        else:
-            lo, x1, f1 = x1, x2, f2
-            x2 = lo + g * (hi - lo)
-            f2 = f(x2)
-    candidates = np.array([grid[i], x1, x2, 0.0, 1.0])
-    sses, l0s = _ses_sse(ys, candidates)
-    j = int(np.argmin(sses))
-    a, l0 = float(candidates[j]), float(l0s[j])
-    return a, l0 * scale, _ses_level(ys, a, l0) * scale
+    step = grid[1] - grid[0]
+    best_sse, best_a, best_l0 = math.inf, 0.0, 0.0
+    for _ in range(5):
+        sse, l0s = _ses_sse(ys, grid)
+        i = int(np.argmin(sse))
+        if sse[i] < best_sse:
+            best_sse, best_a, best_l0 = float(sse[i]), float(grid[i]), float(l0s[i])
+        lo, hi = max(best_a - step, 0.0), min(best_a + step, 1.0)
+        grid = np.linspace(lo, hi, 41)
+        step = grid[1] - grid[0]
+    return best_a, best_l0 * scale, _ses_level(ys, best_a, best_l0) * scale
 
 
 # ---- seasonal ARIMA ----------------------------------------------------------
@@ -197,15 +189,22 @@ def _fit_arma(w: np.ndarray, order, m: int, with_const: bool):
     ar = coefs[:len(ar_l)]
     ma = coefs[len(ar_l):len(ar_l) + len(ma_l)]
     const = float(coefs[-1]) if with_const else 0.0
-    # conditional-sum-of-squares residuals with the fitted coefficients
+    # conditional-sum-of-squares residuals with the fitted coefficients: the
+    # autoregressive part is vectorised, only the moving-average part recurses
+    base = np.zeros(n)
+    base[start:] = w[start:] - const
+    for lag, c in zip(ar_l, ar):
+        base[start:] -= c * w[start - lag:n - lag]
     resid = np.zeros(n)
-    for t in range(start, n):
-        pred = const
-        for lag, c in zip(ar_l, ar):
-            pred += c * w[t - lag]
-        for lag, c in zip(ma_l, ma):
-            pred += c * resid[t - lag]
-        resid[t] = w[t] - pred
+    if ma_l:
+        ma_pairs = list(zip(ma_l, ma.tolist()))
+        for t in range(start, n):
+            r = base[t]
+            for lag, c in ma_pairs:
+                r -= c * resid[t - lag]
+            resid[t] = r
+    else:
+        resid[start:] = base[start:]
     used = resid[start:]
     sigma2 = float(used @ used) / max(len(used), 1)
     if not math.isfinite(sigma2):

@@ -13,9 +13,11 @@ zero sum) -> seasonal ARIMA -> exponential smoothing -> overall mean.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,17 +40,48 @@ def as_double_series(series: DataFrame, keys: list[str], value: str = "weighted"
     return series.select(*keys, "month_start", F.col(value).cast("double").alias("value"))
 
 
-def series_stats(series: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: number of values, their sum, the last month, mean of all and of the last six values."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("month_start"))
-    ranked = series.withColumn("from_end", F.row_number().over(w))
-    return ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("value").alias("total"),
+def pack_series(series: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key from long rows (keys, month_start, value) of gap-filled series."""
+    packed = series.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("month_start", "value"))), lambda p: p["value"])
+        .alias("values"),
+        F.min("month_start").alias("first"),
         F.max("month_start").alias("last"),
-        F.avg("value").alias("overall_mean"),
-        F.avg(F.when(F.col("from_end") <= RECENT_POINTS, F.col("value"))).alias("recent_mean"),
     )
+    return with_series_stats(packed)
+
+
+def with_series_stats(packed: DataFrame) -> DataFrame:
+    """Add count, sum, overall mean and mean of the last six values, from the values array.
+
+    Every forecast branch and the history read this one packed row per key,
+    so the series are shuffled once per query.
+    """
+    values = F.transform("values", lambda v: v.cast("double"))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    n = F.size(values)
+    tail = F.slice(values, F.greatest(n - RECENT_POINTS + 1, F.lit(1)), RECENT_POINTS)
+    return packed.select(
+        *[c for c in packed.columns if c != "values"],
+        values.alias("values"),
+        n.cast("long").alias("n"),
+        total.alias("total"),
+        (total / n).alias("overall_mean"),
+        (F.aggregate(tail, F.lit(0.0), lambda acc, v: acc + v) / F.size(tail)).alias("recent_mean"),
+    )
+
+
+def as_packed(series: DataFrame, keys: list[str]) -> DataFrame:
+    """Packed rows with statistics, from long rows or from already packed rows."""
+    if "values" not in series.columns:
+        return pack_series(series, keys)
+    if "n" not in series.columns:
+        return with_series_stats(series)
+    return series
+
+
+def _is_short(packed: DataFrame):
+    return (F.col("n") < MIN_SEASONAL_POINTS) | (F.col("total") == 0)
 
 
 def _steps(stats: DataFrame, keys: list[str], value: str, horizon: int) -> DataFrame:
@@ -60,14 +93,14 @@ def _steps(stats: DataFrame, keys: list[str], value: str, horizon: int) -> DataF
 def forecast_recent_mean(series: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
     """Series with fewer than 12 values or a zero sum: repeat the mean of their last six values."""
     horizon = _check_horizon(horizon)
-    stats = series_stats(series, keys).filter((F.col("n") < MIN_SEASONAL_POINTS) | (F.col("total") == 0))
-    return _steps(stats, keys, "recent_mean", horizon)
+    packed = as_packed(series, keys)
+    return _steps(packed.filter(_is_short(packed)), keys, "recent_mean", horizon)
 
 
 def forecast_overall_mean(series: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
     """Every series: repeat the mean of all its values."""
     horizon = _check_horizon(horizon)
-    return _steps(series_stats(series, keys), keys, "overall_mean", horizon)
+    return _steps(as_packed(series, keys), keys, "overall_mean", horizon)
 
 
 def _out_schema(series: DataFrame, keys: list[str], with_method: bool) -> T.StructType:
@@ -82,34 +115,47 @@ def _out_schema(series: DataFrame, keys: list[str], with_method: bool) -> T.Stru
 
 
 def _future(last, horizon: int) -> list:
-    start = pd.Timestamp(last)
-    return [(start + pd.DateOffset(months=s)).date() for s in range(1, horizon + 1)]
+    """The ``horizon`` month starts after the month of ``last``."""
+    first = last.year * 12 + last.month - 1
+    return [dt.date((first + s) // 12, (first + s) % 12 + 1, 1) for s in range(1, horizon + 1)]
+
+
+def _fit_packed(packed: DataFrame, keys: list[str], horizon: int, fitter, with_method: bool) -> DataFrame:
+    """Fit each packed series with ``fitter`` in Python workers, a batch of series at a time.
+
+    ``mapInPandas`` receives Arrow batches of packed rows, so the per-series
+    cost is the fit itself rather than one Arrow round trip per group.
+    """
+    schema = _out_schema(packed, keys, with_method)
+    names = schema.fieldNames()
+
+    def run(batches):
+        for pdf in batches:
+            out = {name: [] for name in names}
+            for row in pdf.itertuples(index=False):
+                result = fitter(np.asarray(row.values, dtype=float), horizon)
+                if result is None:
+                    continue
+                values, method = result
+                for k in keys:
+                    out[k].extend([getattr(row, k)] * horizon)
+                out["month_start"].extend(_future(row.last, horizon))
+                out["step"].extend(range(1, horizon + 1))
+                out["value"].extend(float(v) for v in values)
+                if with_method:
+                    out["method"].extend([method] * horizon)
+            if out["step"]:
+                yield pd.DataFrame(out, columns=names)
+
+    # Fitting is CPU-bound while the packed series are small in bytes, so
+    # adaptive coalescing would pack them into a few tasks; a fixed number of
+    # partitions spreads the fits over every core.
+    parts = max(packed.sparkSession.sparkContext.defaultParallelism * FIT_TASKS_PER_CORE, 1)
+    return packed.select(*keys, "values", "last").repartition(parts, *keys).mapInPandas(run, schema)
 
 
 def _grouped(series: DataFrame, keys: list[str], horizon: int, fitter, with_method: bool) -> DataFrame:
-    schema = _out_schema(series, keys, with_method)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month_start")
-        y = pdf["value"].to_numpy(dtype=float)
-        result = fitter(y, horizon)
-        if result is None:
-            return pd.DataFrame(columns=schema.fieldNames())
-        values, method = result
-        out = {k: [pdf[k].iloc[0]] * horizon for k in keys}
-        out["month_start"] = _future(pdf["month_start"].iloc[-1], horizon)
-        out["step"] = list(range(1, horizon + 1))
-        out["value"] = [float(v) for v in values]
-        if with_method:
-            out["method"] = [method] * horizon
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
-    # Fitting is CPU-bound while the series are small in bytes, so adaptive
-    # coalescing would pack them into a few tasks; a fixed hash partitioning
-    # by key spreads the fits over every core (and keeps each key in one task).
-    parts = max(series.sparkSession.sparkContext.defaultParallelism * FIT_TASKS_PER_CORE, 1)
-    spread = series.select(*keys, "month_start", "value").repartition(parts, *keys)
-    return spread.groupBy(*keys).applyInPandas(run, schema)
+    return _fit_packed(as_packed(series, keys), keys, horizon, fitter, with_method)
 
 
 def _ses_values(y, horizon):
@@ -147,23 +193,30 @@ def forecast_auto_arima(series: DataFrame, keys: list[str], horizon: int = HORIZ
 
 
 def forecast_by_key(series: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
+    """History and forecast of every key from long or packed rows; see ``forecast_packed``."""
+    return forecast_packed(as_packed(series, keys), keys, horizon)
+
+
+def forecast_packed(packed: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
     """History and forecast of every key: (keys, month_start, value, is_forecast, method).
 
-    Routing happens in Spark: the recent-mean branch is built-in aggregation;
-    only the remaining keys reach the Python fitter, which falls back from
-    seasonal ARIMA to exponential smoothing to the overall mean per key.
+    Routing happens in Spark on the packed series: the recent-mean branch is
+    built-in expressions; only the remaining keys reach the Python fitter,
+    which falls back from seasonal ARIMA to exponential smoothing to the
+    overall mean per key. History is unpacked from the same rows.
     """
     horizon = _check_horizon(horizon)
-    stats = series_stats(series, keys)
-    short = stats.filter((F.col("n") < MIN_SEASONAL_POINTS) | (F.col("total") == 0))
+    packed = as_packed(packed, keys)
+    short = packed.filter(_is_short(packed))
     recent = _steps(short, keys, "recent_mean", horizon).withColumn("method", F.lit("recent_mean"))
-    long_keys = stats.filter((F.col("n") >= MIN_SEASONAL_POINTS) & (F.col("total") != 0)).select(*keys)
-    fitted = _grouped(series.join(long_keys, keys, "left_semi"), keys, horizon, _chain_values, True)
+    fitted = _fit_packed(packed.filter(~_is_short(packed)), keys, horizon, _chain_values, True)
     forecasts = recent.unionByName(fitted).select(
         *keys, "month_start", "value", F.lit(True).alias("is_forecast"), "method"
     )
-    history = series.select(*keys, "month_start", "value", F.lit(False).alias("is_forecast"),
-                            F.lit("history").alias("method"))
+    history = packed.select(*keys, "first", F.posexplode("values").alias("i", "value")).select(
+        *keys, F.add_months("first", F.col("i")).alias("month_start"), "value",
+        F.lit(False).alias("is_forecast"), F.lit("history").alias("method"),
+    )
     return history.unionByName(forecasts)
 
 

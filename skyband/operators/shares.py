@@ -38,20 +38,40 @@ def weighted_value() -> Column:
     return F.col("movements").cast("decimal(20,0)") * F.col("pax").cast("decimal(20,0)")
 
 
-def monthly_series(rows: DataFrame, keys: list[str], value: Column | None = None) -> DataFrame:
-    """Per key: monthly sums of ``value`` (default the weighted index), gap-filled with 0
-    between that key's own first and last month."""
+def pack_monthly(rows: DataFrame, keys: list[str], value: Column | None = None) -> DataFrame:
+    """Per key: monthly sums of ``value`` (default the weighted index) as one array covering the
+    key's own first to last month, gaps filled with 0; plus the first and last month.
+
+    Two aggregations and no join: monthly sums, then one row per key whose
+    array is filled from a month -> sum map. The array length is bounded by
+    the months on file.
+    """
     value = weighted_value() if value is None else value
     sums = rows.groupBy(*keys, "month_start").agg(F.sum(value).cast(WEIGHT).alias("weighted"))
-    spans = sums.groupBy(*keys).agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
-    months = spans.select(
-        *keys, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    per_key = sums.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("month_start", "weighted"))).alias("by_month"),
+        F.min("month_start").alias("first"),
+        F.max("month_start").alias("last"),
     )
-    return months.join(sums, [*keys, "month_start"], "left").select(
-        *keys, "month_start", F.coalesce("weighted", zero()).cast(WEIGHT).alias("weighted")
+    months = F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))
+    return per_key.select(
+        *keys, "first", "last",
+        F.transform(months, lambda m: F.coalesce(F.element_at("by_month", m), zero())).alias("values"),
     )
 
 
+def unpack_monthly(packed: DataFrame, keys: list[str], name: str = "weighted") -> DataFrame:
+    """Long rows (keys, month_start, value) of a packed series."""
+    return packed.select(*keys, "first", F.posexplode("values").alias("i", name)).select(
+        *keys, F.add_months("first", F.col("i")).alias("month_start"), name
+    )
+
+
+def monthly_series(rows: DataFrame, keys: list[str], value: Column | None = None) -> DataFrame:
+    """Per key: monthly sums gap-filled with 0 between that key's own first and last month."""
+    return unpack_monthly(pack_monthly(rows, keys, value), keys)
+
+
 def weighted_monthly_series(fact: DataFrame, banded: DataFrame, lo=None, hi=None) -> DataFrame:
     """Monthly weighted index per aircraft type, gap-filled within each type's span."""
     return monthly_series(in_pax_range(fact, banded, lo, hi), ["aircraft"])

@@ -403,42 +403,41 @@ def share_matrix(spark, data_dir, list_name=None, lo=None, hi=None, start=None,
 
 # ---- forecasts -------------------------------------------------------------
 
-def _double_series(spark, data_dir, list_name=None, lo=None, hi=None):
-    return forecast.as_double_series(_series(spark, data_dir, list_name, lo, hi)[2], ["aircraft"])
+def _packed_series(spark, data_dir, list_name=None, lo=None, hi=None, keys=("aircraft",)):
+    """Weighted monthly series packed one row per key (values array in month order)."""
+    p = prepared(spark, data_dir, list_name)
+    return shares.pack_monthly(shares.in_pax_range(p.fact, p.banded, lo, hi), list(keys))
 
 
 def forecast_recent_mean(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
     """Short or all-zero type series: repeat the mean of the last six values."""
-    return forecast.forecast_recent_mean(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_recent_mean(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
 
 
 def forecast_overall_mean(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
     """Every type series: repeat the mean of the whole series."""
-    return forecast.forecast_overall_mean(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_overall_mean(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
 
 
 def forecast_exp_smoothing(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
     """Every type series with two or more values: fitted simple exponential smoothing."""
-    return forecast.forecast_exp_smoothing(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_exp_smoothing(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
 
 
 def forecast_auto_arima(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
     """Seasonal ARIMA forecast of each type series with a full season."""
-    return forecast.forecast_auto_arima(_double_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_auto_arima(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
 
 
 def forecast_by_key(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
     """History and forecast of every type series by the fallback chain."""
-    return forecast.forecast_by_key(_double_series(spark, data_dir, list_name, lo, hi), ["aircraft"], horizon)
+    return forecast.forecast_by_key(_packed_series(spark, data_dir, list_name, lo, hi), ["aircraft"], horizon)
 
 
 def airport_aircraft_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
     """The forecast chain keyed by (airport, aircraft): many thousands of series in parallel."""
-    p = prepared(spark, data_dir, list_name)
-    rows = shares.in_pax_range(p.fact, p.banded, lo, hi)
     keys = ["airport", "aircraft"]
-    series = forecast.as_double_series(shares.monthly_series(rows, keys), keys)
-    return forecast.forecast_by_key(series, keys, horizon)
+    return forecast.forecast_packed(_packed_series(spark, data_dir, list_name, lo, hi, keys), keys, horizon)
 
 
 def _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, by_category=False):
