@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AIRPORT_TRAFFIC_SCHEMA = T.StructType(
@@ -76,9 +77,60 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Column names used by earlier versions of the input files (Portuguese), mapped
+# to the names used here. Specification files may carry the size category
+# under any of five names; the first one present is used.
+LEGACY_NAMES: dict[str, dict[str, str]] = {
+    "airport_traffic": {
+        "aeroporto": "airport", "aeronave": "aircraft", "ano": "year", "mes": "month",
+        "quantidade_voos": "movements", "categoria_aeronave": "category",
+    },
+    "airport_years": {"aeroporto": "airport", "ano": "year", "passageiros_projetado": "projected_pax"},
+    "airport_peaks": {"aeroporto": "airport", "ano": "year"},
+    "aircraft_specs": {
+        "sg_equipamento_icao": "aircraft", "moda_assentos": "seats", "Pista_Requerida_100%": "runway_required",
+    },
+    "exclusion_lists": {"aeroporto": "airport", "ano": "year"},
+}
+SPEC_CATEGORY_NAMES = ("categoria_aeronave", "cod_categoria", "ds_categoria", "classe", "cat_icao")
+
+
+def _conform(df: DataFrame, name: str) -> DataFrame:
+    """Rename legacy columns, cast to the declared types and add missing columns as nulls.
+
+    A report table without record_id gets one from a hash of the row's own
+    values, so exact copies still count once.
+    """
+    schema = SCHEMAS[name]
+    renames = dict(LEGACY_NAMES.get(name, {}))
+    if name == "aircraft_specs" and "category" not in df.columns:
+        found = next((c for c in SPEC_CATEGORY_NAMES if c in df.columns), None)
+        if found:
+            renames[found] = "category"
+    present = {renames.get(c, c): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(f"`{present[field.name]}`").cast(field.dataType).alias(field.name))
+        elif name == "airport_traffic" and field.name == "record_id":
+            values = [F.col(f"`{c}`") for c in df.columns]
+            cols.append(F.xxhash64(*values).alias("record_id"))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table from ``data_dir/<name>.parquet`` with its declared schema.
+
+    Files whose columns already carry the declared names are read with the
+    declared schema directly; older files with the legacy names are conformed.
+    """
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path)
+    if set(SCHEMAS[name].fieldNames()) <= set(found.columns):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _conform(found, name)
 
 
 @dataclass(frozen=True)

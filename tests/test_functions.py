@@ -58,3 +58,43 @@ def test_codes_are_trimmed_and_upper_cased(spark):
     got = [r[0] for r in rows.select(normalize_code("c")).collect()]
     assert got == ["QABC", "QDEF", None]
     assert spark.range(1).select(pair_key(F.lit("QABC"), F.lit("A320"))).first()[0] == "QABC-A320"
+
+
+def test_band_and_category_order(spark):
+    from skyband.functions.ordering import band_order, category_order
+
+    bands = spark.createDataFrame([("Faixa_10",), ("Faixa_2",), ("Indefinido",), ("Faixa_AvG",)], "b string")
+    got = [r.b for r in bands.orderBy(band_order("b"), "b").collect()]
+    assert got == ["Faixa_AvG", "Faixa_2", "Faixa_10", "Indefinido"]
+    cats = spark.createDataFrame([("4F",), ("2C",), ("9Z",), ("3B",), ("1A",)], "c string")
+    got = [r.c for r in cats.orderBy(category_order("c"), "c").collect()]
+    assert got == ["3B", "2C", "4F", "1A", "9Z"]
+
+
+def test_legacy_column_names_are_read(spark, tmp_path):
+    import datetime as dt
+
+    from skyband.plans import queries as q
+    from skyband.sources.tables import table_path
+
+    folder = str(tmp_path)
+    # made-up rows in the older file layout (Portuguese column names, no report ids)
+    spark.createDataFrame(
+        [("QAAAAA", "A320", 2024, 1, 10, 1000, "4C"), ("QAAAAA", "A320", 2024, 1, 10, 1000, "4C"),
+         ("QAAAAA", "C208", 2024, 2, 3, 30, "1B")],
+        "aeroporto string, aeronave string, ano long, mes long, quantidade_voos long, pax long, categoria_aeronave string",
+    ).write.parquet(table_path(folder, "airport_traffic"))
+    spark.createDataFrame([("QAAAAA", 2024, 5.0)], "aeroporto string, ano long, passageiros_projetado double") \
+        .write.parquet(table_path(folder, "airport_years"))
+    spark.createDataFrame([("default", "QZZZZZ", None)], "list_name string, aeroporto string, ano long") \
+        .write.parquet(table_path(folder, "exclusion_lists"))
+    spark.createDataFrame([("A320", 180, 1800, "4C")],
+                          "sg_equipamento_icao string, moda_assentos long, `Pista_Requerida_100%` long, cod_categoria string") \
+        .write.parquet(table_path(folder, "aircraft_specs"))
+    fact = {(r.aircraft, r.month): (r.movements, r.reports) for r in q.ingest_traffic_monthly(spark, folder).collect()}
+    assert fact == {("A320", 1): (10, 1), ("C208", 2): (3, 1)}
+    banded = q.banded_airport_years(spark, folder).first()
+    assert (banded.annual_pax, banded.band) == (1030.0, "Faixa_AvG")
+    cmap = {r.aircraft: r.source for r in q.aircraft_category_map(spark, folder).collect()}
+    assert cmap["A320"] == "specs"
+    assert dt.date(2024, 1, 1) in {r.month_start for r in q.analysis_fact(spark, folder).collect()}
