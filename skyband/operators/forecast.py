@@ -71,6 +71,15 @@ def with_series_stats(packed: DataFrame) -> DataFrame:
     )
 
 
+def pad_to(packed: DataFrame, cutoff) -> DataFrame:
+    """Extend every packed series with zeros from its last month up to ``cutoff``."""
+    gap = F.greatest(F.months_between(F.lit(cutoff).cast("date"), F.col("last")).cast("int"), F.lit(0))
+    zero = F.lit(0).cast(packed.schema["values"].dataType.elementType)
+    return packed.withColumn("values", F.concat("values", F.array_repeat(zero, gap))).withColumn(
+        "last", F.greatest(F.col("last"), F.lit(cutoff).cast("date"))
+    )
+
+
 def as_packed(series: DataFrame, keys: list[str]) -> DataFrame:
     """Packed rows with statistics, from long rows or from already packed rows."""
     if "values" not in series.columns:

@@ -440,10 +440,15 @@ def airport_aircraft_forecast(spark, data_dir, list_name=None, lo=None, hi=None,
     return forecast.forecast_packed(_packed_series(spark, data_dir, list_name, lo, hi, keys), keys, horizon)
 
 
-def _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, by_category=False):
-    p, _, series = _series(spark, data_dir, list_name, lo, hi)
-    cutoff = series.agg(F.max("month_start")).first()[0]
-    values = forecast.forecast_by_key(forecast.as_double_series(series, ["aircraft"]), ["aircraft"], horizon)
+def _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, by_category=False, anchor="series_end"):
+    p, rows, _ = _series(spark, data_dir, list_name, lo, hi)
+    packed = shares.pack_monthly(rows, ["aircraft"])
+    cutoff = packed.agg(F.max("last")).first()[0]
+    if anchor == "cutoff":
+        packed = forecast.pad_to(packed, cutoff)
+    elif anchor != "series_end":
+        raise ValueError("anchor must be 'series_end' or 'cutoff'")
+    values = forecast.forecast_packed(packed, ["aircraft"], horizon)
     key = "aircraft"
     if by_category:
         values = shares.category_series(values, p.category_map, "value")
@@ -454,9 +459,16 @@ def _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, by_category=Fa
     return sh, key, cutoff
 
 
-def aircraft_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
-    """Each type's share of the weighted index over history and its own forecast months."""
-    return _forecast_shares(spark, data_dir, list_name, lo, hi, horizon)[0]
+def aircraft_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24,
+                            anchor="series_end") -> DataFrame:
+    """Each type's share of the weighted index over history and forecast.
+
+    With ``anchor="series_end"`` each forecast starts after its own series'
+    last month, so a retired type's forecast lands in months other types show
+    as history; ``anchor="cutoff"`` first pads every series with zeros up to
+    the latest month, so all forecasts start together.
+    """
+    return _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, anchor=anchor)[0]
 
 
 def category_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
@@ -476,13 +488,12 @@ def rank_series_by_share(spark, data_dir, list_name=None, lo=None, hi=None, hori
 
 def weighted_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24, threshold=0.0001,
                             start=None, end=None) -> DataFrame:
-    """Shares of the relevant types over history and forecast, trimmed to the selected period."""
-    sh, key, cutoff = _forecast_shares(spark, data_dir, list_name, lo, hi, horizon)
-    relevant = shares.relevant_keys(sh, key, threshold, cutoff)
-    kept = sh.join(relevant.select(key), key, "left_semi")
-    if end is not None and str(end) < str(cutoff):
-        kept = kept.filter(~F.col("is_forecast"))
-    return shares.trim_period(kept, start, end)
+    """The whole weighted-share job; returns the relevant types' shares over the selected period.
+
+    Headline tables (representative and largest aircraft, representative and
+    highest category, category shares, ranking) are written beside it.
+    """
+    return reports.weighted_share_report(spark, data_dir, None, list_name, lo, hi, horizon, threshold, start, end)
 
 
 # ---- planning --------------------------------------------------------------

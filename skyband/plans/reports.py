@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyband.domain import DEFAULT_LIMITS
-from skyband.operators import bands, categories, fleet, penetration, presence
+from pyspark.sql import functions as F
+
+from skyband.operators import bands, categories, fleet, forecast, penetration, presence, shares
 from skyband.plans.pipeline import prepared
 from skyband.session import run_folder
 
@@ -95,3 +97,41 @@ def presence_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     detail = write_table(presence.pair_detail(kept, p.fact, airport, aircraft_code), f"{out}/pair_detail")
     write_table(presence.pair_detail_summary(detail), f"{out}/pair_detail_summary")
     return kept
+
+
+def weighted_share_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None,
+                          lo=None, hi=None, horizon: int = 24, threshold: float = 0.0001,
+                          start=None, end=None) -> DataFrame:
+    """Weighted shares with forecasts: weight rows, build and forecast each type's series, align
+    shares over history and forecast, keep the relevant types, trim the period.
+
+    Returns the relevant types' shares in [start, end]; writes the headline
+    figures (representative and largest aircraft, representative and highest
+    category), the category shares and the ranking of relevant types.
+    """
+    out = output_dir or run_folder(spark, "weighted_share_report")
+    p = prepared(spark, data_dir, list_name).materialize(out)
+    rows = shares.in_pax_range(p.fact, p.banded, lo, hi)
+    packed = write_table(shares.pack_monthly(rows, ["aircraft"]), f"{out}/weighted_series")
+    cutoff = packed.agg(F.max("last")).first()[0]
+    values = write_table(forecast.forecast_packed(packed, ["aircraft"], horizon), f"{out}/forecast_by_key")
+    months = shares.union_months(values)
+    sh = shares.share_history(values.select("aircraft", "month_start", "value"), "aircraft", months, value="value")
+    sh = write_table(sh.withColumn("is_forecast", F.col("month_start") > F.lit(cutoff)), f"{out}/aircraft_shares")
+    relevant = write_table(shares.relevant_keys(sh, "aircraft", threshold, cutoff), f"{out}/relevant_aircraft")
+    kept = sh.join(relevant.select("aircraft"), "aircraft", "left_semi")
+    totals = kept.groupBy("aircraft").agg(F.sum("share").alias("total_share"))
+    write_table(totals, f"{out}/rank_series_by_share")
+    history = shares.unpack_monthly(packed, ["aircraft"])
+    write_table(shares.representative_aircraft(history, relevant), f"{out}/representative_aircraft")
+    write_table(shares.largest_aircraft(relevant, p.tables.aircraft_specs), f"{out}/largest_aircraft")
+    cat_values = shares.category_series(values, p.category_map, "value")
+    cat_sh = shares.share_history(cat_values, "category", months, value="value")
+    cat_sh = write_table(cat_sh.withColumn("is_forecast", F.col("month_start") > F.lit(cutoff)),
+                         f"{out}/category_shares")
+    rel_cats = shares.relevant_keys(cat_sh, "category", threshold, cutoff)
+    write_table(shares.representative_category(rows, rel_cats, p.category_map), f"{out}/representative_category")
+    write_table(shares.highest_category(rel_cats), f"{out}/highest_category")
+    if end is not None and str(end) < str(cutoff):
+        kept = kept.filter(~F.col("is_forecast"))
+    return shares.trim_period(kept, start, end)

@@ -104,3 +104,18 @@ def test_exp_smoothing_job_matches_kernel(spark):
     assert {r.aircraft for r in out} == {"A"}
     assert [r.step for r in sorted(out, key=lambda r: r.step)] == [1, 2, 3]
     assert out[0].value == pytest.approx(fit_ses(values)[2], rel=1e-9)
+
+
+def test_cutoff_anchor_pads_retired_series_with_zeros(spark):
+    packed = spark.createDataFrame(
+        [("OLD", dt.date(2020, 1, 1), dt.date(2020, 3, 1), [1.0, 2.0, 3.0]),
+         ("NEW", dt.date(2020, 1, 1), dt.date(2020, 6, 1), [1.0, 1.0, 1.0, 1.0, 1.0, 1.0])],
+        "aircraft string, first date, last date, values array<double>",
+    )
+    padded = {r.aircraft: r for r in forecast.pad_to(packed, dt.date(2020, 6, 1)).collect()}
+    assert padded["OLD"].values == [1.0, 2.0, 3.0, 0.0, 0.0, 0.0]
+    assert padded["OLD"].last == dt.date(2020, 6, 1)
+    assert padded["NEW"].values == [1.0] * 6
+    out = forecast.forecast_packed(forecast.pad_to(packed, dt.date(2020, 6, 1)), ["aircraft"], 2)
+    starts = {r.aircraft: r.month_start for r in out.filter("is_forecast AND month_start = '2020-07-01'").collect()}
+    assert set(starts) == {"OLD", "NEW"}
