@@ -61,6 +61,11 @@ def aircraft_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.aircraft_category_map(spark, load_tables(spark, data_dir).aircraft_specs)
 
 
+def aircraft_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted, comma-joined aircraft types of each category of the map."""
+    return categories.aircraft_by_category(aircraft_category_map(spark, data_dir))
+
+
 def dataset_overview(spark: SparkSession, data_dir: str, list_name=None) -> DataFrame:
     """Airports, years on file and the range of yearly passengers."""
     p = prepared(spark, data_dir, list_name)
