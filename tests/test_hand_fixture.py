@@ -87,3 +87,21 @@ def test_category_map_and_mix(spark, hand):
 def test_top_aircraft_ties_break_on_passengers_then_code(spark, hand):
     top = rows(q.top_aircraft_by_movements(spark, hand), "band", "rank", "aircraft")
     assert ("Faixa_1", 1, "ATR") in top
+
+
+def test_runs_and_gaps_of_one_pair(spark):
+    import datetime as dt
+
+    from skyband.operators.presence import presence_streaks
+
+    months = [dt.date(2020, m, 1) for m in range(1, 11)]
+    pattern = "0111010001"
+    fact = spark.createDataFrame(
+        [("QAAAAA", "A320", months[i]) for i, c in enumerate(pattern) if c == "1"],
+        "airport string, aircraft string, month_start date",
+    )
+    row = presence_streaks(fact, months).first()
+    # runs 3, 1, 1 and gaps 1, 1, 3
+    assert (row.max_run, row.min_run, row.max_gap, row.min_gap) == (3, 1, 3, 1)
+    assert row.mean_run == pytest.approx(5 / 3)
+    assert row.mean_gap == pytest.approx(5 / 3)
