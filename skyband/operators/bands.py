@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyband.domain import DEFAULT_LIMITS, UNDEFINED_BAND, band_label, check_limits
 from skyband.functions.periods import period_label
 from skyband.operators.prepare import with_prepared
+from skyband.operators.ranking import distributed_row_number
 
 
 def band_distribution(banded: DataFrame) -> DataFrame:
@@ -48,10 +49,19 @@ def year_totals(banded: DataFrame) -> DataFrame:
     )
 
 
-def rank_airports_in_band(banded: DataFrame) -> DataFrame:
-    """Airports of each (band, year) numbered from 1 by yearly passengers, ties by code."""
-    w = Window.partitionBy("band", "year").orderBy(F.desc("annual_pax"), F.asc("airport"))
-    return banded.select("band", "year", F.row_number().over(w).alias("rank"), "airport", "annual_pax")
+def rank_airports_in_band(banded: DataFrame, folder: str | None = None) -> DataFrame:
+    """Airports of each (band, year) numbered from 1 by yearly passengers, ties by code.
+
+    With a work ``folder`` the numbering is distributed (a band-year may hold
+    most airports); without one it is a plain window.
+    """
+    order = [F.desc("annual_pax"), F.asc("airport")]
+    rows = banded.select("band", "year", "airport", "annual_pax")
+    if folder is None:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("band", "year").orderBy(*order)))
+    else:
+        ranked = distributed_row_number(rows, ["band", "year"], order, folder, "rank")
+    return ranked.select("band", "year", "rank", "airport", "annual_pax")
 
 
 def band_year_matrix(banded: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
@@ -117,7 +127,7 @@ def dataset_overview(airport_years_clean: DataFrame, banded: DataFrame) -> DataF
     )
 
 
-def dimension_values(fact: DataFrame, banded: DataFrame) -> DataFrame:
+def dimension_values(fact: DataFrame, banded: DataFrame, folder: str | None = None) -> DataFrame:
     """Sorted distinct values of each analysis dimension, numbered from 1 per dimension."""
     airports = fact.select(F.lit("airport").alias("dimension"), F.col("airport").alias("value"),
                            F.lit(None).cast("long").alias("num"))
@@ -127,8 +137,12 @@ def dimension_values(fact: DataFrame, banded: DataFrame) -> DataFrame:
     bands = banded.select(F.lit("band"), "band", F.coalesce(F.col("band_idx").cast("long"), F.lit(1 << 40)))
     values = airports.union(aircraft).union(periods).union(years).union(bands)
     distinct = values.groupBy("dimension", "value").agg(F.min("num").alias("num"))
-    w = Window.partitionBy("dimension").orderBy(F.asc_nulls_last("num"), F.asc("value"))
-    return distinct.select("dimension", "value", F.row_number().over(w).alias("position"))
+    order = [F.asc_nulls_last("num"), F.asc("value")]
+    if folder is None:
+        numbered = distinct.withColumn("position", F.row_number().over(Window.partitionBy("dimension").orderBy(*order)))
+    else:
+        numbered = distributed_row_number(distinct, ["dimension"], order, folder, "position")
+    return numbered.select("dimension", "value", "position")
 
 
 # Reference SQL (DuckDB) of the band statistics with default parameters.

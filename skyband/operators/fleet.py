@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyband.domain import OTHER_CATEGORY
 from skyband.functions.periods import period_label, period_label_unpadded
 from skyband.operators.prepare import with_prepared
+from skyband.operators.ranking import distributed_row_number
 from skyband.operators.shares import CATEGORY_MAP_CTE_SQL
 
 MONTH_KEY = ["band", "band_idx", "year", "month"]
@@ -95,12 +96,20 @@ def pax_matrix_summary(band_fact: DataFrame, n: int = 10) -> DataFrame:
     return out.withColumn("mean_period_pax", F.col("total_pax") / F.col("periods"))
 
 
-def rank_airports_for_aircraft(band_fact: DataFrame) -> DataFrame:
-    """Airports of a (band, month, aircraft) numbered by movements desc, ties by code."""
-    w = Window.partitionBy("band", "year", "month", "aircraft").orderBy(F.desc("movements"), F.asc("airport"))
-    return band_fact.select(
-        "band", "year", "month", "aircraft", F.row_number().over(w).alias("rank"), "airport", "movements", "pax"
-    )
+def rank_airports_for_aircraft(band_fact: DataFrame, folder: str | None = None) -> DataFrame:
+    """Airports of a (band, month, aircraft) numbered by movements desc, ties by code.
+
+    With a work ``folder`` the numbering is distributed, so a group holding
+    most airports is not sorted in one task; without one it is a plain window.
+    """
+    group = ["band", "year", "month", "aircraft"]
+    order = [F.desc("movements"), F.asc("airport")]
+    rows = band_fact.select(*group, "airport", "movements", "pax")
+    if folder is None:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        ranked = distributed_row_number(rows, group, order, folder, "rank")
+    return ranked.select(*group, "rank", "airport", "movements", "pax")
 
 
 def band_airports(banded: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from skyband.operators import (
 )
 from skyband.plans import reports
 from skyband.plans.pipeline import prepared
+from skyband.session import run_folder
 from skyband.sources.tables import load_tables
 
 
@@ -75,7 +76,7 @@ def dataset_overview(spark: SparkSession, data_dir: str, list_name=None) -> Data
 def dimension_values(spark: SparkSession, data_dir: str, list_name=None) -> DataFrame:
     """Sorted distinct values of each analysis dimension."""
     p = prepared(spark, data_dir, list_name)
-    return bands.dimension_values(p.fact, p.banded)
+    return bands.dimension_values(p.fact, p.banded, run_folder(spark, "dimension_values"))
 
 
 # ---- bands -----------------------------------------------------------------
@@ -98,7 +99,8 @@ def year_totals(spark, data_dir, list_name=None) -> DataFrame:
 
 def rank_airports_in_band(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
     """Airports of each band and year ranked by yearly passengers."""
-    return bands.rank_airports_in_band(prepared(spark, data_dir, list_name, limits).banded)
+    return bands.rank_airports_in_band(prepared(spark, data_dir, list_name, limits).banded,
+                                       run_folder(spark, "rank_airports_in_band"))
 
 
 def band_year_matrix(spark, data_dir, list_name=None) -> DataFrame:
@@ -150,7 +152,8 @@ def pax_matrix_summary(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, n
 
 def rank_airports_for_aircraft(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
     """Airports of a band ranked by movements of each type in each month."""
-    return fleet.rank_airports_for_aircraft(prepared(spark, data_dir, list_name, limits).band_fact)
+    return fleet.rank_airports_for_aircraft(prepared(spark, data_dir, list_name, limits).band_fact,
+                                            run_folder(spark, "rank_airports_for_aircraft"))
 
 
 def aircraft_coverage(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:

@@ -38,7 +38,7 @@ def band_overview_report(spark: SparkSession, data_dir: str, output_dir: str | N
     profile = write_table(bands.band_profile(p.banded, p.definitions), f"{out}/band_profile")
     write_table(bands.band_distribution(p.banded), f"{out}/band_distribution")
     write_table(bands.year_totals(p.banded), f"{out}/year_totals")
-    write_table(bands.rank_airports_in_band(p.banded), f"{out}/rank_airports_in_band")
+    write_table(bands.rank_airports_in_band(p.banded, out), f"{out}/rank_airports_in_band")
     write_table(bands.band_year_matrix(p.banded, p.limits), f"{out}/band_year_matrix")
     write_table(bands.band_changes(p.banded), f"{out}/band_changes")
     return profile
@@ -57,7 +57,7 @@ def band_fleet_report(spark: SparkSession, data_dir: str, output_dir: str | None
     write_table(fleet.pax_leader(band_fact, n), f"{out}/pax_leader")
     write_table(fleet.pax_matrix_summary(band_fact, n), f"{out}/pax_matrix_summary")
     write_table(fleet.aircraft_coverage(band_fact, p.banded), f"{out}/aircraft_coverage")
-    write_table(fleet.rank_airports_for_aircraft(band_fact), f"{out}/rank_airports_for_aircraft")
+    write_table(fleet.rank_airports_for_aircraft(band_fact, out), f"{out}/rank_airports_for_aircraft")
     return monthly
 
 
