@@ -101,7 +101,11 @@ class Prepared:
     def materialize(self, folder: str) -> "Prepared":
         """Write the monthly fact (partitioned by year) and the banded airport-years; read them back."""
         fact_path, banded_path = f"{folder}/monthly_fact", f"{folder}/banded_airport_years"
-        fact = self.overrides.get("monthly_fact") or prepare.ingest_traffic_monthly(self.tables.airport_traffic)
+        fact = self.overrides.get("monthly_fact")
+        if fact is None and self.stage_tables:
+            fact = staged_monthly_fact(self.spark, self.tables)
+        elif fact is None:
+            fact = prepare.ingest_traffic_monthly(self.tables.airport_traffic)
         fact.write.mode("overwrite").partitionBy("year").parquet(fact_path)
         monthly = self.spark.read.parquet(fact_path).select(*MONTHLY_COLUMNS)
         staged = Prepared(self.tables, self.list_name, self.limits, self.codes, {"monthly_fact": monthly})
