@@ -19,7 +19,9 @@ def _longest_run(months: set[int]) -> int:
     return best
 
 
-def test_constant_use_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_constant_use_matches_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     p = prepared(spark, sf001)
     bf = p.band_fact.select("band", "year", "aircraft", "airport", "month", "movements").toPandas()
     banded = p.banded.toPandas()
@@ -61,7 +63,9 @@ def test_cluster_result_is_a_kmeans_fixed_point(spark, sf001):
     assert np.all(own <= d.min(axis=1) + 1e-9)
 
 
-def test_approximate_reach_is_close_and_exact_when_small(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_reach_is_close_and_exact_when_small(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     approx = q.approx_aircraft_reach(spark, sf001).toPandas()
     fact = q.analysis_fact(spark, sf001).toPandas()
     exact = fact[fact.movements > 0].groupby(["aircraft", "year"]).airport.nunique().rename("exact").reset_index()

@@ -39,3 +39,11 @@ def test_fleet_and_mix_reports(spark, sf001):
     out2 = tempfile.mkdtemp(prefix="report-")
     _same(reports.category_mix_report(spark, sf001, out2), q.category_mix(spark, sf001))
     _same(spark.read.parquet(f"{out2}/interval_labels"), q.interval_labels(spark, sf001))
+
+
+def test_command_line_writes_a_query_result(spark, sf001, tmp_path):
+    from skyband.__main__ import main
+
+    out = str(tmp_path / "year_totals")
+    main(["query", "year_totals", sf001, out])
+    _same(spark.read.parquet(out), q.year_totals(spark, sf001))
