@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_TASKS_PER_CORE = 2
-
 
 def distributed_row_number(df: DataFrame, group: list[str], order: list[Column], folder: str,
                            name: str = "row_number") -> DataFrame:
@@ -28,10 +26,12 @@ def distributed_row_number(df: DataFrame, group: list[str], order: list[Column],
     for any deterministic row number.
     """
     spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism * RANGE_TASKS_PER_CORE, 1)
     keys = [F.col(c).asc_nulls_first() for c in group] + order
+    # no fixed partition count: adaptive execution sizes the range partitions
+    # by data (merging neighbours keeps the order), so small tables stay in
+    # few tasks and large groups still spread over many
     staged = (
-        df.repartitionByRange(parts, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
