@@ -79,7 +79,11 @@ def peak_period_pax(band_fact: DataFrame, n: int = 10) -> DataFrame:
 
 def pax_leader(band_fact: DataFrame, n: int = 10) -> DataFrame:
     """Per band, the leading type carrying most passengers; ties to the smaller code."""
-    top = top_aircraft_by_movements(band_fact, n)
+    return pax_leader_of(top_aircraft_by_movements(band_fact, n))
+
+
+def pax_leader_of(top: DataFrame) -> DataFrame:
+    """pax_leader from an already computed top-n table."""
     w = Window.partitionBy("band").orderBy(F.desc("pax"), F.asc("aircraft"))
     return top.withColumn("r", F.row_number().over(w)).filter("r = 1").select("band", "aircraft", "pax")
 
@@ -87,7 +91,11 @@ def pax_leader(band_fact: DataFrame, n: int = 10) -> DataFrame:
 def pax_matrix_summary(band_fact: DataFrame, n: int = 10) -> DataFrame:
     """Per band: passengers of the leading types, months they fly, how many types, mean per month."""
     top = top_aircraft_by_movements(band_fact, n)
-    monthly = leaders_monthly(band_fact, top)
+    return leaders_summary(leaders_monthly(band_fact, top))
+
+
+def leaders_summary(monthly: DataFrame) -> DataFrame:
+    """pax_matrix_summary from the monthly rows of the leading types."""
     out = monthly.groupBy("band").agg(
         F.sum("pax").cast("long").alias("total_pax"),
         F.count_distinct("year", "month").alias("periods"),

@@ -48,14 +48,14 @@ def band_fleet_report(spark: SparkSession, data_dir: str, output_dir: str | None
                       limits=DEFAULT_LIMITS, n: int = 10) -> DataFrame:
     """Fleet evolution within bands. Returns band_aircraft_monthly."""
     out, p = _staged(spark, data_dir, output_dir, "band_fleet_report", list_name, limits)
-    band_fact = write_table(p.band_fact, f"{out}/band_fact")
+    band_fact = p.band_fact
     monthly = write_table(fleet.band_aircraft_monthly(band_fact), f"{out}/band_aircraft_monthly")
     top = write_table(fleet.top_aircraft_by_movements(band_fact, n), f"{out}/top_aircraft_by_movements")
-    leaders = monthly.join(top.select("band", "aircraft"), ["band", "aircraft"], "left_semi")
+    leaders = monthly.join(F.broadcast(top.select("band", "aircraft")), ["band", "aircraft"], "left_semi")
     write_table(fleet.peak_period(leaders, "movements"), f"{out}/peak_period_movements")
     write_table(fleet.peak_period(leaders, "pax"), f"{out}/peak_period_pax")
-    write_table(fleet.pax_leader(band_fact, n), f"{out}/pax_leader")
-    write_table(fleet.pax_matrix_summary(band_fact, n), f"{out}/pax_matrix_summary")
+    write_table(fleet.pax_leader_of(top), f"{out}/pax_leader")
+    write_table(fleet.leaders_summary(leaders), f"{out}/pax_matrix_summary")
     write_table(fleet.aircraft_coverage(band_fact, p.banded), f"{out}/aircraft_coverage")
     write_table(fleet.rank_airports_for_aircraft(band_fact, out), f"{out}/rank_airports_for_aircraft")
     return monthly
