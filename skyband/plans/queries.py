@@ -24,16 +24,24 @@ from skyband.operators import (
     shares,
 )
 from skyband.plans import reports
-from skyband.plans.pipeline import prepared
+from skyband.plans.pipeline import MONTHLY_COLUMNS, prepared
 from skyband.session import run_folder
 from skyband.sources.tables import load_tables
 
 
 # ---- preparation -----------------------------------------------------------
 
-def ingest_traffic_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean monthly fact: one row per airport, aircraft type and month."""
-    return prepare.ingest_traffic_monthly(load_tables(spark, data_dir).airport_traffic)
+def ingest_traffic_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean monthly fact: one row per airport, aircraft type and month.
+
+    The fact is written as a Parquet table partitioned by year (under
+    ``output_dir``, or a fresh folder under the checkpoint folder) and
+    returned read back from it.
+    """
+    path = f"{output_dir or run_folder(spark, 'ingest_traffic_monthly')}/monthly_fact"
+    fact = prepare.ingest_traffic_monthly(load_tables(spark, data_dir).airport_traffic)
+    fact.write.mode("overwrite").partitionBy("year").parquet(path)
+    return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
 
 
 def reconcile_airport_years(spark: SparkSession, data_dir: str) -> DataFrame:
