@@ -7,6 +7,7 @@ columns and push filters straight into the Parquet scan.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,18 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Files already known to carry the declared column names, keyed by path and
+# modification time, so their schema is not inferred again on every read.
+_DECLARED: set[tuple] = set()
+
+
+def _file_key(path: str):
+    local = path.removeprefix("file:")
+    if "://" in local or not os.path.exists(local):
+        return None
+    return path, os.stat(local).st_mtime_ns
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir/<name>.parquet`` with its declared schema.
 
@@ -127,8 +140,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     declared schema directly; older files with the legacy names are conformed.
     """
     path = table_path(data_dir, name)
+    key = _file_key(path)
+    if key is not None and key in _DECLARED:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
     found = spark.read.parquet(path)
     if set(SCHEMAS[name].fieldNames()) <= set(found.columns):
+        if key is not None:
+            _DECLARED.add(key)
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     return _conform(found, name)
 
