@@ -157,18 +157,19 @@ def streak_summary(kept: DataFrame) -> DataFrame:
 def presence_long(kept: DataFrame, fact: DataFrame, months: list) -> DataFrame:
     """A 0/1 flag for every kept pair in every calendar month (the grid is the output itself).
 
-    Each kept pair row is expanded locally against the driver-side calendar
-    list, then the sparse presence rows are joined on (pair, month).
+    Each kept pair's set of present months (bounded by the calendar) is
+    gathered once; the calendar list is then expanded locally per pair and
+    the flag read from the set, so the dense grid is never shuffled.
     """
+    sets = fact.groupBy(*PAIR).agg(F.collect_set("month_start").alias("present"))
+    sets = sets.join(kept.select(*PAIR), PAIR, "left_semi")
     cal = F.array(*[F.lit(m) for m in months])
-    grid = kept.select(*PAIR, F.explode(cal).alias("month_start"))
-    present = fact.select(*PAIR, "month_start").withColumn("active", F.lit(1))
-    joined = grid.join(present, [*PAIR, "month_start"], "left")
-    return joined.select(
+    grid = sets.select(*PAIR, "present", F.explode(cal).alias("month_start"))
+    return grid.select(
         *PAIR,
         label_of_date("month_start").alias("period"),
         pair_key("airport", "aircraft").alias("pair"),
-        F.coalesce("active", F.lit(0)).cast("int").alias("active"),
+        F.array_contains("present", F.col("month_start")).cast("int").alias("active"),
     )
 
 
