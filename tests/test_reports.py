@@ -47,3 +47,17 @@ def test_command_line_writes_a_query_result(spark, sf001, tmp_path):
     out = str(tmp_path / "year_totals")
     main(["query", "year_totals", sf001, out])
     _same(spark.read.parquet(out), q.year_totals(spark, sf001))
+
+
+def test_weighted_share_report_headlines_are_consistent(spark, sf001):
+    out = tempfile.mkdtemp(prefix="report-")
+    main = reports.weighted_share_report(spark, sf001, out, start="2024-01-01", end="2026-12-01")
+    relevant = {r.aircraft for r in spark.read.parquet(f"{out}/relevant_aircraft").collect()}
+    assert {r.aircraft for r in main.select("aircraft").distinct().collect()} <= relevant
+    rep = spark.read.parquet(f"{out}/representative_aircraft").collect()
+    assert len(rep) == 1 and rep[0].aircraft in relevant and 0 < rep[0].share <= 1
+    shares_by_month = main.groupBy("month_start").agg({"share": "sum"}).collect()
+    assert all(r[1] <= 1.0 + 1e-9 for r in shares_by_month)
+    months = {r.month_start for r in main.select("month_start").distinct().collect()}
+    assert min(months).isoformat() >= "2024-01-01" and max(months).isoformat() <= "2026-12-01"
+    assert spark.read.parquet(f"{out}/highest_category").count() == 1
