@@ -179,17 +179,31 @@ def band_category_mix(band_fact: DataFrame, category_map: DataFrame) -> DataFram
     )
 
 
-def month_by_aircraft_matrix(monthly: DataFrame, measure: str, aircraft: list[str]) -> DataFrame:
-    """Wide (band, period) x aircraft table of one measure, zero-filled, in time order.
-
-    ``aircraft`` are the pivot columns; they come from a top-n list, so their
-    number is bounded by n times the number of bands.
+def month_by_aircraft_matrix(monthly: DataFrame, measure: str, aircraft: list[str],
+                             top: DataFrame | None = None) -> DataFrame:
+    """Wide (band, period) x aircraft table of one measure, in time order.
+
+    ``aircraft`` are the pivot columns: the union of the bands' top-n lists,
+    so their number is bounded by n times the number of bands. A type in its
+    band's list reads 0 in months without rows; with ``top`` given, a type
+    outside the band's own list reads null.
     """
     labelled = monthly.withColumn("period", period_label("year", "month"))
     wide = labelled.groupBy("band", "band_idx", "period").pivot("aircraft", aircraft).agg(F.sum(measure))
-    return wide.select(
-        "band", "band_idx", "period", *[F.coalesce(F.col(f"`{a}`"), F.lit(0)).alias(a) for a in aircraft]
-    ).orderBy("band_idx", "period")
+    return fill_top_columns(wide, aircraft, top, F.lit(0)).orderBy("band_idx", "period")
+
+
+def fill_top_columns(wide: DataFrame, aircraft: list[str], top: DataFrame | None, zero) -> DataFrame:
+    """Zero-fill each pivot column where the type is in the band's top list; null where it is not."""
+    keep = [c for c in wide.columns if c not in aircraft]
+    if top is None:
+        return wide.select(*keep, *[F.coalesce(F.col(f"`{a}`"), zero).alias(a) for a in aircraft])
+    lists = top.groupBy("band").agg(F.collect_set("aircraft").alias("_top"))
+    joined = wide.join(F.broadcast(lists), "band", "left")
+    return joined.select(
+        *keep,
+        *[F.when(F.array_contains("_top", a), F.coalesce(F.col(f"`{a}`"), zero)).alias(a) for a in aircraft],
+    )
 
 
 # Reference SQL (DuckDB) of the fleet queries with default parameters (n = 10).

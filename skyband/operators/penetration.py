@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyband.functions.periods import period_label, period_label_unpadded
+from skyband.operators.fleet import fill_top_columns
 from skyband.operators.prepare import with_prepared
 
 
@@ -49,13 +50,15 @@ def most_diverse_period(penetration: DataFrame, n: int = 8) -> DataFrame:
 
 
 def penetration_matrix(penetration: DataFrame, top: DataFrame, aircraft: list[str]) -> DataFrame:
-    """Wide (band, period) x top aircraft table of penetration percentages, zero-filled."""
+    """Wide (band, period) x top aircraft table of penetration percentages.
+
+    A type in its band's top list reads 0 in months it does not fly; a type
+    that leads only in other bands reads null.
+    """
     kept = penetration.join(F.broadcast(top.select("band", "aircraft")), ["band", "aircraft"], "left_semi")
     labelled = kept.withColumn("period", period_label("year", "month"))
     wide = labelled.groupBy("band", "period").pivot("aircraft", aircraft).agg(F.first("penetration_pct"))
-    return wide.select(
-        "band", "period", *[F.coalesce(F.col(f"`{a}`"), F.lit(0.0)).alias(a) for a in aircraft]
-    ).orderBy("band", "period")
+    return fill_top_columns(wide, aircraft, top, F.lit(0.0)).orderBy("band", "period")
 
 
 # Reference SQL (DuckDB) of the penetration view with default parameters (n = 8).

@@ -174,7 +174,7 @@ def _top_matrix(spark, data_dir, measure, list_name, limits, n) -> DataFrame:
     p = prepared(spark, data_dir, list_name, limits)
     top = fleet.top_aircraft_by_movements(p.band_fact, n)
     aircraft = sorted({r[0] for r in top.select("aircraft").distinct().collect()})
-    return fleet.month_by_aircraft_matrix(fleet.leaders_monthly(p.band_fact, top), measure, aircraft)
+    return fleet.month_by_aircraft_matrix(fleet.leaders_monthly(p.band_fact, top), measure, aircraft, top)
 
 
 def movements_matrix(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, n=10) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -85,4 +86,50 @@ def test_pivot_tables_agree_with_long_results(spark, sf001):
         w = wide[wide.band == band]
         for a in g.aircraft:
             assert int(w[a].sum()) == int(g[g.aircraft == a].movements.iloc[0])
+        for a in set(aircraft_cols) - set(g.aircraft):
+            assert w[a].isna().all()
     assert set(top.aircraft) == set(aircraft_cols)
+
+
+def test_other_pivot_tables_agree_with_long_results(spark, sf001):
+    pen = q.aircraft_penetration(spark, sf001).toPandas()
+    top = q.top_aircraft_by_penetration(spark, sf001).toPandas()
+    lists = top.groupby("band").aircraft.apply(set).to_dict()
+    wide = q.penetration_matrix(spark, sf001).toPandas()
+    for r in wide.itertuples(index=False):
+        row = r._asdict()
+        year, month = int(row["period"][:4]), int(row["period"][5:])
+        for a, v in row.items():
+            if a in ("band", "period"):
+                continue
+            if a not in lists[row["band"]]:
+                assert v is None or v != v
+                continue
+            hit = pen[(pen.band == row["band"]) & (pen.year == year) & (pen.month == month) & (pen.aircraft == a)]
+            assert v == (hit.penetration_pct.iloc[0] if len(hit) else 0.0)
+
+    mix = q.category_mix(spark, sf001).toPandas()
+    mat = q.category_mix_matrix(spark, sf001).toPandas().set_index("category")
+    assert len(mat.columns) == mix.bucket_key.nunique()
+    # null categories count in a bucket's total but have no row, so a column may sum below 100
+    long_sums = sorted(mix.groupby("bucket_key").pct_movements.sum())
+    assert sorted(mat[c].sum() for c in mat.columns) == [pytest.approx(v) for v in long_sums]
+    assert all(mat[c].sum() <= 100 + 1e-6 for c in mat.columns)
+
+    shares = q.share_matrix(spark, sf001).toPandas().set_index("period")
+    assert ((shares.sum(axis=1) <= 1 + 1e-9) & (shares >= 0).all(axis=1)).all()
+
+    matrix = q.presence_matrix(spark, sf001).toPandas()
+    sets = {(r.airport, r.aircraft): r.n_periods for r in q.presence_sets(spark, sf001).collect()}
+    months = [c for c in matrix.columns if c not in ("airport", "aircraft")]
+    for d in matrix.head(100).to_dict("records"):
+        assert sum(d[m] == "Sim" for m in months) == sets[(d["airport"], d["aircraft"])]
+
+
+def test_forecast_shares_sum_to_one_or_zero(spark, sf001):
+    for df in (q.aircraft_share_forecast(spark, sf001), q.category_share_forecast(spark, sf001)):
+        sums = df.groupBy("month_start").agg(F.sum("share").alias("s")).collect()
+        assert sums and all(abs(r.s - 1.0) < 1e-9 or r.s == 0.0 for r in sums)
+    ranked = q.rank_series_by_share(spark, sf001).orderBy("rank").collect()
+    assert [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
+    assert all(round(a.total_share, 6) >= round(b.total_share, 6) for a, b in zip(ranked, ranked[1:]))
