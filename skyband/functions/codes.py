@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# White space trimmed from both ends of codes: space, tab, newline, carriage
-# return, form feed and vertical tab.
-WHITESPACE = " \t\n\r\f\u000b"
+# Unicode white space trimmed from both ends of codes: the ASCII controls and
+# space, then next line, no-break space, the typographic spaces, the line and
+# paragraph separators and the ideographic space.
+WHITESPACE = (
+    "\t\n\u000b\f\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_code(col: Column | str) -> Column:

@@ -287,7 +287,7 @@ WITH builtin AS (
         '4E', '4E', '4E', '4E', '4E', '4F', '4F', '4F']) AS category
 ),
 spec AS (
-    SELECT upper(regexp_replace(aircraft, '^\s+|\s+$', '', 'g')) AS aircraft, max(category) AS category
+    SELECT upper(regexp_replace(aircraft, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS aircraft, max(category) AS category
     FROM aircraft_specs WHERE category IS NOT NULL GROUP BY 1
 )
 SELECT coalesce(s.aircraft, b.aircraft) AS aircraft, coalesce(s.category, b.category) AS category,

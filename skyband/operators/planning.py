@@ -171,7 +171,7 @@ constant AS (
     FROM per_airport a GROUP BY a.band, a.year, a.aircraft
 ),
 specs_n AS (
-    SELECT upper(regexp_replace(aircraft, '^\\s+|\\s+$', '', 'g')) AS aircraft,
+    SELECT upper(regexp_replace(aircraft, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS aircraft,
            max(mtow_kg) AS mtow_kg, max(runway_required) AS runway_required
     FROM aircraft_specs GROUP BY 1
 ),

@@ -246,8 +246,8 @@ def band_definitions(spark: SparkSession, limits=DEFAULT_LIMITS) -> DataFrame:
 PREPARED_CTES_SQL = r"""
 clean_reports AS (
     SELECT DISTINCT record_id,
-           upper(regexp_replace(airport, '^\s+|\s+$', '', 'g')) AS airport,
-           upper(regexp_replace(aircraft, '^\s+|\s+$', '', 'g')) AS aircraft,
+           upper(regexp_replace(airport, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS airport,
+           upper(regexp_replace(aircraft, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS aircraft,
            year, month, movements, pax, category
     FROM airport_traffic
     WHERE NOT (year = 2025 AND month IN (11, 12))
@@ -262,7 +262,7 @@ monthly_fact AS (
     GROUP BY airport, aircraft, year, month
 ),
 listed_years AS (
-    SELECT upper(regexp_replace(airport, '^\s+|\s+$', '', 'g')) AS airport, year,
+    SELECT upper(regexp_replace(airport, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS airport, year,
            max(CASE WHEN isnan(projected_pax) THEN NULL ELSE projected_pax END) AS projected_pax
     FROM airport_years
     GROUP BY 1, 2
@@ -334,7 +334,7 @@ ANALYSIS_FACT_SQL = with_prepared("SELECT * FROM fact")
 # Airport-years removed by the 'default' exclusion list.
 EXCLUDED_DEFAULT_LIST_SQL = with_prepared(r"""
 WITH list_rows AS (
-    SELECT DISTINCT upper(regexp_replace(airport, '^\s+|\s+$', '', 'g')) AS airport, year
+    SELECT DISTINCT upper(regexp_replace(airport, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS airport, year
     FROM exclusion_lists WHERE list_name = 'default'
 ),
 existing AS (

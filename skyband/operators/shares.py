@@ -280,7 +280,7 @@ builtin_map AS (
         ('B748', '4F')) AS t(aircraft, category)
 ),
 spec_map AS (
-    SELECT upper(regexp_replace(aircraft, '^\\s+|\\s+$', '', 'g')) AS aircraft, max(category) AS category
+    SELECT upper(regexp_replace(aircraft, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS aircraft, max(category) AS category
     FROM aircraft_specs WHERE category IS NOT NULL GROUP BY 1
 ),
 cmap AS (
@@ -332,7 +332,7 @@ SELECT coalesce((SELECT category FROM best), 'N/A') AS category,
 
 LARGEST_AIRCRAFT_SQL = series_sql("""
 specs_n AS (
-    SELECT upper(regexp_replace(aircraft, '^\\s+|\\s+$', '', 'g')) AS aircraft, max(coalesce(seats, 0)) AS seats
+    SELECT upper(regexp_replace(aircraft, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS aircraft, max(coalesce(seats, 0)) AS seats
     FROM aircraft_specs GROUP BY 1
 ),
 best AS (

@@ -8,7 +8,6 @@ Arrow transfer for the few grouped pandas steps.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,9 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh folder name under the checkpoint root for one run of one job.
+
+    Spark's writers create the folder when they first write to it.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -98,3 +98,9 @@ def test_legacy_column_names_are_read(spark, tmp_path):
     cmap = {r.aircraft: r.source for r in q.aircraft_category_map(spark, folder).collect()}
     assert cmap["A320"] == "specs"
     assert dt.date(2024, 1, 1) in {r.month_start for r in q.analysis_fact(spark, folder).collect()}
+
+
+def test_codes_lose_every_kind_of_white_space(spark):
+    padded = [" qabcde ", "QABCDE　", "  qabcde\t", "QABCDE"]
+    rows = spark.createDataFrame([(c,) for c in padded], "code string").select(normalize_code("code").alias("code"))
+    assert {r.code for r in rows.collect()} == {"QABCDE"}
