@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyband.llm import decontamination, lines, sharding, simhash
+from skyband.llm import decontamination, licenses, lines, neighbours, pieces, quality, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.hilbert_shards(_table(spark, data_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    train = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    scores = toxicity.score_toxicity(_table(spark, data_dir, "documents"), train)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of every document and whether resampling towards good text keeps it."""
+    sampled = quality.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return sampled.select("doc_id", "log_weight", "sample_key", "kept")
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two best segmentations of every document into the pieces of the SentencePiece model."""
+    return pieces.encode(_table(spark, data_dir, "documents"), n_best=2)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that every document is, and the licences that single lines of it name."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
