@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyband.llm import decontamination, licenses, lines, neighbours, pieces, quality, sharding, simhash, toxicity
+from skyband.llm import decontamination, licenses, lines, neighbours, pieces, quality, sharding, simhash, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in a WARC archive tells, after writing and reading the archives."""
+    return warc.archive_pages(_table(spark, data_dir, "pages"))
