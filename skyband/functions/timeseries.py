@@ -212,8 +212,22 @@ def _fit_arma(w: np.ndarray, order, m: int, with_const: bool):
     return ar_l, ar, ma_l, ma, const, sigma2, n_params, resid, len(used)
 
 
-def _aic(sigma2: float, n_used: int, n_params: int) -> float:
-    return n_used * math.log(max(sigma2, 1e-300)) + 2 * (n_params + 1)
+def _aicc(resid: np.ndarray, n_params: int) -> float:
+    """Corrected AIC of a model from its residuals, which must cover the same months for all models compared."""
+    n, k = len(resid), n_params + 1
+    if n <= k + 1:
+        return math.inf
+    return n * math.log(max(float(resid @ resid) / n, 1e-300)) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+
+
+def _is_stable(ar_lags, ar_coefs) -> bool:
+    """Whether forecasts of the autoregression die down: its characteristic roots lie inside the unit circle."""
+    if not len(ar_lags):
+        return True
+    poly = np.zeros(max(ar_lags) + 1)
+    poly[0] = 1.0
+    poly[list(ar_lags)] = -np.asarray(ar_coefs)
+    return bool(np.all(np.abs(np.roots(poly)) < 1.0))
 
 
 def _forecast_arma(w, resid, fit, horizon):
@@ -268,6 +282,9 @@ def auto_sarima(values, horizon: int = 24, m: int = SEASON) -> tuple[np.ndarray,
     with_const = d + big_d <= 1
     max_p = max_q = 2
     max_big = 1 if len(w) > 2 * m else 0
+    # the largest model has no residuals for its first months; leaving them out of
+    # every score compares all models on the same months
+    skip = max_p + m * max_big
     cache: dict = {}
 
     def score(order):
@@ -275,7 +292,7 @@ def auto_sarima(values, horizon: int = 24, m: int = SEASON) -> tuple[np.ndarray,
             return cache[order]
         try:
             fit = _fit_arma(w, order, m, with_const)
-            res = (_aic(fit[5], fit[8], fit[6]), fit)
+            res = (_aicc(fit[7][skip:], fit[6]), fit)
         except (FitError, np.linalg.LinAlgError):
             res = (math.inf, None)
         cache[order] = res
@@ -297,12 +314,12 @@ def auto_sarima(values, horizon: int = 24, m: int = SEASON) -> tuple[np.ndarray,
                 continue
             if score(o)[0] < score(best)[0] - 1e-9:
                 best, improved = o, True
-    ranked = sorted((v[0], o) for o, v in cache.items() if v[1] is not None)
+    ranked = sorted((v[0], o) for o, v in cache.items() if v[1] is not None and _is_stable(*v[1][:2]))
     for _, order in ranked:
         fit = cache[order][1]
         fc_w = _forecast_arma(w, fit[7], fit, horizon)
         fc = _undifference(x, fc_w, d, big_d, m) * scale
-        if np.all(np.isfinite(fc)) and np.max(np.abs(fc)) <= 1e3 * scale:
+        if np.all(np.isfinite(fc)):
             p, q, a, b = order
             return np.clip(fc, 0.0, None), (p, d, q, a, big_d, b)
     raise FitError("no stable seasonal ARIMA model")

@@ -84,13 +84,13 @@ def airport_year_buckets(banded: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
 
 
 def resolve_years(fact: DataFrame, years=None) -> list[int]:
-    """The selected years; ``None`` means the latest year of the fact (one scalar aggregate).
+    """The selected years; none given means the latest year of the fact (one scalar aggregate).
 
     Resolving the year once, as a literal, lets the filter reach the Parquet
     scan (and prune year partitions) instead of re-aggregating the fact in
     every branch of the plan.
     """
-    if years is not None:
+    if years:
         return [int(y) for y in years]
     latest = fact.agg(F.max("year")).first()[0]
     return [] if latest is None else [int(latest)]

@@ -55,6 +55,24 @@ def constant_use(band_fact: DataFrame, banded: DataFrame, min_run: int = 6, min_
     )
 
 
+def steady_share_trend(constant: DataFrame) -> DataFrame:
+    """``constant_use`` as shares of the band's airports, with the change from the calendar year before.
+
+    Every type seen in a band has a row in each of the band's years, with share
+    0 where it isn't used, so a type that disappears shows as a fall.
+    """
+    years = constant.groupBy("band", "year").agg(F.max("band_airports").alias("band_airports"))
+    grid = constant.select("band", "aircraft").distinct().join(years, "band")
+    steady = constant.select("band", "aircraft", "year", "steady_airports")
+    rows = grid.join(steady, ["band", "aircraft", "year"], "left").select(
+        "band", "aircraft", "year", "band_airports", F.coalesce("steady_airports", F.lit(0)).cast("long").alias("steady_airports"))
+    share = F.col("steady_airports") / F.col("band_airports")
+    rows = rows.withColumn("steady_share", share)
+    along = Window.partitionBy("band", "aircraft").orderBy("year")
+    before = F.when(F.lag("year").over(along) == F.col("year") - 1, F.lag("steady_share").over(along))
+    return rows.withColumn("change", F.col("steady_share") - before)
+
+
 def critical_aircraft(constant: DataFrame, category_map: DataFrame, specs: DataFrame,
                       min_share: float = 0.1, max_category: str = "4F") -> DataFrame:
     """Per (band, year): the heaviest type in steady, widespread use under a category cap.
@@ -96,11 +114,12 @@ def airport_features(banded: DataFrame, peaks: DataFrame, year: int) -> DataFram
     return rows.filter(complete)
 
 
+def _distance(centre: list[float]):
+    return sum((F.col(f"z{i}") - F.lit(float(centre[i]))) ** 2 for i in range(len(FEATURES)))
+
+
 def _nearest(centres: list[list[float]]):
-    dists = [
-        sum((F.col(f"z{i}") - F.lit(float(c[i]))) ** 2 for i in range(len(FEATURES)))
-        for c in centres
-    ]
+    dists = [_distance(c) for c in centres]
     best = F.lit(0)
     best_d = dists[0]
     for j in range(1, len(dists)):
@@ -109,8 +128,13 @@ def _nearest(centres: list[list[float]]):
     return best
 
 
-def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1, max_rounds: int = 50) -> DataFrame:
-    """k-means of airports on standardised features; returns (airport, cluster) at a fixed point."""
+def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
+    """k-means of airports on standardised features; returns (airport, cluster) at a fixed point.
+
+    Airports move to a nearer centre until none does. A cluster that loses all
+    its airports restarts from the airport farthest from its own centre, so
+    there are ``k`` clusters unless fewer airports differ in their features.
+    """
     stats = features.agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(FEATURES)],
         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(FEATURES)],
@@ -123,18 +147,26 @@ def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1, max_rounds:
     vec = VectorAssembler(inputCols=[f"z{i}" for i in range(len(FEATURES))], outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).select("airport", *[f"z{i}" for i in range(len(FEATURES))], "cluster")
-    for _ in range(max_rounds):
-        centres_rows = assigned.groupBy("cluster").agg(
-            *[F.avg(f"z{i}").alias(f"c{i}") for i in range(len(FEATURES))]
-        ).orderBy("cluster").collect()
-        ids = [r["cluster"] for r in centres_rows]
-        centres = [[r[f"c{i}"] for i in range(len(FEATURES))] for r in centres_rows]
-        nxt = assigned.withColumn("next", F.element_at(F.array(*[F.lit(i) for i in ids]), _nearest(centres) + 1))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.filter(F.col("next") != F.col("cluster")).count()
+    wanted = min(k, z.select(*[f"z{i}" for i in range(len(FEATURES))]).distinct().count())
+    changed = True
+    while changed:
+        rows = assigned.groupBy("cluster").agg(*[F.avg(f"z{i}").alias(f"c{i}") for i in range(len(FEATURES))]).collect()
+        centres = {r["cluster"]: [r[f"c{i}"] for i in range(len(FEATURES))] for r in rows}
+        ids = sorted(centres)
+        own = F.element_at(F.array(*[_distance(centres[c]) for c in ids]),
+                           F.array_position(F.array(*[F.lit(c) for c in ids]), F.col("cluster")).cast("int"))
+        if len(centres) < wanted:
+            far = assigned.orderBy(own.desc(), "airport").first()
+            free = next(c for c in range(k) if c not in centres)
+            assigned = assigned.withColumn(
+                "cluster", F.when(F.col("airport") == far["airport"], free).otherwise(F.col("cluster"))).checkpoint()
+            continue
+        # rounding must not send an airport back and forth between equally near centres
+        nearest = F.element_at(F.array(*[F.lit(c) for c in ids]), _nearest([centres[c] for c in ids]) + 1)
+        nearer = F.least(F.lit(float("inf")), *[_distance(centres[c]) for c in ids]) < own * (1 - 1e-12)
+        nxt = assigned.withColumn("next", F.when(nearer, nearest).otherwise(F.col("cluster"))).checkpoint()
+        changed = not nxt.where("next <> cluster").isEmpty()
         assigned = nxt.drop("cluster").withColumnRenamed("next", "cluster")
-        if changed == 0:
-            break
     ids = sorted(r[0] for r in assigned.select("cluster").distinct().collect())
     remap = F.element_at(F.create_map(*[x for j, c in enumerate(ids) for x in (F.lit(c), F.lit(j))]), F.col("cluster"))
     return assigned.select("airport", remap.cast("int").alias("cluster"))

@@ -34,7 +34,6 @@ DEFAULT_CONDITIONS = (
     ("max_run", ">=", 1), ("min_run", ">=", 1), ("mean_run", ">=", 1),
     ("max_gap", ">=", 0), ("min_gap", ">=", 0), ("mean_gap", ">=", 0),
 )
-MAX_CALENDAR_MONTHS = 100_000
 
 
 def calendar_frame(spark, months: list) -> DataFrame:
@@ -44,19 +43,21 @@ def calendar_frame(spark, months: list) -> DataFrame:
 
 def calendar_months(fact: DataFrame) -> list:
     """The calendar as a driver-side list of dates; bounded by the number of months on file."""
-    months = [r[0] for r in fact.select("month_start").distinct().orderBy("month_start").collect()]
-    if len(months) > MAX_CALENDAR_MONTHS:
-        raise ValueError("calendar too long")
-    return months
+    return [r[0] for r in fact.select("month_start").distinct().orderBy("month_start").collect()]
 
 
-def select_pairs(fact: DataFrame, airports: Iterable[str] | None = None, aircraft: Iterable[str] | None = None) -> DataFrame:
-    """Narrow the fact to the listed airports and types; None means all, an empty list means none."""
+def _codes(codes: str | Iterable[str]) -> list[str]:
+    return [c.strip().upper() for c in ([codes] if isinstance(codes, str) else codes)]
+
+
+def select_pairs(fact: DataFrame, airports: str | Iterable[str] | None = None,
+                 aircraft: str | Iterable[str] | None = None) -> DataFrame:
+    """Narrow the fact to one code or a list of them; None means all, an empty list means none."""
     out = fact
     if airports is not None:
-        out = out.filter(F.col("airport").isin([a.strip().upper() for a in airports]))
+        out = out.filter(F.col("airport").isin(_codes(airports)))
     if aircraft is not None:
-        out = out.filter(F.col("aircraft").isin([a.strip().upper() for a in aircraft]))
+        out = out.filter(F.col("aircraft").isin(_codes(aircraft)))
     return out
 
 

@@ -102,6 +102,21 @@ def share_history(series: DataFrame, key: str, months: list, start=None, end=Non
     return trim_period(out, start, end)
 
 
+def mark_forecasts(shares: DataFrame, values: DataFrame, key: str, cutoff, category_map: DataFrame | None = None) -> DataFrame:
+    """``shares`` with ``is_forecast``: whether the month's value of the key is, or includes, a forecast.
+
+    A series that ended early has forecasts in months that others show as
+    history. Months after ``cutoff`` without a value count as forecast.
+    """
+    marks = values.select("aircraft", "month_start", F.col("is_forecast").cast("int").alias("forecasts"))
+    if category_map is not None:
+        marks = category_series(marks, category_map, "forecasts")
+    marks = marks.select(key, "month_start", (F.col("forecasts") > 0).alias("is_forecast"))
+    return shares.join(marks, [key, "month_start"], "left").withColumn(
+        "is_forecast", F.coalesce("is_forecast", F.col("month_start") > F.lit(cutoff))) \
+        .select(*shares.columns, "is_forecast")
+
+
 def trim_period(df: DataFrame, start=None, end=None) -> DataFrame:
     """Keep months in [start, end]; the trim happens after shares and relevance are computed."""
     if start is not None:

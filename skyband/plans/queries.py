@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyband.domain import DEFAULT_LIMITS
+from skyband.domain import DEFAULT_LIMITS, DROPPED_AIRCRAFT, PROJECTED_FROM_YEAR
 from skyband.operators import (
     bands,
     categories,
@@ -44,10 +44,11 @@ def ingest_traffic_monthly(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
 
 
-def reconcile_airport_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly passengers per listed airport-year: observed before 2025, on file from 2025."""
+def reconcile_airport_years(spark: SparkSession, data_dir: str,
+                            projected_from: int = PROJECTED_FROM_YEAR) -> DataFrame:
+    """Yearly passengers per listed airport-year: observed before ``projected_from``, on file from then on."""
     p = prepared(spark, data_dir)
-    return p.reconciled
+    return prepare.reconcile_airport_years(p.tables.airport_years, p.monthly_fact, projected_from)
 
 
 def excluded_airport_years(spark: SparkSession, data_dir: str, list_name: str | None = "default") -> DataFrame:
@@ -60,9 +61,9 @@ def banded_airport_years(spark: SparkSession, data_dir: str, list_name=None, lim
     return prepared(spark, data_dir, list_name, limits).banded
 
 
-def analysis_fact(spark: SparkSession, data_dir: str, list_name=None) -> DataFrame:
-    """The monthly fact the fleet analyses read."""
-    return prepared(spark, data_dir, list_name).fact
+def analysis_fact(spark: SparkSession, data_dir: str, list_name=None, codes=DROPPED_AIRCRAFT) -> DataFrame:
+    """The monthly fact the fleet analyses read, without the aircraft types ``codes``."""
+    return prepared(spark, data_dir, list_name, codes=codes).fact
 
 
 def aircraft_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +112,10 @@ def rank_airports_in_band(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS
                                        run_folder(spark, "rank_airports_in_band"))
 
 
-def band_year_matrix(spark, data_dir, list_name=None) -> DataFrame:
-    """Year x band airport counts under the default band scheme."""
-    return bands.band_year_matrix(prepared(spark, data_dir, list_name).banded)
+def band_year_matrix(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
+    """Year x band airport counts."""
+    p = prepared(spark, data_dir, list_name, limits)
+    return bands.band_year_matrix(p.banded, p.limits)
 
 
 def band_changes(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
@@ -374,19 +376,22 @@ def category_share_history(spark, data_dir, list_name=None, lo=None, hi=None, st
     return _category_shares(spark, data_dir, list_name, lo, hi, start, end)[2]
 
 
-def relevant_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001) -> DataFrame:
-    """Types whose weighted share ever reaches the threshold."""
+def relevant_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001,
+                      start=None, end=None) -> DataFrame:
+    """Types whose weighted share reaches the threshold in any month, whatever period is shown."""
     return shares.relevant_keys(_aircraft_shares(spark, data_dir, list_name, lo, hi)[4], "aircraft", threshold)
 
 
-def representative_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001) -> DataFrame:
-    """Relevant type with the largest weighted total and its share of the whole."""
+def representative_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001,
+                            start=None, end=None) -> DataFrame:
+    """Relevant type with the largest weighted total and its share of the whole, over all months."""
     _, _, series, _, sh = _aircraft_shares(spark, data_dir, list_name, lo, hi)
     return shares.representative_aircraft(series, shares.relevant_keys(sh, "aircraft", threshold))
 
 
-def largest_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001) -> DataFrame:
-    """Relevant type with the most seats."""
+def largest_aircraft(spark, data_dir, list_name=None, lo=None, hi=None, threshold=0.0001,
+                     start=None, end=None) -> DataFrame:
+    """Relevant type with the most seats, over all months."""
     p, _, _, _, sh = _aircraft_shares(spark, data_dir, list_name, lo, hi)
     return shares.largest_aircraft(shares.relevant_keys(sh, "aircraft", threshold), p.tables.aircraft_specs)
 
@@ -425,24 +430,24 @@ def _packed_series(spark, data_dir, list_name=None, lo=None, hi=None, keys=("air
     return shares.pack_monthly(shares.in_pax_range(p.fact, p.banded, lo, hi), list(keys))
 
 
-def forecast_recent_mean(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+def forecast_recent_mean(spark, data_dir, list_name=None, horizon=24, lo=None, hi=None) -> DataFrame:
     """Short or all-zero type series: repeat the mean of the last six values."""
-    return forecast.forecast_recent_mean(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_recent_mean(_packed_series(spark, data_dir, list_name, lo, hi), ["aircraft"], horizon)
 
 
-def forecast_overall_mean(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+def forecast_overall_mean(spark, data_dir, list_name=None, horizon=24, lo=None, hi=None) -> DataFrame:
     """Every type series: repeat the mean of the whole series."""
-    return forecast.forecast_overall_mean(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_overall_mean(_packed_series(spark, data_dir, list_name, lo, hi), ["aircraft"], horizon)
 
 
-def forecast_exp_smoothing(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+def forecast_exp_smoothing(spark, data_dir, list_name=None, horizon=24, lo=None, hi=None) -> DataFrame:
     """Every type series with two or more values: fitted simple exponential smoothing."""
-    return forecast.forecast_exp_smoothing(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_exp_smoothing(_packed_series(spark, data_dir, list_name, lo, hi), ["aircraft"], horizon)
 
 
-def forecast_auto_arima(spark, data_dir, list_name=None, horizon=24) -> DataFrame:
+def forecast_auto_arima(spark, data_dir, list_name=None, horizon=24, lo=None, hi=None) -> DataFrame:
     """Seasonal ARIMA forecast of each type series with a full season."""
-    return forecast.forecast_auto_arima(_packed_series(spark, data_dir, list_name), ["aircraft"], horizon)
+    return forecast.forecast_auto_arima(_packed_series(spark, data_dir, list_name, lo, hi), ["aircraft"], horizon)
 
 
 def forecast_by_key(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24) -> DataFrame:
@@ -464,15 +469,14 @@ def _forecast_shares(spark, data_dir, list_name, lo, hi, horizon, by_category=Fa
         packed = forecast.pad_to(packed, cutoff)
     elif anchor != "series_end":
         raise ValueError("anchor must be 'series_end' or 'cutoff'")
-    values = forecast.forecast_packed(packed, ["aircraft"], horizon)
+    values = forecasts = forecast.forecast_packed(packed, ["aircraft"], horizon)
     key = "aircraft"
     if by_category:
         values = shares.category_series(values, p.category_map, "value")
         key = "category"
     months = shares.union_months(values)
     sh = shares.share_history(values.select(key, "month_start", "value"), key, months, value="value")
-    sh = sh.withColumn("is_forecast", F.col("month_start") > F.lit(cutoff))
-    return sh, key, cutoff
+    return shares.mark_forecasts(sh, forecasts, key, cutoff, p.category_map if by_category else None), key, cutoff
 
 
 def aircraft_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, horizon=24,
@@ -520,6 +524,12 @@ def constant_use(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run
     return planning.constant_use(p.band_fact, p.banded, min_run, min_monthly)
 
 
+def steady_share_trend(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0) -> DataFrame:
+    """Share of each band's airports that use a type steadily, per year, and its change from the year before."""
+    p = prepared(spark, data_dir, list_name, limits)
+    return planning.steady_share_trend(planning.constant_use(p.band_fact, p.banded, min_run, min_monthly))
+
+
 def critical_aircraft(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0,
                       min_share=0.1, max_category="4F") -> DataFrame:
     """Design aircraft of each band and year."""

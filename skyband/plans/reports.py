@@ -105,7 +105,8 @@ def weighted_share_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Weighted shares with forecasts: weight rows, build and forecast each type's series, align
     shares over history and forecast, keep the relevant types, trim the period.
 
-    Returns the relevant types' shares in [start, end]; writes the headline
+    Returns the relevant types' shares in [start, end]; a period up to the last
+    observed month is followed by the whole forecast. Writes the headline
     figures (representative and largest aircraft, representative and highest
     category), the category shares and the ranking of relevant types.
     """
@@ -117,7 +118,7 @@ def weighted_share_report(spark: SparkSession, data_dir: str, output_dir: str |
     values = write_table(forecast.forecast_packed(packed, ["aircraft"], horizon), f"{out}/forecast_by_key")
     months = shares.union_months(values)
     sh = shares.share_history(values.select("aircraft", "month_start", "value"), "aircraft", months, value="value")
-    sh = write_table(sh.withColumn("is_forecast", F.col("month_start") > F.lit(cutoff)), f"{out}/aircraft_shares")
+    sh = write_table(shares.mark_forecasts(sh, values, "aircraft", cutoff), f"{out}/aircraft_shares")
     relevant = write_table(shares.relevant_keys(sh, "aircraft", threshold, cutoff), f"{out}/relevant_aircraft")
     kept = sh.join(relevant.select("aircraft"), "aircraft", "left_semi")
     totals = kept.groupBy("aircraft").agg(F.sum("share").alias("total_share"))
@@ -127,11 +128,10 @@ def weighted_share_report(spark: SparkSession, data_dir: str, output_dir: str |
     write_table(shares.largest_aircraft(relevant, p.tables.aircraft_specs), f"{out}/largest_aircraft")
     cat_values = shares.category_series(values, p.category_map, "value")
     cat_sh = shares.share_history(cat_values, "category", months, value="value")
-    cat_sh = write_table(cat_sh.withColumn("is_forecast", F.col("month_start") > F.lit(cutoff)),
-                         f"{out}/category_shares")
+    cat_sh = write_table(shares.mark_forecasts(cat_sh, values, "category", cutoff, p.category_map), f"{out}/category_shares")
     rel_cats = shares.relevant_keys(cat_sh, "category", threshold, cutoff)
     write_table(shares.representative_category(rows, rel_cats, p.category_map), f"{out}/representative_category")
     write_table(shares.highest_category(rel_cats), f"{out}/highest_category")
-    if end is not None and str(end) < str(cutoff):
-        kept = kept.filter(~F.col("is_forecast"))
+    if end is not None and str(end)[:7] == str(cutoff)[:7]:
+        end = None
     return shares.trim_period(kept, start, end)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,7 +173,13 @@ class Tables:
 
     @property
     def aircraft_specs(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "aircraft_specs")
+        """Specifications of aircraft types; no rows if the folder has no such table, as they are optional."""
+        try:
+            return read_table(self.spark, self.data_dir, "aircraft_specs")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], SCHEMAS["aircraft_specs"])
 
     @property
     def exclusion_lists(self) -> DataFrame:

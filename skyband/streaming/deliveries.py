@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyband.operators.prepare import FACT_KEY, aggregate_reports, clean_reports
@@ -34,7 +34,8 @@ from skyband.sources.tables import AIRPORT_TRAFFIC_SCHEMA
 
 MONTHLY_COLUMNS = ["airport", "aircraft", "year", "month", "movements", "pax", "category", "reports"]
 ANNUAL_COLUMNS = ["airport", "year", "pax", "movements", "reports"]
-MAX_TOUCHED_MONTHS = 100_000
+#: Tasks that write one month or year of the store; each writes the airports that hash to it.
+WRITERS = 16
 
 
 def read_delivery_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,6 +46,10 @@ def read_delivery_stream(spark: SparkSession, landing: str, max_files_per_trigge
     return reader.parquet(landing)
 
 
+def _writer(*keys: str) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(WRITERS))
+
+
 @dataclass
 class MonthlyFactStore:
     spark: SparkSession
@@ -74,8 +79,6 @@ class MonthlyFactStore:
         touched = [tuple(r) for r in reports.select("year", "month").distinct().collect()]
         if not touched:
             return
-        if len(touched) > MAX_TOUCHED_MONTHS:
-            raise ValueError("a delivery touches too many months")
         month_id = F.col("year") * 100 + F.col("month")
         ids = [int(y) * 100 + int(m) for y, m in touched]
         years = sorted({int(y) for y, _ in touched})
@@ -89,7 +92,7 @@ class MonthlyFactStore:
 
         merged = self.spark.read.parquet(self.ledger_path).filter(month_id.isin(ids))
         monthly = aggregate_reports(merged.select("record_id", *FACT_KEY, "movements", "pax", "category"))
-        (monthly.select(*MONTHLY_COLUMNS).repartition("year", "month").write.mode("overwrite")
+        (monthly.select(*MONTHLY_COLUMNS).repartition("year", "month", _writer("airport", "aircraft")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(self.fact_path))
 
         fact = self.spark.read.parquet(self.fact_path).filter(F.col("year").isin(years))
@@ -98,7 +101,7 @@ class MonthlyFactStore:
             F.sum("movements").cast("long").alias("movements"),
             F.sum("reports").cast("long").alias("reports"),
         )
-        (annual.select(*ANNUAL_COLUMNS).repartition("year").write.mode("overwrite")
+        (annual.select(*ANNUAL_COLUMNS).repartition("year", _writer("airport")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.annual_path))
 
     def monthly_fact(self) -> DataFrame:
