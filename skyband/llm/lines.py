@@ -131,7 +131,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         "_removed", lambda r: (i >= r["first"]) & (i <= r["last"])))
     count = F.aggregate("_removed", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     joined = docs.drop("removed_lines", "removed_words") \
-        .join(removed, same(docs["doc_id"], F.col("_id")) & (version == F.col("_version")), "left")
+        .join(removed.hint("merge"), same(docs["doc_id"], F.col("_id")) & (version == F.col("_version")), "left")
     return joined.withColumns({
         "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
         "removed_lines": F.coalesce(count, F.lit(0)),
