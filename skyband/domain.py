@@ -8,6 +8,9 @@ DEFAULT_LIMITS: tuple[float, ...] = (
     5_000, 20_000, 60_000, 200_000, 400_000, 1_000_000, 2_000_000, 5_000_000, 10_000_000, 15_000_000,
 )
 
+# The scheme that the default limits are compared with: a higher second limit.
+ALTERNATIVE_LIMITS: tuple[float, ...] = tuple(30_000 if limit == 20_000 else limit for limit in DEFAULT_LIMITS)
+
 # Band labels and the label of an airport-year that cannot be banded.
 FIRST_BAND = "Faixa_AvG"
 BAND_PREFIX = "Faixa_"

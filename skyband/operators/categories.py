@@ -115,13 +115,13 @@ def airport_year_traffic(buckets: DataFrame, fact: DataFrame, years=None) -> Dat
     )
 
 
-def category_universe(fact: DataFrame, years=None) -> list[str]:
-    """Standard categories in display order, then other stored categories seen in the selected years.
+def category_universe(rows: DataFrame) -> list[str]:
+    """Standard categories in display order, then other stored categories of ``rows``.
 
     Collected to the driver: the list is bounded by the number of distinct
     category codes (a few dozen), and it becomes the zero-fill grid.
     """
-    seen = select_years(fact, resolve_years(fact, years)).select("category").filter(F.col("category").isNotNull()).distinct()
+    seen = rows.select("category").filter(F.col("category").isNotNull()).distinct()
     others = sorted(r[0] for r in seen.collect() if r[0] not in STANDARD_CATEGORIES)
     return [*STANDARD_CATEGORIES, *others]
 
@@ -129,22 +129,21 @@ def category_universe(fact: DataFrame, years=None) -> list[str]:
 def category_mix(buckets: DataFrame, fact: DataFrame, years=None) -> DataFrame:
     """Per (bucket, stored category): traffic and its share of the bucket, zero-filled.
 
-    Years are pooled but each airport-year is bucketed alone; buckets whose
+    Rows without an airport-year count nowhere. Years are pooled but each
+    airport-year is bucketed alone; buckets whose
     movements total 0 are left out; a null category adds to the bucket totals only.
     """
     years = resolve_years(fact, years)
-    rows = select_years(fact, years).join(
-        select_years(buckets, years).filter(F.col("bucket_key").isNotNull()).select("airport", "year", "bucket_key"),
-        ["airport", "year"],
-        "inner",
-    )
+    listed = select_years(fact, years).join(
+        select_years(buckets, years).select("airport", "year", "bucket_key"), ["airport", "year"])
+    rows = listed.filter(F.col("bucket_key").isNotNull())
     per_cat = rows.groupBy("bucket_key", "category").agg(
         F.sum("movements").cast("long").alias("movements"), F.sum("pax").cast("long").alias("pax")
     )
     totals = per_cat.groupBy("bucket_key").agg(
         F.sum("movements").cast("long").alias("total_movements"), F.sum("pax").cast("long").alias("total_pax")
     ).filter(F.col("total_movements") != 0)
-    categories = category_universe(fact, years)
+    categories = category_universe(listed)
     grid = totals.select(
         "bucket_key", "total_movements", "total_pax",
         F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"),
@@ -264,7 +263,8 @@ totals AS (
 ),
 cats AS (
     SELECT unnest(['1B', '2B', '3B', '2C', '3C', '3D', '4C', '4D', '4E', '4F']) AS category
-    UNION SELECT DISTINCT category FROM fact WHERE year = (SELECT year FROM sel) AND category IS NOT NULL
+    UNION SELECT DISTINCT f.category FROM fact f JOIN buckets b ON f.airport = b.airport AND f.year = b.year
+    WHERE f.year = (SELECT year FROM sel) AND f.category IS NOT NULL
 ),
 sums AS (SELECT bucket_key, category, sum(movements) AS m, sum(pax) AS p FROM rows GROUP BY ALL)
 SELECT t.bucket_key, c.category, CAST(coalesce(s.m, 0) AS BIGINT) AS movements, CAST(coalesce(s.p, 0) AS BIGINT) AS pax,

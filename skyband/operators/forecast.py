@@ -129,6 +129,19 @@ def _future(last, horizon: int) -> list:
     return [dt.date((first + s) // 12, (first + s) % 12 + 1, 1) for s in range(1, horizon + 1)]
 
 
+def spread_fits(packed: DataFrame, keys: list[str]) -> DataFrame:
+    """Packed series dealt to enough tasks to fit models on every core.
+
+    Fitting is CPU-bound while the packed series are small in bytes, so
+    adaptive coalescing would pack them into a few tasks. A session that starts
+    with few executors still gets its number of shuffle partitions.
+    """
+    spark = packed.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism * FIT_TASKS_PER_CORE,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return packed.repartition(parts, *keys)
+
+
 def _fit_packed(packed: DataFrame, keys: list[str], horizon: int, fitter, with_method: bool) -> DataFrame:
     """Fit each packed series with ``fitter`` in Python workers, a batch of series at a time.
 
@@ -156,11 +169,7 @@ def _fit_packed(packed: DataFrame, keys: list[str], horizon: int, fitter, with_m
             if out["step"]:
                 yield pd.DataFrame(out, columns=names)
 
-    # Fitting is CPU-bound while the packed series are small in bytes, so
-    # adaptive coalescing would pack them into a few tasks; a fixed number of
-    # partitions spreads the fits over every core.
-    parts = max(packed.sparkSession.sparkContext.defaultParallelism * FIT_TASKS_PER_CORE, 1)
-    return packed.select(*keys, "values", "last").repartition(parts, *keys).mapInPandas(run, schema)
+    return spread_fits(packed.select(*keys, "values", "last"), keys).mapInPandas(run, schema)
 
 
 def _grouped(series: DataFrame, keys: list[str], horizon: int, fitter, with_method: bool) -> DataFrame:

@@ -25,22 +25,30 @@ from skyband.operators.shares import CATEGORY_MAP_CTE_SQL, specs_by_type
 KEY = ["band", "year", "aircraft"]
 
 
-def constant_use(band_fact: DataFrame, banded: DataFrame, min_run: int = 6, min_monthly: float = 0) -> DataFrame:
-    """Per (band, year, aircraft): airports in the band, airports using the type, airports using it steadily.
+def longest_runs(fact: DataFrame, keys: list[str], min_monthly: float = 0) -> DataFrame:
+    """Longest run of consecutive months of a year with movements above ``min_monthly``.
 
-    Steady means at least ``min_run`` consecutive months of the year (January
-    to December), each with movements above ``min_monthly``; a month without a
-    row counts as 0.
+    ``keys`` must hold airport, aircraft and year. Keys without such a month have no row.
     """
-    active = band_fact.filter(F.col("movements") > min_monthly).select(*KEY, "airport", "month")
+    active = fact.filter(F.col("movements") > min_monthly).select(*keys, "month")
     w = Window.partitionBy("airport", "aircraft", "year").orderBy("month")
     runs = (
         active.withColumn("island", F.col("month") - F.row_number().over(w))
-        .groupBy(*KEY, "airport", "island")
+        .groupBy(*keys, "island")
         .agg(F.count(F.lit(1)).alias("run"))
     )
-    steady = runs.groupBy(*KEY, "airport").agg(
-        (F.max("run") >= min_run).alias("steady")
+    return runs.groupBy(*keys).agg(F.max("run").alias("run"))
+
+
+def constant_use(band_fact: DataFrame, banded: DataFrame, min_run: int = 6, min_monthly: float = 0) -> DataFrame:
+    """Per (band, year, aircraft): airports in the band, airports using the type, airports using it steadily.
+
+    Steady means at least ``min_run`` consecutive months of the year (January
+    to December), each with movements above ``min_monthly``; a month without a
+    row counts as 0.
+    """
+    steady = longest_runs(band_fact, [*KEY, "airport"], min_monthly).select(
+        *KEY, "airport", (F.col("run") >= min_run).alias("steady")
     )
     per_airport = band_fact.groupBy(*KEY, "airport").agg(
         F.max(F.col("movements") > 0).alias("uses")
@@ -81,22 +89,83 @@ def critical_aircraft(constant: DataFrame, category_map: DataFrame, specs: DataF
     category (``Outros`` when unmapped) at most ``max_category`` in string
     order. Largest mtow_kg wins (missing ranks last), then runway, then code.
     """
-    cats = F.broadcast(category_map.select("aircraft", F.col("category").alias("mapped")))
-    cand = (
+    widespread = (
         constant.filter(F.col("band_airports") > 0)
         .withColumn("steady_share", F.col("steady_airports") / F.col("band_airports"))
         .filter(F.col("steady_share") >= min_share)
-        .join(cats, "aircraft", "left")
+    )
+    return _heaviest(widespread, ["band", "year"], category_map, specs, max_category).select(
+        "band", "year", "aircraft", "category", "mtow_kg", "runway_required", "steady_share"
+    )
+
+
+def _heaviest(candidates: DataFrame, keys: list[str], category_map: DataFrame, specs: DataFrame,
+              max_category: str) -> DataFrame:
+    """The heaviest candidate type of each key within the category cap, with its specifications."""
+    cats = F.broadcast(category_map.select("aircraft", F.col("category").alias("mapped")))
+    known = (
+        candidates.join(cats, "aircraft", "left")
         .withColumn("category", F.coalesce("mapped", F.lit(OTHER_CATEGORY)))
         .filter(F.col("category") <= max_category)
         .join(F.broadcast(specs_by_type(specs)), "aircraft", "left")
     )
-    w = Window.partitionBy("band", "year").orderBy(
+    w = Window.partitionBy(*keys).orderBy(
         F.desc_nulls_last("mtow_kg"), F.desc_nulls_last("runway_required"), F.asc("aircraft")
     )
-    return cand.withColumn("r", F.row_number().over(w)).filter("r = 1").select(
-        "band", "year", "aircraft", "category", "mtow_kg", "runway_required", "steady_share"
-    )
+    return known.withColumn("r", F.row_number().over(w)).filter("r = 1")
+
+
+def steady_at_airport(fact: DataFrame, category_map: DataFrame, specs: DataFrame, min_run: int = 6,
+                      min_monthly: float = 0, max_category: str = "4F") -> DataFrame:
+    """The heaviest type that each airport itself uses steadily in each year."""
+    steady = longest_runs(fact, ["airport", "aircraft", "year"], min_monthly).filter(F.col("run") >= min_run)
+    return _heaviest(steady, ["airport", "year"], category_map, specs, max_category).select("airport", "year", "aircraft")
+
+
+def steady_fleet_changes(fact: DataFrame, excluded: DataFrame, min_run: int = 6, min_monthly: float = 0) -> DataFrame:
+    """Types that an airport began (``gained``) or ceased (``lost``) to use steadily from one year to the next.
+
+    A type that is no longer flown at all is lost as well. Airport-years that
+    are excluded, and the years after them, can't be compared and have no row.
+    """
+    years = fact.agg(F.min("year"), F.max("year")).first()
+    runs = longest_runs(fact, ["airport", "aircraft", "year"], min_monthly)
+    along = Window.partitionBy("airport", "aircraft").orderBy("year")
+    runs = runs.select("*", F.lag("year").over(along).alias("before"), F.lag("run").over(along).alias("run_before"),
+                       F.lead("year").over(along).alias("after"))
+    none = F.lit(0).cast("long")
+    own_year = runs.select("airport", "aircraft", "year", F.when(F.col("before") == F.col("year") - 1, F.col("run_before"))
+                           .otherwise(none).alias("previous_run"), "run")
+    silent_year = runs.where("after IS NULL OR after > year + 1").select(
+        "airport", "aircraft", (F.col("year") + 1).alias("year"), F.col("run").alias("previous_run"), none.alias("run"))
+    is_steady, was_steady = F.col("run") >= min_run, F.col("previous_run") >= min_run
+    changes = own_year.unionByName(silent_year).where(is_steady != was_steady).where(
+        (F.col("year") > F.lit(years[0])) & (F.col("year") <= F.lit(years[1])))
+    removed = excluded.select("airport", F.explode(F.array(F.col("year"), F.col("year") + 1)).alias("year"))
+    return changes.join(removed, ["airport", "year"], "left_anti").select(
+        "airport", "aircraft", "year", F.when(is_steady, "gained").otherwise("lost").alias("change"), "previous_run", "run")
+
+
+def runway_fit(banded: DataFrame, critical: DataFrame, runways: DataFrame) -> DataFrame:
+    """Whether each airport's longest runway is long enough for the design aircraft of its band."""
+    longest = runways.groupBy(normalize_code("airport").alias("airport")).agg(F.max("length_m").alias("longest_runway"))
+    design = F.broadcast(critical.select("band", "year", "aircraft", "runway_required"))
+    return banded.join(design, ["band", "year"]).join(longest, "airport", "left").select(
+        "airport", "year", "band", "aircraft", "runway_required", "longest_runway",
+        (F.col("longest_runway") >= F.col("runway_required")).alias("fits"))
+
+
+def band_scheme_comparison(banded: DataFrame, critical: DataFrame, other_banded: DataFrame, other_critical: DataFrame,
+                           own: DataFrame) -> DataFrame:
+    """Band and design aircraft of each airport-year under two schemes of limits, beside the type it really uses."""
+    def scheme(years: DataFrame, design: DataFrame, prefix: str) -> DataFrame:
+        design = F.broadcast(design.select("band", "year", F.col("aircraft").alias(f"{prefix}critical")))
+        return years.join(design, ["band", "year"], "left").withColumnRenamed("band", f"{prefix}band")
+
+    other = scheme(other_banded, other_critical, "other_").select("airport", "year", "other_band", "other_critical")
+    return scheme(banded, critical, "").join(other, ["airport", "year"]).join(
+        own.withColumnRenamed("aircraft", "own_aircraft"), ["airport", "year"], "left").select(
+        "airport", "year", "annual_pax", "band", "other_band", "critical", "other_critical", "own_aircraft")
 
 
 FEATURES = ["annual_pax", "php_simultaneous", "php_boarding", "php_disembarking"]

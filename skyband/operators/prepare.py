@@ -16,7 +16,7 @@ broadcast explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,32 @@ def ingest_traffic_monthly(
     return aggregate_reports(clean_reports(traffic, incomplete_year, incomplete_from_month))
 
 
+def month_completeness(traffic: DataFrame) -> DataFrame:
+    """Reports and airports of each month, against the airports that reported in the 12 months before.
+
+    All months on file count, the incomplete last ones too. An airport is
+    expected in the 12 months after each of its months. Counting each of these
+    only up to its next report gives every expected month once.
+    """
+    reports = aggregate_reports(clean_reports(traffic, incomplete_from_month=13))
+    month = F.col("year") * 12 + F.col("month") - 1
+    per_airport = reports.groupBy("airport", month.alias("at")).agg(
+        *[F.sum(c).alias(c) for c in ("reports", "movements", "pax")])
+    months = per_airport.groupBy("at").agg(
+        *[F.sum(c).alias(c) for c in ("reports", "movements", "pax")], F.count("airport").alias("airports"))
+    following = F.lead("at").over(Window.partitionBy("airport").orderBy("at"))
+    ahead = per_airport.where("airport IS NOT NULL").select("at", following.alias("next")).select(
+        "next", F.explode(F.sequence(F.col("at") + 1, F.least(F.col("at") + 12, F.col("next")))).alias("at"))
+    expected = ahead.groupBy("at").agg(
+        F.count(F.lit(1)).alias("expected_airports"), F.count_if(F.col("next") == F.col("at")).alias("seen"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return months.join(expected, "at", "left").select(
+        F.floor(F.col("at") / 12).alias("year"), (F.col("at") % 12 + 1).alias("month"),
+        "reports", "movements", "pax", "airports", count("expected_airports").alias("expected_airports"),
+        count(F.col("expected_airports") - F.col("seen")).alias("missing_airports"),
+        (100 * F.col("seen") / F.col("expected_airports")).alias("completeness_pct"))
+
+
 def observed_airport_years(monthly_fact: DataFrame) -> DataFrame:
     """Observed passengers and movements per airport-year, all aircraft included."""
     return monthly_fact.groupBy(*AIRPORT_YEAR).agg(

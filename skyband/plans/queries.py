@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyband.domain import DEFAULT_LIMITS, DROPPED_AIRCRAFT, PROJECTED_FROM_YEAR
+from skyband.domain import ALTERNATIVE_LIMITS, DEFAULT_LIMITS, DROPPED_AIRCRAFT, PROJECTED_FROM_YEAR
 from skyband.operators import (
     bands,
     categories,
     fleet,
     forecast,
+    outlook,
     penetration,
     planning,
     prepare,
@@ -51,6 +52,11 @@ def reconcile_airport_years(spark: SparkSession, data_dir: str,
     return prepare.reconcile_airport_years(p.tables.airport_years, p.monthly_fact, projected_from)
 
 
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the reports of each month are, to decide which months to leave out."""
+    return prepare.month_completeness(load_tables(spark, data_dir).airport_traffic)
+
+
 def excluded_airport_years(spark: SparkSession, data_dir: str, list_name: str | None = "default") -> DataFrame:
     """Airport-years removed by a named exclusion list."""
     return prepared(spark, data_dir, list_name).excluded
@@ -516,6 +522,27 @@ def weighted_share_forecast(spark, data_dir, list_name=None, lo=None, hi=None, h
     return reports.weighted_share_report(spark, data_dir, None, list_name, lo, hi, horizon, threshold, start, end)
 
 
+def airport_seasonality(spark, data_dir, list_name=None) -> DataFrame:
+    """Airports ranked by how strongly their monthly movements follow a 12-month season."""
+    return outlook.airport_seasonality(prepared(spark, data_dir, list_name).fact, run_folder(spark, "airport_seasonality"))
+
+
+def airport_band_outlook(spark, data_dir, limits=DEFAULT_LIMITS) -> DataFrame:
+    """Each airport's passengers of the next two years and the size band they lead to."""
+    return outlook.airport_band_outlook(prepared(spark, data_dir).monthly_fact, limits)
+
+
+def band_fleet_mix_forecast(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, horizon=24) -> DataFrame:
+    """Share of each aircraft category in each band's weighted traffic, observed and forecast."""
+    p = prepared(spark, data_dir, list_name, limits)
+    return outlook.band_fleet_mix_forecast(p.band_fact, p.category_map, horizon)
+
+
+def forecast_backtest(spark, data_dir, list_name=None, lo=None, hi=None, test_months=12) -> DataFrame:
+    """How well each forecasting method would have predicted the latest months of each type's series."""
+    return outlook.forecast_backtest(_packed_series(spark, data_dir, list_name, lo, hi), test_months)
+
+
 # ---- planning --------------------------------------------------------------
 
 def constant_use(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0) -> DataFrame:
@@ -538,6 +565,30 @@ def critical_aircraft(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, mi
     return planning.critical_aircraft(constant, p.category_map, p.tables.aircraft_specs, min_share, max_category)
 
 
+def steady_fleet_changes(spark, data_dir, list_name=None, min_run=6, min_monthly=0) -> DataFrame:
+    """Types that each airport began or ceased to use steadily from one year to the next."""
+    p = prepared(spark, data_dir, list_name)
+    return planning.steady_fleet_changes(p.fact, p.excluded, min_run, min_monthly)
+
+
+def runway_fit(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0,
+               min_share=0.1, max_category="4F") -> DataFrame:
+    """Whether the design aircraft of each airport's band can use the airport's longest runway."""
+    critical = critical_aircraft(spark, data_dir, list_name, limits, min_run, min_monthly, min_share, max_category)
+    p = prepared(spark, data_dir, list_name, limits)
+    return planning.runway_fit(p.banded, critical, p.tables.airport_runways)
+
+
+def band_scheme_comparison(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, other_limits=ALTERNATIVE_LIMITS,
+                           min_run=6, min_monthly=0, min_share=0.1, max_category="4F") -> DataFrame:
+    """Bands and design aircraft under two schemes of limits, beside the largest type each airport uses steadily."""
+    p, other = prepared(spark, data_dir, list_name, limits), prepared(spark, data_dir, list_name, other_limits)
+    design = [critical_aircraft(spark, data_dir, list_name, scheme, min_run, min_monthly, min_share, max_category)
+              for scheme in (limits, other_limits)]
+    own = planning.steady_at_airport(p.fact, p.category_map, p.tables.aircraft_specs, min_run, min_monthly, max_category)
+    return planning.band_scheme_comparison(p.banded, design[0], other.banded, design[1], own)
+
+
 def cluster_airports(spark, data_dir, list_name=None, year=2024, k=5, seed=1) -> DataFrame:
     """k-means groups of airports by yearly passengers and peak-hour measures."""
     p = prepared(spark, data_dir, list_name)

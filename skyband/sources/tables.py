@@ -1,4 +1,4 @@
-"""Readers for the five input tables, each with its declared schema.
+"""Readers for the six input tables, each with its declared schema.
 
 Reading with a fixed schema (instead of inferring it from the files) keeps the
 plans stable when a delivery adds or reorders columns, and lets Catalyst prune
@@ -48,6 +48,14 @@ AIRPORT_PEAKS_SCHEMA = T.StructType(
     ]
 )
 
+AIRPORT_RUNWAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("airport", T.StringType()),
+        T.StructField("runway", T.StringType()),
+        T.StructField("length_m", T.LongType()),
+    ]
+)
+
 AIRCRAFT_SPECS_SCHEMA = T.StructType(
     [
         T.StructField("aircraft", T.StringType()),
@@ -70,6 +78,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "airport_traffic": AIRPORT_TRAFFIC_SCHEMA,
     "airport_years": AIRPORT_YEARS_SCHEMA,
     "airport_peaks": AIRPORT_PEAKS_SCHEMA,
+    "airport_runways": AIRPORT_RUNWAYS_SCHEMA,
     "aircraft_specs": AIRCRAFT_SPECS_SCHEMA,
     "exclusion_lists": EXCLUSION_LISTS_SCHEMA,
 }
@@ -171,6 +180,10 @@ class Tables:
     def airport_peaks(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "airport_peaks")
 
+    @property
+    def airport_runways(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "airport_runways")
+
     @property
     def aircraft_specs(self) -> DataFrame:
         """Specifications of aircraft types; no rows if the folder has no such table, as they are optional."""
