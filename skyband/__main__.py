@@ -4,6 +4,7 @@
     python -m skyband query banded_airport_years /data/airports /out/banded --list-name default
     python -m skyband report presence_report /data/airports /out/presence
     python -m skyband stream /landing /state/traffic
+    python -m skyband query constant_use /data/airports /out/use --monthly-fact /state/traffic/fact
 
 A query writes its result as Parquet to the output folder; a report writes
 its main table and side tables under the output folder; the stream merges
@@ -16,6 +17,7 @@ import argparse
 import inspect
 
 from skyband.plans import queries, reports
+from skyband.plans.pipeline import use_monthly_fact
 from skyband.session import build_session
 from skyband.streaming.deliveries import run_deliveries
 
@@ -46,6 +48,7 @@ def main(argv=None) -> None:
         p.add_argument("--list-name", dest="list_name", default=None)
         p.add_argument("--limits", default=None, help="comma-separated band limits")
         p.add_argument("--n", type=int, default=None)
+        p.add_argument("--monthly-fact", default=None, help="stored monthly fact to read instead of the raw reports")
         p.add_argument("--years", default=None, help="comma-separated years")
     s = sub.add_parser("stream")
     s.add_argument("landing")
@@ -54,6 +57,8 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master or "local[*]")
+    if getattr(args, "monthly_fact", None):
+        use_monthly_fact(spark, args.data_dir, args.monthly_fact)
     if args.command == "query":
         fn = getattr(queries, args.name)
         fn(spark, args.data_dir, **_kwargs(fn, args)).write.mode("overwrite").parquet(args.output)

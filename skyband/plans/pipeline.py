@@ -2,20 +2,19 @@
 
 ``Prepared`` builds each stage lazily and once, so a query that needs the
 band fact and the banded airport-years shares one plan for both (Spark then
-reuses the common exchanges). ``materialize`` writes the monthly fact and
-the banded airport-years to a folder and reads them back: the end-to-end
-reports do this so that later stages read compact written tables instead of
-recomputing from raw reports, and so that a lost executor re-reads a table
-rather than replaying the whole lineage.
+reuses the common exchanges). The monthly fact is a written table: one that
+the caller names with ``use_monthly_fact``, or one that the first query over a
+folder writes and later queries reuse. ``materialize`` also writes the banded
+airport-years, for reports that read them many times.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyband.domain import DEFAULT_LIMITS, DROPPED_AIRCRAFT, check_limits
 from skyband.operators import prepare
@@ -31,7 +30,6 @@ class Prepared:
     limits: tuple = DEFAULT_LIMITS
     codes: tuple = DROPPED_AIRCRAFT
     overrides: dict = field(default_factory=dict)
-    stage_tables: bool = True
 
     def __post_init__(self):
         self.limits = check_limits(self.limits)
@@ -55,12 +53,7 @@ class Prepared:
         filters, and cuts the lineage so a lost executor re-reads the table
         instead of re-shuffling raw reports.
         """
-        def build():
-            if not self.stage_tables:
-                return prepare.ingest_traffic_monthly(self.tables.airport_traffic)
-            return staged_monthly_fact(self.spark, self.tables)
-
-        return self._stage("monthly_fact", build)
+        return self._stage("monthly_fact", lambda: staged_monthly_fact(self.spark, self.tables))
 
     @cached_property
     def airport_years_clean(self) -> DataFrame:
@@ -99,61 +92,65 @@ class Prepared:
         return prepare.band_definitions(self.spark, self.limits)
 
     def materialize(self, folder: str) -> "Prepared":
-        """Write the monthly fact (partitioned by year) and the banded airport-years; read them back."""
-        fact_path, banded_path = f"{folder}/monthly_fact", f"{folder}/banded_airport_years"
-        fact = self.overrides.get("monthly_fact")
-        if fact is None and self.stage_tables:
-            fact = staged_monthly_fact(self.spark, self.tables)
-        elif fact is None:
-            fact = prepare.ingest_traffic_monthly(self.tables.airport_traffic)
-        fact.write.mode("overwrite").partitionBy("year").parquet(fact_path)
-        monthly = self.spark.read.parquet(fact_path).select(*MONTHLY_COLUMNS)
-        staged = Prepared(self.tables, self.list_name, self.limits, self.codes, {"monthly_fact": monthly})
-        staged.banded.write.mode("overwrite").parquet(banded_path)
-        banded = self.spark.read.parquet(banded_path)
+        """Write the banded airport-years to ``folder``; later stages read them and the written monthly fact."""
+        path = f"{folder}/banded_airport_years"
+        self.banded.write.mode("overwrite").parquet(path)
         return Prepared(self.tables, self.list_name, self.limits, self.codes,
-                        {"monthly_fact": monthly, "banded": banded})
+                        {"monthly_fact": self.monthly_fact, "banded": self.spark.read.parquet(path)})
+
+
+MONTHLY_SCHEMA = ("airport string, aircraft string, year long, month long, movements long, pax long, "
+                  "category string, reports long")
+MONTHLY_COLUMNS = [column.split()[0] for column in MONTHLY_SCHEMA.split(", ")]
+
+# Written monthly facts, by Spark application and report table: those that the
+# caller named, and those written here with the state of the report files.
+_NAMED: dict[tuple, str] = {}
+_STAGED: dict[tuple, tuple] = {}
+
+
+def use_monthly_fact(spark: SparkSession, data_dir: str, path: str | None) -> None:
+    """Let every query over ``data_dir`` read the monthly fact stored at ``path`` instead of the raw reports.
 
+    The table is one that ``ingest_traffic_monthly`` or the delivery stream
+    wrote; keeping it up to date is the caller's task. None goes back to the
+    raw reports.
+    """
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "airport_traffic"))
+    _NAMED.pop(key, None)
+    if path is not None:
+        _NAMED[key] = path
 
-# Staged monthly facts of this process, keyed by Spark application, data folder
-# and the size and modification time of the report file: a later query on
-# unchanged reports reads the staged table instead of re-ingesting them.
-_STAGED: dict[tuple, str] = {}
 
+def read_monthly_fact(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MONTHLY_SCHEMA).parquet(path).select(*MONTHLY_COLUMNS)
 
-def _local_signature(path: str):
-    """(size, mtime) of a local file or folder tree; None for remote paths (never reused)."""
-    local = path.removeprefix("file:")
-    if "://" in local or not os.path.exists(local):
-        return None
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return st.st_size, st.st_mtime_ns
-    total, latest = 0, os.stat(local).st_mtime_ns
-    for folder, _, files in os.walk(local):
-        for name in files:
-            st = os.stat(os.path.join(folder, name))
-            total += st.st_size
-            latest = max(latest, st.st_mtime_ns)
-    return total, latest
+
+def write_monthly_fact(tables: Tables, path: str) -> DataFrame:
+    """Ingest the raw reports into a table at ``path``, partitioned by year, and return it read back."""
+    fact = prepare.ingest_traffic_monthly(tables.airport_traffic)
+    fact.write.mode("overwrite").partitionBy("year").parquet(path)
+    return read_monthly_fact(tables.spark, path)
+
+
+def _files_state(spark: SparkSession, path: str) -> tuple:
+    """Number, size and latest change of the files of a table on any file system; their contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first())
 
 
 def staged_monthly_fact(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The monthly fact of ``tables`` written once as Parquet under the checkpoint folder and read back."""
+    """The named monthly fact, or one written under the checkpoint folder when the reports are new or changed."""
     source = table_path(tables.data_dir, "airport_traffic")
-    signature = _local_signature(source)
-    key = (spark.sparkContext.applicationId, source, signature)
-    path = _STAGED.get(key) if signature is not None else None
-    if path is None:
+    key = (spark.sparkContext.applicationId, source)
+    if key in _NAMED:
+        return read_monthly_fact(spark, _NAMED[key])
+    state = _files_state(spark, source)
+    if _STAGED.get(key, (None,))[0] != state:
         path = f"{run_folder(spark, 'monthly-fact')}/monthly_fact"
-        fact = prepare.ingest_traffic_monthly(tables.airport_traffic)
-        fact.write.mode("overwrite").partitionBy("year").parquet(path)
-        if signature is not None:
-            _STAGED[key] = path
-    return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
-
-
-MONTHLY_COLUMNS = ["airport", "aircraft", "year", "month", "movements", "pax", "category", "reports"]
+        write_monthly_fact(tables, path)
+        _STAGED[key] = state, path
+    return read_monthly_fact(spark, _STAGED[key][1])
 
 
 def prepared(spark: SparkSession, data_dir: str, list_name: str | None = None, limits=DEFAULT_LIMITS,

@@ -25,7 +25,7 @@ from skyband.operators import (
     shares,
 )
 from skyband.plans import reports
-from skyband.plans.pipeline import MONTHLY_COLUMNS, prepared
+from skyband.plans.pipeline import prepared, write_monthly_fact
 from skyband.session import run_folder
 from skyband.sources.tables import load_tables
 
@@ -40,9 +40,7 @@ def ingest_traffic_monthly(spark: SparkSession, data_dir: str, output_dir: str |
     returned read back from it.
     """
     path = f"{output_dir or run_folder(spark, 'ingest_traffic_monthly')}/monthly_fact"
-    fact = prepare.ingest_traffic_monthly(load_tables(spark, data_dir).airport_traffic)
-    fact.write.mode("overwrite").partitionBy("year").parquet(path)
-    return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
+    return write_monthly_fact(load_tables(spark, data_dir), path)
 
 
 def reconcile_airport_years(spark: SparkSession, data_dir: str,

@@ -1,9 +1,9 @@
 """End-to-end reports: one run per analysis view, from the raw tables to written tables.
 
-Each report first writes the monthly fact (partitioned by year) and the
-banded airport-years and reads them back, so every later output reads
-compact written tables rather than re-deriving them from raw reports, and a
-lost executor re-reads a table instead of replaying the lineage. Every side
+Each report reads the written monthly fact (see ``plans/pipeline.py``) and
+writes the banded airport-years, so every later output reads compact tables
+rather than re-deriving them from raw reports, and a lost executor re-reads a
+table instead of replaying the lineage. Every side
 output is written as its own Parquet table under ``output_dir``; the report
 returns its main table read back from disk.
 """

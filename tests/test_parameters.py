@@ -10,7 +10,7 @@ import pytest
 from skyband.functions.timeseries import auto_sarima
 from skyband.operators.planning import FEATURES, cluster_airports
 from skyband.plans import queries as q
-from skyband.plans.pipeline import prepared
+from skyband.plans.pipeline import prepared, use_monthly_fact
 from skyband.sources.tables import load_tables
 
 
@@ -93,3 +93,24 @@ def test_a_month_is_written_by_several_tasks(spark, sf0001, tmp_path):
     assert len(files) > 1
     assert sorted(store.monthly_fact().drop("category").collect()) == sorted(
         expected.select(store.monthly_fact().columns).drop("category").collect())
+
+
+def test_a_stored_monthly_fact_replaces_the_reports(spark, sf0001, tmp_path):
+    q.ingest_traffic_monthly(spark, sf0001, str(tmp_path / "all"))
+    part = str(tmp_path / "part" / "fact")
+    spark.read.parquet(str(tmp_path / "all" / "monthly_fact")).where("year = 2023").write.partitionBy("year", "month").parquet(part)
+    every = q.analysis_fact(spark, sf0001).count()
+    use_monthly_fact(spark, sf0001, part)
+    try:
+        years = q.analysis_fact(spark, sf0001).groupBy("year").count().collect()
+    finally:
+        use_monthly_fact(spark, sf0001, None)
+    assert [r.year for r in years] == [2023] and 0 < years[0]["count"] < every
+    assert q.analysis_fact(spark, sf0001).count() == every
+
+
+def test_changed_reports_are_read_again(spark, sf0001, tmp_path):
+    traffic = load_tables(spark, sf0001).airport_traffic
+    for year in (2022, 2023):
+        traffic.where(f"year = {year}").write.mode("append").parquet(str(tmp_path / "airport_traffic.parquet"))
+        assert prepared(spark, str(tmp_path)).monthly_fact.agg({"year": "max"}).first()[0] == year
