@@ -20,7 +20,7 @@ from skyband.llm.staging import Stage, same, text_bytes
 from skyband.llm.text_arrays import chunks, pair_hashes, word_hashes
 
 BUCKET_BITS = 14
-#: The model of good text is fitted on about this many documents at most.
+#: The model of good text is fitted on about this many documents at most, unless told otherwise.
 TARGET_DOCUMENTS = 20_000
 #: Log weights are those of a text of this many n-grams, so that length doesn't count.
 STANDARD_LENGTH = 1000
@@ -53,10 +53,10 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def importance(docs: DataFrame, good_ids: DataFrame) -> DataFrame:
+def importance(docs: DataFrame, good_ids: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> DataFrame:
     """``doc_id``, ``version`` (text hash) and ``log_weight`` of every row; texts without words weigh 0."""
     n = good_ids.count()
-    rate = int(min(1.0, TARGET_DOCUMENTS / max(1, n)) * 2**20)
+    rate = int(min(1.0, target_documents / max(1, n)) * 2**20)
     sample = good_ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < rate)
     good = gram_counts(docs.join(F.broadcast(sample), "doc_id", "left_semi"))
     raw = gram_counts(docs)
@@ -100,12 +100,14 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
     return low if low is not None else float("inf")
 
 
-def resample(docs: DataFrame, labels: DataFrame, slack: float = 0.02) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, slack: float = 0.02,
+             target_documents: int = TARGET_DOCUMENTS) -> DataFrame:
     """``doc_id``, ``version``, ``log_weight``, ``sample_key`` and ``kept`` of every row of ``docs``.
 
     ``labels`` marks good documents with ``quality`` 1 and others with 0. The
     number of documents kept is the share of good ones among the labels, and
-    ``slack`` more, of all rows. The noise depends on id and text alone, so a
+    ``slack`` more, of all rows. The model of good text is fitted on about
+    ``target_documents`` good ones at most, that of raw text on all rows. The noise depends on id and text alone, so a
     repeated task draws it again; rows that agree in both share one fate. If no
     document is labelled good, all are kept. Null texts count as empty, other
     columns are ignored.
@@ -114,7 +116,7 @@ def resample(docs: DataFrame, labels: DataFrame, slack: float = 0.02) -> DataFra
     marks = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = marks.agg(F.avg("quality")).first()[0]
     uniform = (F.pmod(F.xxhash64("doc_id", "version", F.lit("gumbel")), F.lit(2**52)) + 0.5) / 2**52
-    scored = stage(importance(docs, marks.where("quality = 1").select("doc_id"))
+    scored = stage(importance(docs, marks.where("quality = 1").select("doc_id"), target_documents)
                    .withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))), "scored")
     rows = scored.count()
     last = kth_largest(scored, "sample_key", min(rows, round(rows * (share + slack)))) if share else float("-inf")

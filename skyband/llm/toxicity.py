@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from skyband.llm.staging import Stage, text_bytes
 from skyband.llm.text_arrays import chunks, pair_hashes, word_hashes
 
-#: The models are fitted on about this many labelled documents of each class at most.
+#: The models are fitted on about this many labelled documents of each class at most, unless told otherwise.
 CLASS_DOCUMENTS = 5000
 #: A count keeps what exceeds so many times its expectation from the shared frequencies, and so many more.
 EXPLAINED, DISCOUNT = 2.0, 4.0
@@ -129,9 +129,11 @@ def _corpus_counts(docs: DataFrame, words: np.ndarray, pairs: np.ndarray) -> tup
     return out[:len(words)], out[len(words):-1], int(out[-1])
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
+def fit(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> Model | None:
     """Models of the documents that ``labels`` marks in ``toxic``; None unless both classes have words.
 
+    Labelled documents are drawn by a hash of their id, about ``class_documents``
+    of each class at most; the shared frequencies come from all of ``docs``.
     What comes to the driver are expressions that occur over ``DISCOUNT`` times
     in the labelled sample, whose size is bounded.
     """
@@ -140,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     sizes = {r[0]: r[1] for r in marks.groupBy("toxic").count().collect()}
     if set(sizes) != {0, 1}:
         return None
-    rates = {c: min(1.0, CLASS_DOCUMENTS / n) for c, n in sizes.items()}
+    rates = {c: min(1.0, class_documents / n) for c, n in sizes.items()}
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < F.when(F.col("toxic") == 1, rates[1]).otherwise(rates[0]) * 2**20
     ids = F.broadcast(stage(marks.where(drawn), "sample"))
     sample = docs.select("doc_id", "text").join(ids, "doc_id")
@@ -217,14 +219,15 @@ def _ratios(docs: DataFrame, model: Model, *columns: str) -> DataFrame:
     return docs.select(*columns, text_bytes()).mapInArrow(score, f"{kinds}, ratio double")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on) of every row of ``docs``.
 
-    Texts without words, null ones included, score like a text of unknown
+    The models are fitted on about ``class_documents`` labelled documents of
+    each class at most. Texts without words, null ones included, score like a text of unknown
     words. If ``labels`` lacks one of the classes there is nothing to compare,
     and all scores are 0. Other columns are ignored.
     """
-    model = fit(docs, labels)
+    model = fit(docs, labels, class_documents)
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     score = 1 / (1 + F.exp(-(F.col("ratio") * model.slope + model.shift)))
