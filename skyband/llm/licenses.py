@@ -2,14 +2,18 @@
 
 Copies of a licence differ in case, punctuation, line breaks, copyright lines
 and a few spellings. After these are made alike, equal licences have equal
-digests, so a join on the digest of the whole text finds them. Single lines,
-such as the notice under an article, are looked up in the same way.
+digests, so a join on the digest of the whole text finds them. Single lines
+and paragraphs, such as the notice under an article or at the head of a source
+file, are looked up in the same way. The known texts lie in ``license_texts``.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,61 +22,70 @@ from skyband.llm.staging import Stage, same
 #: Spellings that count as equal; the first is replaced by the second.
 SPELLINGS = (
     ("&", " and "), ("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"),
-    ("merchantibility", "merchantability"), ("copyright holder", "copyright owner"), ("https://", "http://"),
+    ("merchantibility", "merchantability"), ("holder", "owner"), ("https://", "http://"),
 )
 
 #: Lines that only name the owner or claim rights; they begin with the sign or word and then a year or a sign.
 COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}(©\n]*(?:(?:copyright\s*(?:\(c\)|©)?|\(c\)|©)\s*(?:[\d<\[{]|\(c\)|©).*|all rights reserved\W*)$"
 
-_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
-_ISC_END = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
-ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""
-_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
-disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution."""
-_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
-products derived from this software without specific prior written permission."""
-_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
-WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
-ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
-SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
-LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
-CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
-SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
-to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
-whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-_ISC = f"{_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_END}"
-
-#: Known texts by SPDX name: whole licences, with and without their title, and one-line notices.
-KNOWN_TEXTS = (
-    ("MIT", _MIT), ("MIT", f"MIT License\n{_MIT}"), ("MIT", f"The MIT License (MIT)\n{_MIT}"),
-    ("ISC", _ISC), ("ISC", f"ISC License\n{_ISC}"),
-    ("0BSD", f"{_GRANT}.\n{_ISC_END}"), ("0BSD", f"BSD Zero Clause License\n{_GRANT}.\n{_ISC_END}"),
-    ("BSD-2-Clause", f"{_BSD_START}\n{_BSD_END}"),
-    ("BSD-2-Clause", f"BSD 2-Clause License\n{_BSD_START}\n{_BSD_END}"),
-    ("BSD-3-Clause", f"{_BSD_START}\n{_BSD_NAMES}\n{_BSD_END}"),
-    ("BSD-3-Clause", f"BSD 3-Clause License\n{_BSD_START}\n{_BSD_NAMES}\n{_BSD_END}"),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "Licensed under the GNU General Public License v3.0."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License."),
-)
+#: Lines without words stand between paragraphs, comment signs or not.
+PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+
+#: How a notice may lead to the name of its licence; all of these count as equal.
+GRANT = (r"^(?:(?:this|the|all) (?:\p{L}+ ){1,4}(?:is|are) )?(?:made )?(?:licensed|released|distributed|available|published|provided)"
+         r" under (?:the terms of )?(?:the |an? )?")
+
+#: Where the Free Software Foundation has been; its licences differ in this only.
+FSF_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+FSF_FORMER = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+              "675 Mass Ave, Cambridge, MA 02139, USA")
+
+
+def _versions(text: str) -> list[str]:
+    """A licence as it is passed on: whole or without its appendix, with any address, with or without item numbers."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    cut = [text, terms + end, terms] if end else [text]
+    moved = [re.sub(FSF_ADDRESS, a, t) for t in cut for a in FSF_FORMER]
+    plain = [re.sub(r"(?m)^\s*\d\. ", "", t) for t in cut]
+    return list(dict.fromkeys([*cut, *moved, *plain]))
+
+
+def _known_texts() -> tuple[tuple[str, str], ...]:
+    """The texts in ``license_texts``, bare and under their titles.
+
+    A file is named after its licence; what follows a ``~`` tells editions of it apart.
+    """
+    folder = files("skyband.llm") / "license_texts"
+    titles = {}
+    for row in (folder / "names.tsv").read_text("utf-8").splitlines():
+        name, *known = row.split("\t")
+        titles.setdefault(name, []).extend(known)
+    found = {}
+    for file in sorted(folder.iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            found.setdefault(file.name[:-4].split("~")[0], []).append(file.read_text("utf-8"))
+    out = []
+    for name in titles:
+        for text in (v for t in found.get(name, []) for v in _versions(t)):
+            out.append((name, text))
+            if len(text) < 5000:
+                out += [(name, f"{the}{title}\n{text}") for title in titles[name] for the in ("", "The ")]
+    return tuple(out)
+
+
+def _known_notices() -> tuple[tuple[str, str], ...]:
+    """Standard notices, and the grant under every name of a licence."""
+    folder = files("skyband.llm") / "license_texts"
+    out = [tuple(row.split("\t")) for row in (folder / "notices.tsv").read_text("utf-8").splitlines()]
+    for row in (folder / "names.tsv").read_text("utf-8").splitlines():
+        name, *known = row.split("\t")
+        out.append((name, f"SPDX-License-Identifier: {name}"))
+        out += [(name, f"Licensed under {k}") for k in known]
+    return tuple(out)
+
+
+#: Known texts by SPDX name: whole licences, then notices.
+KNOWN_TEXTS = _known_texts() + _known_notices()
 
 
 def _alike(text: Column) -> Column:
@@ -81,33 +94,41 @@ def _alike(text: Column) -> Column:
     return F.regexp_replace(spelt, COPYRIGHT_LINES, "")
 
 
-def _digest(alike: Column) -> Column:
-    """SHA-256 of the words of a text, whatever stands between them."""
-    return F.sha2(F.trim(F.regexp_replace(alike, r"[^\p{L}\p{N}]+", " ")), 256)
+def _words(alike: Column) -> Column:
+    """The words of a text, whatever stands between them."""
+    return F.trim(F.regexp_replace(alike, r"[^\p{L}\p{N}]+", " "))
+
+
+def _digest(words: Column) -> Column:
+    """SHA-256 under which a text is looked up; a notice has the same for every way to say "licensed under"."""
+    return F.sha2(F.regexp_replace(words, GRANT, "licensed under "), 256)
 
 
 def known_digests(spark: SparkSession, texts: tuple = KNOWN_TEXTS) -> DataFrame:
     """``digest`` and ``license`` of the known texts."""
-    rows = F.inline(F.array(*(F.struct(F.lit(n).alias("license"), F.lit(t).alias("text")) for n, t in texts)))
-    return spark.range(1).select(rows).select(_digest(_alike(F.col("text"))).alias("digest"), "license").distinct()
+    rows = spark.createDataFrame(pa.table({"license": [n for n, _ in texts], "text": [t for _, t in texts]}))
+    return rows.groupBy(_digest(_words(_alike(F.col("text")))).alias("digest")).agg(F.min("license").alias("license"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``digest``, ``license`` and ``notices`` of every row of ``docs``.
 
     ``license`` names the known licence that the whole text is, else null.
-    ``notices`` lists, sorted and once each, the licences that a single line of
-    the text names. A null text has a null digest and no notices. Repeated rows
+    ``notices`` lists, sorted and once each, the licences that a single line or
+    paragraph of the text names. A null text has a null digest and no notices. Repeated rows
     are all returned, and other columns are ignored. ``known`` (``digest``,
     ``license``) replaces the built-in licences.
     """
     stage = Stage(docs.sparkSession, "licenses")
     known = F.broadcast(known if known is not None else known_digests(docs.sparkSession))
     alike = docs.select("doc_id", F.xxhash64("text").alias("version"), _alike(F.col("text")).alias("alike"))
-    whole = alike.select("doc_id", "version", _digest(F.col("alike")).alias("digest")).join(known, "digest", "left")
-    lines = alike.select("doc_id", "version", F.explode(F.split("alike", "\n")).alias("line")) \
-        .where("line <> ''")
-    notices = lines.select("doc_id", "version", _digest(F.col("line")).alias("digest")).join(known, "digest") \
+    whole = alike.select("doc_id", "version", _words(F.col("alike")).alias("words")) \
+        .select("doc_id", "version", F.sha2("words", 256).alias("digest"), _digest(F.col("words")).alias("key")) \
+        .join(known.withColumnRenamed("digest", "key"), "key", "left")
+    paragraphs = F.filter(F.split("alike", PARAGRAPH_BREAK), lambda p: F.contains(p, F.lit("\n")))
+    passages = alike.select("doc_id", "version", F.explode(F.concat(F.split("alike", "\n"), paragraphs)).alias("passage")) \
+        .where("passage <> ''")
+    notices = passages.select("doc_id", "version", _digest(_words(F.col("passage"))).alias("digest")).join(known, "digest") \
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("license")).alias("notices"))
     notices = stage(notices, "notices").withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     return whole.join(notices, same(F.col("doc_id"), F.col("_id")) & (F.col("version") == F.col("_version")), "left") \

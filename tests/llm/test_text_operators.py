@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -122,6 +123,34 @@ def test_licenses(spark):
     assert scan_licenses(df.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("name, notice", [
+    ("Apache-2.0", "Distributed under the Apache License, version 2.0"),
+    ("GPL-2.0-only", "Licensed under the GNU GPL v2."),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1-only", "This library is released under the terms of the LGPL 2.1"),
+    ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License v3.0"),
+    ("MPL-2.0", "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not"
+                " distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
+    ("CC-BY-SA-4.0", "This article is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Released under the ISC License"),
+])
+def test_license_families(spark, name, notice):
+    """The whole text in other lines and capitals, and a notice within prose."""
+    whole = next(t for n, t in KNOWN_TEXTS if n == name)
+    texts = [re.sub(r"(?<=[a-z,]) *\n *(?=[a-z])", " ", whole), f"{prose(9)}\n\n{notice}\n\n{prose(9)}", f"{whole}\nand more"]
+    got = {r.doc_id: r for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [got[i].license for i in range(3)] == [name, None, None]
+    assert got[1].notices == [name]
+
+
+def test_notice_without_commercial_use(spark):
+    got = scan_licenses(documents(spark, [f"{prose(9)}\nLicensed under CC BY-NC 4.0.", "Mit."])).collect()
+    assert {r.doc_id: r.notices for r in got} == {0: ["CC-BY-NC-4.0"], 1: []}
+
+
 def test_segmentations_come_back_and_are_the_best(spark):
     texts = [*ODD, "hello  world\nfoo bar", "the", prose(30), "don't  stop\n\n now"]
     df = documents(spark, texts)
