@@ -25,8 +25,12 @@ SPELLINGS = (
     ("merchantibility", "merchantability"), ("holder", "owner"), ("https://", "http://"),
 )
 
-#: Lines that only name the owner or claim rights; they begin with the sign or word and then a year or a sign.
-COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}(©\n]*(?:(?:copyright\s*(?:\(c\)|©)?|\(c\)|©)\s*(?:[\d<\[{]|\(c\)|©).*|all rights reserved\W*)$"
+#: Lines that only name the owner or claim rights: the sign or word, then a year, a sign or a name in capitals.
+#: Terms of a licence that a line break puts first, such as "copyright notice", are no names.
+COPYRIGHT_LINES = (
+    r"(?m)^[^\p{L}\p{N}(©\n]*(?:(?i:copyright\s*(?:\(c\)|©)?|\(c\)|©)\s*(?:[\d<\[{]|(?i:\(c\))|©).*"
+    r"|(?i:copyright)[ \t]+(?!(?i:notices?|holders?|owners?|licen[sc]es?|laws?|and|or|in|on|of|is|as|for|to|by|treaty|status"
+    r"|interests?|statements?|disclaimers?|permission|protection|rights?)\b)\p{Lu}.*|(?i:all rights reserved)\W*)$")
 
 #: Lines without words stand between paragraphs, comment signs or not.
 PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
@@ -90,8 +94,8 @@ KNOWN_TEXTS = _known_texts() + _known_notices()
 
 def _alike(text: Column) -> Column:
     """A text in lower case with one spelling and without copyright lines; its lines stay apart."""
-    spelt = reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS, F.lower(text))
-    return F.regexp_replace(spelt, COPYRIGHT_LINES, "")
+    bare = F.lower(F.regexp_replace(text, COPYRIGHT_LINES, ""))
+    return reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS, bare)
 
 
 def _words(alike: Column) -> Column:

@@ -151,6 +151,14 @@ def test_notice_without_commercial_use(spark):
     assert {r.doc_id: r.notices for r in got} == {0: ["CC-BY-NC-4.0"], 1: []}
 
 
+def test_owners_without_a_year(spark):
+    mit, bsd = (next(t for n, t in KNOWN_TEXTS if n == name) for name in ("MIT", "BSD-2-Clause"))
+    wrapped = bsd.replace("copyright notice", "\ncopyright notice").replace("COPYRIGHT HOLDER", "\nCOPYRIGHT HOLDER")
+    texts = [f"Copyright Jane Doe\n\n{mit}", f"Copyright Joyent, Inc. and other Node contributors.\n{mit}", wrapped]
+    got = {r.doc_id: r.license for r in scan_licenses(documents(spark, texts)).collect()}
+    assert got == {0: "MIT", 1: "MIT", 2: "BSD-2-Clause"}
+
+
 def test_segmentations_come_back_and_are_the_best(spark):
     texts = [*ODD, "hello  world\nfoo bar", "the", prose(30), "don't  stop\n\n now"]
     df = documents(spark, texts)
