@@ -22,6 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -248,10 +249,20 @@ def _segment_chunk(model: PieceModel, ids: pa.Array, data: np.ndarray, offsets:
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """``encoded`` with the ``text`` that its ``pieces`` spell; null pieces give a null text."""
     model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
-
-    @F.udf("string", useArrow=True)
-    def text(pieces):
-        return None if pieces is None else shared.value.decode(pieces).decode()
+    spelt = pa.array([model.texts.get(i) for i in range(max(model.texts) + 1)], pa.binary())
+    shared = encoded.sparkSession.sparkContext.broadcast(spelt)
+
+    @F.arrow_udf("string")
+    def text(pieces: pa.Array) -> pa.Array:
+        parts = shared.value.take(pieces.values)
+        _, upto, data = parts.buffers()
+        upto = np.frombuffer(upto, np.int32)[np.asarray(pieces.offsets)] if len(parts) else np.zeros(len(pieces) + 1, np.int32)
+        data = np.frombuffer(data, np.uint8)[upto[0]:upto[-1]] if len(parts) else np.zeros(0, np.uint8)
+        upto = upto - upto[0]
+        filled = upto[1:] > upto[:-1]
+        data = np.delete(data, upto[:-1][filled])  # the space before the first word
+        upto = upto - np.append(0, np.cumsum(filled))
+        texts = pa.Array.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(data)])
+        return pc.if_else(pieces.is_null(), None, texts.cast(pa.string()))
 
     return encoded.withColumn("text", text("pieces"))

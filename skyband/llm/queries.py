@@ -51,8 +51,12 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two best segmentations of every document into the pieces of the SentencePiece model."""
-    return pieces.encode(_table(spark, data_dir, "documents"), n_best=2)
+    """The two best segmentations of every document into pieces, and whether each decodes to exactly its text."""
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = _table(spark, data_dir, "documents").select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text")
+    decoded = pieces.decode(pieces.encode(docs, n_best=2))
+    return decoded.select("doc_id.doc_id", "rank", "score", "pieces",
+                          F.xxhash64("text").eqNullSafe(F.col("doc_id.text_hash")).alias("exact"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,14 @@ def test_segmentations_come_back_and_are_the_best(spark):
     assert encode(df.limit(0)).collect() == []
 
 
+def test_every_segmentation_is_decoded(spark, sf001, odd):
+    for folder in (sf001, odd):
+        docs = spark.read.parquet(f"{folder}/documents.parquet")
+        rows = queries.piece_segmentations(spark, folder).select("rank", "exact").collect()
+        assert all(r.exact for r in rows)
+        assert sum(r["rank"] == 1 for r in rows) == docs.count()
+
+
 def test_kth_largest(spark):
     values = [float(x) for x in [*RNG.normal(size=500), *[0.25] * 30_000, -1e9, 1e9]]
     df = spark.createDataFrame([(v,) for v in values], "v double")
