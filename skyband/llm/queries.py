@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyband.llm import decontamination, licenses, lines, neighbours, pieces, quality, sharding, simhash, toxicity, warc
+from skyband.llm import (decontamination, filter_audit, html_text, licenses, lines, neighbours, pieces, quality, sharding, simhash,
+                         toxicity, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +74,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its record in a WARC archive tells, after writing and reading the archives."""
     return warc.archive_pages(_table(spark, data_dir, "pages"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and markup."""
+    return html_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five clean-up filters remove from the documents of each language, in all orders of application."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
