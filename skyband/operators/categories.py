@@ -21,6 +21,7 @@ from skyband.domain import (
 )
 from skyband.functions.codes import normalize_code
 from skyband.functions.formatting import compact_number
+from skyband.functions.ordering import category_order
 from skyband.operators.prepare import with_prepared
 
 
@@ -56,6 +57,12 @@ def aircraft_category_map(spark: SparkSession, specs: DataFrame | None) -> DataF
     )
 
 
+def category_legend(category_map: DataFrame) -> DataFrame:
+    """``aircraft_by_category`` with the ``position`` of each category in the display order."""
+    order = Window.orderBy(category_order("category"), "category")
+    return aircraft_by_category(category_map).select(F.row_number().over(order).alias("position"), "category", "aircraft")
+
+
 def aircraft_by_category(category_map: DataFrame) -> DataFrame:
     """Comma-joined, sorted types of each category."""
     return category_map.groupBy("category").agg(

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from skyband.domain import OTHER_CATEGORY
 from skyband.functions.codes import normalize_code
+from skyband.functions.formatting import format_percent, format_thousands
+from skyband.functions.ordering import band_order
 from skyband.operators.fleet import band_airports
 from skyband.operators.prepare import with_prepared
 from skyband.operators.shares import CATEGORY_MAP_CTE_SQL, specs_by_type
@@ -146,9 +148,42 @@ def steady_fleet_changes(fact: DataFrame, excluded: DataFrame, min_run: int = 6,
         "airport", "aircraft", "year", F.when(is_steady, "gained").otherwise("lost").alias("change"), "previous_run", "run")
 
 
+def longest_runways(runways: DataFrame) -> DataFrame:
+    """Length of each airport's longest runway; null when no length is known."""
+    return runways.groupBy(normalize_code("airport").alias("airport")).agg(F.max("length_m").alias("longest_runway"))
+
+
+def runway_plan(outlook: DataFrame, critical: DataFrame, runways: DataFrame) -> DataFrame:
+    """Runway that each airport will lack for the design aircraft of the band it is forecast to reach.
+
+    A band's design aircraft is that of the latest year in which it has one.
+    """
+    design = critical.groupBy(F.col("band").alias("forecast_band")).agg(
+        F.max_by(F.struct("aircraft", "runway_required"), "year").alias("design"))
+    missing = F.col("runway_required") - F.col("longest_runway")
+    return outlook.join(F.broadcast(design), "forecast_band", "left").join(longest_runways(runways), "airport", "left").select(
+        "airport", "step", "last_band", "forecast_band", "design.*", "longest_runway").withColumn(
+        "missing_m", F.when(missing.isNotNull(), F.greatest(missing, F.lit(0))))
+
+
+def band_sheet(profile: DataFrame, critical: DataFrame, fit: DataFrame, year: int) -> DataFrame:
+    """One year's bands as readable text: size, traffic, design aircraft and airports with too short a runway."""
+    short = fit.where((F.col("year") == year) & ~F.col("fits")).groupBy("band").agg(F.count(F.lit(1)).alias("short_runways"))
+    design = critical.where(F.col("year") == year).select("band", "aircraft")
+    lower, upper = format_thousands("lower"), format_thousands("upper")
+    bounds = F.when(F.col("lower").isNull(), None).when(F.col("upper").isNull(), F.concat(lower, F.lit("+"))) \
+        .otherwise(F.concat(lower, F.lit(" - "), upper))
+    # one row for each band of the scheme, so a single window is small
+    return profile.where(F.col("year") == year).join(design, "band", "left").join(short, "band", "left").select(
+        F.row_number().over(Window.orderBy(band_order("band"))).alias("position"), "band",
+        F.concat(bounds, F.lit(" passageiros (E + D)")).alias("range"),
+        *(format_thousands(c).alias(c) for c in ("airports", "mean_pax", "sum_pax")), format_percent("pct_of_year").alias("pct_of_year"),
+        F.coalesce("aircraft", F.lit("N/A")).alias("aircraft"), format_thousands("short_runways").alias("short_runways"))
+
+
 def runway_fit(banded: DataFrame, critical: DataFrame, runways: DataFrame) -> DataFrame:
     """Whether each airport's longest runway is long enough for the design aircraft of its band."""
-    longest = runways.groupBy(normalize_code("airport").alias("airport")).agg(F.max("length_m").alias("longest_runway"))
+    longest = longest_runways(runways)
     design = F.broadcast(critical.select("band", "year", "aircraft", "runway_required"))
     return banded.join(design, ["band", "year"]).join(longest, "airport", "left").select(
         "airport", "year", "band", "aircraft", "runway_required", "longest_runway",
@@ -168,6 +203,8 @@ def band_scheme_comparison(banded: DataFrame, critical: DataFrame, other_banded:
         "airport", "year", "annual_pax", "band", "other_band", "critical", "other_critical", "own_aircraft")
 
 
+#: Tasks that airports are dealt to for clustering.
+CLUSTER_TASKS = 16
 FEATURES = ["annual_pax", "php_simultaneous", "php_boarding", "php_disembarking"]
 
 
@@ -203,7 +240,10 @@ def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1) -> DataFram
     Airports move to a nearer centre until none does. A cluster that loses all
     its airports restarts from the airport farthest from its own centre, so
     there are ``k`` clusters unless fewer airports differ in their features.
+    No airports give no rows.
     """
+    if features.isEmpty():
+        return features.select("airport", F.lit(0).alias("cluster"))
     stats = features.agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(FEATURES)],
         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(FEATURES)],
@@ -212,7 +252,9 @@ def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1) -> DataFram
         "airport",
         *[((F.col(c) - F.lit(stats[f"m{i}"])) / F.lit(stats[f"s{i}"] or 1.0)).alias(f"z{i}")
           for i, c in enumerate(FEATURES)],
-    ).checkpoint(eager=True)
+    )
+    # the first centres depend on how rows lie in partitions: the same airports shall give the same clusters
+    z = z.repartition(CLUSTER_TASKS, "airport").sortWithinPartitions("airport").checkpoint(eager=True)
     vec = VectorAssembler(inputCols=[f"z{i}" for i in range(len(FEATURES))], outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).select("airport", *[f"z{i}" for i in range(len(FEATURES))], "cluster")

@@ -41,8 +41,9 @@ def clean_reports(
     traffic: DataFrame,
     incomplete_year: int = INCOMPLETE_YEAR,
     incomplete_from_month: int = INCOMPLETE_FROM_MONTH,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Normalise codes and drop the incomplete tail months; one row per delivered report copy."""
+    """Normalise codes and drop the incomplete tail months; one row per delivered report copy, with the columns ``keep``."""
     return traffic.filter(
         ~((F.col("year") == incomplete_year) & (F.col("month") >= incomplete_from_month))
     ).select(
@@ -54,6 +55,7 @@ def clean_reports(
         "movements",
         "pax",
         "category",
+        *keep,
     )
 
 
@@ -354,6 +356,10 @@ def with_prepared(body: str) -> str:
 
 MONTHLY_FACT_SQL = with_prepared("SELECT * FROM monthly_fact")
 RECONCILED_AIRPORT_YEARS_SQL = with_prepared("SELECT * FROM reconciled")
+OBSERVED_AIRPORT_YEARS_SQL = with_prepared("""
+SELECT airport, year, CAST(sum(pax) AS BIGINT) AS pax, CAST(sum(movements) AS BIGINT) AS movements, CAST(sum(reports) AS BIGINT) AS reports
+FROM monthly_fact GROUP BY airport, year
+""")
 BANDED_AIRPORT_YEARS_SQL = with_prepared("SELECT * FROM banded")
 ANALYSIS_FACT_SQL = with_prepared("SELECT * FROM fact")
 

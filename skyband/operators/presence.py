@@ -164,7 +164,7 @@ def presence_long(kept: DataFrame, fact: DataFrame, months: list) -> DataFrame:
     """
     sets = fact.groupBy(*PAIR).agg(F.collect_set("month_start").alias("present"))
     sets = sets.join(kept.select(*PAIR), PAIR, "left_semi")
-    cal = F.array(*[F.lit(m) for m in months])
+    cal = F.array(*[F.lit(m) for m in months]).cast("array<date>")
     grid = sets.select(*PAIR, "present", F.explode(cal).alias("month_start"))
     return grid.select(
         *PAIR,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyband.domain import OTHER_CATEGORY
 from skyband.functions.codes import normalize_code
-from skyband.functions.periods import label_of_date
+from skyband.functions.periods import label_of_date, parse_period
 from skyband.operators.prepare import with_prepared
 
 WEIGHT = "decimal(38,0)"
@@ -118,11 +118,12 @@ def mark_forecasts(shares: DataFrame, values: DataFrame, key: str, cutoff, categ
 
 
 def trim_period(df: DataFrame, start=None, end=None) -> DataFrame:
-    """Keep months in [start, end]; the trim happens after shares and relevance are computed."""
+    """Keep months in [start, end], given as dates or month labels; done after shares and relevance are computed."""
+    month = lambda value: F.coalesce(parse_period(F.lit(str(value))), F.lit(str(value)).try_cast("date"))
     if start is not None:
-        df = df.filter(F.col("month_start") >= F.lit(start).cast("date"))
+        df = df.filter(F.col("month_start") >= month(start))
     if end is not None:
-        df = df.filter(F.col("month_start") <= F.lit(end).cast("date"))
+        df = df.filter(F.col("month_start") <= month(end))
     return df
 
 

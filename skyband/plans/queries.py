@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from skyband.domain import ALTERNATIVE_LIMITS, DEFAULT_LIMITS, DROPPED_AIRCRAFT, PROJECTED_FROM_YEAR
 from skyband.operators import (
+    audit,
+    band_design,
     bands,
     categories,
     fleet,
+    fleet_profile,
     forecast,
     outlook,
     penetration,
@@ -55,6 +58,13 @@ def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.month_completeness(load_tables(spark, data_dir).airport_traffic)
 
 
+def audit_traffic_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Traffic reports with faults; all reports are written, sound and faulty ones apart."""
+    t = load_tables(spark, data_dir)
+    return audit.audit_traffic_reports(t.airport_traffic, t.airport_years, t.aircraft_specs,
+                                       f"{output_dir or run_folder(spark, 'audit_traffic_reports')}/reports")
+
+
 def excluded_airport_years(spark: SparkSession, data_dir: str, list_name: str | None = "default") -> DataFrame:
     """Airport-years removed by a named exclusion list."""
     return prepared(spark, data_dir, list_name).excluded
@@ -577,6 +587,13 @@ def runway_fit(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6
     return planning.runway_fit(p.banded, critical, p.tables.airport_runways)
 
 
+def runway_plan(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0,
+                min_share=0.1, max_category="4F") -> DataFrame:
+    """Runway that each airport will lack for the design aircraft of the band it is forecast to reach."""
+    critical = critical_aircraft(spark, data_dir, list_name, limits, min_run, min_monthly, min_share, max_category)
+    return planning.runway_plan(airport_band_outlook(spark, data_dir, limits), critical, load_tables(spark, data_dir).airport_runways)
+
+
 def band_scheme_comparison(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, other_limits=ALTERNATIVE_LIMITS,
                            min_run=6, min_monthly=0, min_share=0.1, max_category="4F") -> DataFrame:
     """Bands and design aircraft under two schemes of limits, beside the largest type each airport uses steadily."""
@@ -594,6 +611,48 @@ def cluster_airports(spark, data_dir, list_name=None, year=2024, k=5, seed=1) ->
     return planning.cluster_airports(features, k, seed)
 
 
+def _own_aircraft(p, min_run=6, min_monthly=0, max_category="4F") -> DataFrame:
+    return planning.steady_at_airport(p.fact, p.category_map, p.tables.aircraft_specs, min_run, min_monthly, max_category)
+
+
+def derive_band_limits(spark, data_dir, list_name=None, year=2024, max_limits=10, min_airports=4, min_run=6, min_monthly=0,
+                       max_category="4F") -> DataFrame:
+    """Band limits that put airports with similar aircraft together, derived from one year's steady use."""
+    p = prepared(spark, data_dir, list_name)
+    own = _own_aircraft(p, min_run, min_monthly, max_category)
+    return band_design.derive_band_limits(p.banded, own, p.tables.aircraft_specs, year, max_limits, min_airports)
+
+
+def band_separators(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0, max_category="4F") -> DataFrame:
+    """How far peak-hour passengers and aircraft weight set neighbouring bands apart."""
+    p = prepared(spark, data_dir, list_name, limits)
+    return band_design.band_separators(p.banded, p.tables.airport_peaks, _own_aircraft(p, min_run, min_monthly, max_category),
+                                       p.tables.aircraft_specs)
+
+
+def band_fleet_shifts(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_months=6) -> DataFrame:
+    """The month since which a type has been used by lastingly more, or fewer, of a band's airports."""
+    p = prepared(spark, data_dir, list_name, limits)
+    return fleet_profile.band_fleet_shifts(penetration.aircraft_penetration(p.band_fact), p.band_fact, min_months)
+
+
+def atypical_airports(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
+    """Airports whose fleet differs most from that of their band, and the type that sets them apart."""
+    return fleet_profile.atypical_airports(prepared(spark, data_dir, list_name, limits).band_fact, run_folder(spark, "atypical_airports"))
+
+
+def seat_occupancy(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
+    """Passengers per seat offered of each type in each band and year."""
+    p = prepared(spark, data_dir, list_name, limits)
+    return fleet_profile.seat_occupancy(p.band_fact, p.tables.aircraft_specs)
+
+
+def service_survival(spark, data_dir, list_name=None) -> DataFrame:
+    """The chance that a newly begun service of a type still runs after a number of months."""
+    fact = prepared(spark, data_dir, list_name).fact
+    return fleet_profile.service_survival(fact, presence.calendar_months(fact))
+
+
 # ---- end-to-end reports ----------------------------------------------------
 
 def band_overview_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
@@ -616,6 +675,12 @@ def category_mix_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS,
     return reports.category_mix_report(spark, data_dir, None, list_name, limits, years)
 
 
+def planning_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, year=2024, min_run=6, min_monthly=0,
+                    min_share=0.1, max_category="4F") -> DataFrame:
+    """Planning study end to end."""
+    return reports.planning_report(spark, data_dir, None, list_name, limits, year, min_run, min_monthly, min_share, max_category)
+
+
 def presence_report(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, airports=None, aircraft=None,
                     conditions=presence.DEFAULT_CONDITIONS) -> DataFrame:
     """Presence report end to end."""

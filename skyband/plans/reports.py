@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyband.domain import DEFAULT_LIMITS
 from pyspark.sql import functions as F
 
-from skyband.operators import bands, categories, fleet, forecast, penetration, presence, shares
+from skyband.domain import ALTERNATIVE_LIMITS, DEFAULT_LIMITS
+from skyband.operators import band_design, bands, categories, fleet, forecast, penetration, planning, presence, shares
 from skyband.plans.pipeline import prepared
 from skyband.session import run_folder
 
@@ -35,6 +35,7 @@ def band_overview_report(spark: SparkSession, data_dir: str, output_dir: str | N
                          limits=DEFAULT_LIMITS) -> DataFrame:
     """Band overview: yearly passengers per airport, bands and band statistics. Returns band_profile."""
     out, p = _staged(spark, data_dir, output_dir, "band_overview_report", list_name, limits)
+    write_table(p.monthly_fact, f"{out}/monthly_fact")
     profile = write_table(bands.band_profile(p.banded, p.definitions), f"{out}/band_profile")
     write_table(bands.band_distribution(p.banded), f"{out}/band_distribution")
     write_table(bands.year_totals(p.banded), f"{out}/year_totals")
@@ -80,6 +81,7 @@ def category_mix_report(spark: SparkSession, data_dir: str, output_dir: str | No
     traffic = write_table(categories.airport_year_traffic(buckets, p.fact, years), f"{out}/airport_year_traffic")
     write_table(categories.interval_detail(traffic), f"{out}/interval_detail")
     write_table(categories.interval_labels(traffic), f"{out}/interval_labels")
+    write_table(categories.category_legend(p.category_map), f"{out}/category_legend")
     return mix
 
 
@@ -99,6 +101,36 @@ def presence_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return kept
 
 
+def planning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None, limits=DEFAULT_LIMITS,
+                    year: int = 2024, min_run: int = 6, min_monthly: float = 0, min_share: float = 0.1,
+                    max_category: str = "4F") -> DataFrame:
+    """Planning study: steady use, design aircraft, runway fit, airport groups and derived limits.
+
+    Returns one year's bands as a readable sheet.
+    """
+    out, p = _staged(spark, data_dir, output_dir, "planning_report", list_name, limits)
+    specs, steady = p.tables.aircraft_specs, (min_run, min_monthly)
+
+    def design(scheme, use) -> DataFrame:
+        return planning.critical_aircraft(use, scheme.category_map, specs, min_share, max_category)
+
+    use = write_table(planning.constant_use(p.band_fact, p.banded, *steady), f"{out}/constant_use")
+    critical = write_table(design(p, use), f"{out}/critical_aircraft")
+    write_table(planning.steady_share_trend(use), f"{out}/steady_share_trend")
+    write_table(planning.steady_fleet_changes(p.fact, p.excluded, *steady), f"{out}/steady_fleet_changes")
+    own = write_table(planning.steady_at_airport(p.fact, p.category_map, specs, *steady, max_category), f"{out}/own_aircraft")
+    other = prepared(spark, data_dir, list_name, ALTERNATIVE_LIMITS)
+    other_critical = design(other, planning.constant_use(other.band_fact, other.banded, *steady))
+    write_table(planning.band_scheme_comparison(p.banded, critical, other.banded, other_critical, own), f"{out}/band_scheme_comparison")
+    fit = write_table(planning.runway_fit(p.banded, critical, p.tables.airport_runways), f"{out}/runway_fit")
+    features = planning.airport_features(p.banded, p.tables.airport_peaks, year)
+    write_table(planning.cluster_airports(features), f"{out}/cluster_airports")
+    write_table(band_design.derive_band_limits(p.banded, own, specs, year), f"{out}/derive_band_limits")
+    write_table(band_design.band_separators(p.banded, p.tables.airport_peaks, own, specs), f"{out}/band_separators")
+    sheet = planning.band_sheet(bands.band_profile(p.banded, p.definitions), critical, fit, year)
+    return write_table(sheet, f"{out}/band_sheet")
+
+
 def weighted_share_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, list_name=None,
                           lo=None, hi=None, horizon: int = 24, threshold: float = 0.0001,
                           start=None, end=None) -> DataFrame:

@@ -1,39 +1,44 @@
-"""Keep the monthly fact current from a stream of report deliveries.
+"""Keep tables current from a stream of report deliveries.
 
 Deliveries land as Parquet files in a landing folder; a Structured Streaming
-query picks them up and merges each micro-batch into a stored monthly fact
-with ``foreachBatch``. The store holds three tables under one folder:
-
-* ``ledger``: every merged report once (record_id, key, counts), partitioned
-  by (year, month). Copies of a report share its month, so checking whether a
-  record_id was merged before reads only the partitions the batch touches.
-* ``fact``: the monthly fact, partitioned by (year, month). The months a
-  batch touches are recomputed from the ledger and replaced with dynamic
-  partition overwrite, so a late report updates its own month however old.
-* ``annual``: observed passengers, movements and reports per (airport, year),
-  partitioned by year; the touched years are recomputed from the fact.
+query picks them up and merges each micro-batch into stored tables with
+``foreachBatch``. Every merged report is entered once in a ledger, tagged with
+its batch and partitioned by month. Copies of a report share its month, so a
+delivery is only compared with the ids of the months it touches.
+
+``MonthlyFactStore`` adds what a batch brings to the monthly fact and to the
+yearly totals. ``BandCrossingStore`` keeps the reports with which an airport's
+passengers of a year first reached each band limit.
 
 Why a ledger and not Spark's streaming de-duplication state: without a
 watermark the de-duplication state grows with every record_id ever seen,
-and a watermark would drop late reports. Every step of the merge is
-idempotent (anti join on the ledger, recompute-and-replace of whole
-partitions), so when the query restarts from its checkpoint and replays the
-last unfinished batch, nothing is lost or counted twice.
+and a watermark would drop late reports.
+
+A restarted query replays its last unfinished batch. That changes nothing: the
+ledger rows of the batch are written again in place, and every stored month and
+year is marked with the last batch that was added to it, so it is not added
+twice. The batch numbers come from the streaming checkpoint, which therefore
+must be kept together with the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyband.operators.prepare import FACT_KEY, aggregate_reports, clean_reports
+from skyband.domain import DEFAULT_LIMITS, band_label, check_limits
+from skyband.operators.prepare import AIRPORT_YEAR, FACT_KEY, aggregate_reports, clean_reports
 from skyband.sources.tables import AIRPORT_TRAFFIC_SCHEMA
 
-MONTHLY_COLUMNS = ["airport", "aircraft", "year", "month", "movements", "pax", "category", "reports"]
-ANNUAL_COLUMNS = ["airport", "year", "pax", "movements", "reports"]
+LEDGER_SCHEMA = ("record_id long, airport string, aircraft string, movements long, pax long, category string, "
+                 "loaded_at timestamp, batch long, year long, month long")
+FACT_SCHEMA = "airport string, aircraft string, year long, month long, movements long, pax long, category string, reports long"
+ANNUAL_SCHEMA = "airport string, year long, pax long, movements long, reports long"
+CROSSING_SCHEMA = "airport string, year long, band string, crossed_at timestamp, record_id long, pax long"
 #: Tasks that write one month or year of the store; each writes the airports that hash to it.
 WRITERS = 16
 
@@ -50,79 +55,131 @@ def _writer(*keys: str) -> Column:
     return F.pmod(F.hash(*keys), F.lit(WRITERS))
 
 
-@dataclass
-class MonthlyFactStore:
-    spark: SparkSession
-    root: str
+def _columns(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+def _either(parts: list[str], touched: list[tuple]) -> Column:
+    """Rows of any of the touched partitions, as a condition that prunes the scan."""
+    code = lambda values: sum(int(v) * 100 ** i for i, v in enumerate(reversed(values)))
+    column = sum((F.col(p) * 100 ** i for i, p in enumerate(reversed(parts))), F.lit(0))
+    return column.isin([code(values) for values in touched])
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact"
 
-    @property
-    def annual_path(self) -> str:
-        return f"{self.root}/annual"
+@dataclass
+class DeliveryStore:
+    """Stored tables of one stream under ``root``."""
 
-    def _read(self, path: str) -> DataFrame | None:
+    spark: SparkSession
+    root: str
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A stored table; empty as long as nothing was written."""
         try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Merge one delivery batch; safe to call again with the same batch."""
-        reports = clean_reports(batch).dropDuplicates(["record_id"])
-        touched = [tuple(r) for r in reports.select("year", "month").distinct().collect()]
-        if not touched:
-            return
-        month_id = F.col("year") * 100 + F.col("month")
-        ids = [int(y) * 100 + int(m) for y, m in touched]
-        years = sorted({int(y) for y, _ in touched})
-
-        ledger = self._read(self.ledger_path)
-        if ledger is not None:
-            seen = ledger.filter(month_id.isin(ids)).select("record_id")
-            reports = reports.join(seen, "record_id", "left_anti")
-        (reports.select("record_id", *FACT_KEY, "movements", "pax", "category")
-         .write.mode("append").partitionBy("year", "month").parquet(self.ledger_path))
-
-        merged = self.spark.read.parquet(self.ledger_path).filter(month_id.isin(ids))
-        monthly = aggregate_reports(merged.select("record_id", *FACT_KEY, "movements", "pax", "category"))
-        (monthly.select(*MONTHLY_COLUMNS).repartition("year", "month", _writer("airport", "aircraft")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(self.fact_path))
-
-        fact = self.spark.read.parquet(self.fact_path).filter(F.col("year").isin(years))
-        annual = fact.groupBy("airport", "year").agg(
-            F.sum("pax").cast("long").alias("pax"),
-            F.sum("movements").cast("long").alias("movements"),
-            F.sum("reports").cast("long").alias("reports"),
-        )
-        (annual.select(*ANNUAL_COLUMNS).repartition("year", _writer("airport")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.annual_path))
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def replace(self, rows: DataFrame, name: str, parts: list[str]) -> None:
+        """Write the partitions that ``rows`` covers in place of the stored ones; others stay."""
+        (rows.repartition(*parts, _writer("airport")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(f"{self.root}/{name}"))
+
+    def enter(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Enter the reports that no earlier batch brought in the ledger and return them."""
+        reports = clean_reports(batch, keep=("loaded_at",)).dropDuplicates(["record_id"])
+        months = [tuple(r) for r in reports.select("year", "month").distinct().collect()]
+        ledger = self.read("ledger", LEDGER_SCHEMA)
+        seen = ledger.where(_either(["year", "month"], months) & (F.col("batch") < batch_id)).select("record_id")
+        new = reports.join(seen, "record_id", "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+        self.replace(new.select(*_columns(LEDGER_SCHEMA)), "ledger", ["batch", "year", "month"])
+        return self.read("ledger", LEDGER_SCHEMA).where(F.col("batch") == batch_id)
+
+
+class MonthlyFactStore(DeliveryStore):
+    """The monthly fact (``fact``) and the observed traffic per airport and year (``annual``)."""
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one delivery; safe to call again with the latest batch."""
+        new = self.enter(batch, batch_id)
+        monthly = aggregate_reports(new.select("record_id", *FACT_KEY, "movements", "pax", "category"))
+        self._add(monthly, "fact", FACT_SCHEMA, FACT_KEY, ["year", "month"], batch_id)
+        annual = monthly.groupBy(*AIRPORT_YEAR).agg(*(F.sum(c).alias(c) for c in ("pax", "movements", "reports")))
+        self._add(annual, "annual", ANNUAL_SCHEMA, AIRPORT_YEAR, ["year"], batch_id)
+
+    def _add(self, added: DataFrame, name: str, schema: str, key: list[str], parts: list[str], batch_id: int) -> None:
+        """Add counts by key to the partitions that have not had this batch yet."""
+        touched = [tuple(r) for r in added.select(*parts).distinct().collect()]
+        stored = self.read(name, f"{schema}, batch long").where(_either(parts, touched))
+        done = {tuple(r) for r in stored.where(F.col("batch") >= batch_id).select(*parts).distinct().collect()}
+        todo = _either(parts, [part for part in touched if part not in done])
+        rows = stored.drop("batch").unionByName(added.select(*_columns(schema))).where(todo)
+        totals = [(F.max if c == "category" else F.sum)(c).alias(c) for c in _columns(schema) if c not in key]
+        rows = rows.groupBy(*key).agg(*totals).withColumn("batch", F.lit(batch_id).cast("long"))
+        self.replace(rows.select(*_columns(schema), "batch"), name, parts)
 
     def monthly_fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_path).select(*MONTHLY_COLUMNS)
+        return self.read("fact", FACT_SCHEMA).select(*_columns(FACT_SCHEMA))
 
     def annual(self) -> DataFrame:
-        return self.spark.read.parquet(self.annual_path).select(*ANNUAL_COLUMNS)
+        return self.read("annual", ANNUAL_SCHEMA).select(*_columns(ANNUAL_SCHEMA))
 
 
-def run_deliveries(spark: SparkSession, landing: str, state_dir: str,
-                   max_files_per_trigger: int | None = None) -> MonthlyFactStore:
-    """Process every delivery available in ``landing`` and stop; resumes from ``state_dir``.
+def band_crossings(reports: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
+    """The report with which each airport's passengers of a year first reached each band limit.
 
-    The streaming checkpoint under ``state_dir`` records which files were
-    merged, so a later run picks up only new deliveries, and an interrupted
-    batch is replayed (the merge is idempotent).
+    Passengers add up in the order of ``loaded_at``, then ``record_id``. Totals
+    of whole days are added up first, then the reports within a day, so the
+    reports of one large airport are spread over as many tasks as it has days.
     """
-    store = MonthlyFactStore(spark, state_dir)
+    limits = check_limits(limits)
+    reports = reports.select(*AIRPORT_YEAR, "record_id", "loaded_at", F.to_date("loaded_at").alias("day"),
+                             F.coalesce("pax", F.lit(0)).alias("pax"))
+    days = reports.groupBy(*AIRPORT_YEAR, "day").agg(F.sum("pax").alias("day_pax"))
+    earlier = Window.partitionBy(*AIRPORT_YEAR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*AIRPORT_YEAR, "day", F.coalesce(F.sum("day_pax").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(*AIRPORT_YEAR, "day").orderBy("loaded_at", "record_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = reports.withColumn("so_far", F.sum("pax").over(within)).join(days, [*AIRPORT_YEAR, "day"]) \
+        .select(*AIRPORT_YEAR, F.struct(F.col("loaded_at").alias("crossed_at"), "record_id",
+                                        (F.col("before") + F.col("so_far")).alias("pax")).alias("at"))
+    firsts = totals.groupBy(*AIRPORT_YEAR).agg(
+        *(F.min(F.when(F.col("at.pax") >= limit, F.col("at"))).alias(band_label(i)) for i, limit in enumerate(limits, 1)))
+    bands = F.explode(F.array(*(F.struct(F.lit(b).alias("band"), F.col(b).alias("at")) for b in firsts.columns[2:])))
+    return firsts.select(*AIRPORT_YEAR, bands.alias("b")).where("b.at is not null").select(*AIRPORT_YEAR, "b.band", "b.at.*")
+
+
+@dataclass
+class BandCrossingStore(DeliveryStore):
+    """When each airport's passengers of a year first reached each band limit (``crossings``)."""
+
+    limits: tuple = DEFAULT_LIMITS
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the airports and years of one delivery up to date; safe to call again with the latest batch.
+
+        Their reports are added up anew, so it doesn't matter in which batch
+        and order reports of about the same time arrive.
+        """
+        touched = self.enter(batch, batch_id).select(*AIRPORT_YEAR).distinct()
+        years = _either(["year"], [tuple(r) for r in touched.select("year").distinct().collect()])
+        reports = self.read("ledger", LEDGER_SCHEMA).where(years).join(touched, AIRPORT_YEAR, "left_semi")
+        others = self.read("crossings", CROSSING_SCHEMA).where(years).join(touched, AIRPORT_YEAR, "left_anti")
+        rows = others.unionByName(band_crossings(reports, self.limits))
+        self.replace(rows.select(*_columns(CROSSING_SCHEMA)), "crossings", ["year"])
+
+    def crossings(self) -> DataFrame:
+        return self.read("crossings", CROSSING_SCHEMA).select(*_columns(CROSSING_SCHEMA))
+
+
+def _process(spark: SparkSession, landing: str, state_dir: str, merge: Callable[[DataFrame, int], None],
+             max_files_per_trigger: int | None) -> None:
+    """Merge every delivery available in ``landing`` that the checkpoint doesn't know yet, then stop."""
     query = (
         read_delivery_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(store.merge)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -131,16 +188,38 @@ def run_deliveries(spark: SparkSession, landing: str, state_dir: str,
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"delivery stream failed: {exc}")
+
+
+def run_deliveries(spark: SparkSession, landing: str, state_dir: str,
+                   max_files_per_trigger: int | None = None) -> MonthlyFactStore:
+    """Merge all new deliveries into the monthly fact and yearly totals under ``state_dir``; resumes after a stop."""
+    store = MonthlyFactStore(spark, state_dir)
+    _process(spark, landing, state_dir, store.merge, max_files_per_trigger)
     return store
 
 
-def upsert_traffic_deliveries(spark: SparkSession, landing: str, state_dir: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge all available deliveries into the stored monthly fact and return the stored fact."""
-    return run_deliveries(spark, landing, state_dir, max_files_per_trigger).monthly_fact()
+def run_band_crossings(spark: SparkSession, landing: str, state_dir: str, limits=DEFAULT_LIMITS,
+                       max_files_per_trigger: int | None = None) -> BandCrossingStore:
+    """Bring the stored band crossings under ``state_dir`` up to date with all new deliveries; resumes after a stop."""
+    store = BandCrossingStore(spark, state_dir, tuple(limits))
+    _process(spark, landing, state_dir, store.merge, max_files_per_trigger)
+    return store
 
 
-def stream_annual_pax(spark: SparkSession, landing: str, state_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Observed yearly passengers, movements and reports per airport, maintained from the stream."""
-    return run_deliveries(spark, landing, state_dir, max_files_per_trigger).annual()
+# Running totals of every airport and year, computed over all reports at once.
+BAND_CROSSINGS_SQL = r"""
+WITH reports AS (
+    SELECT DISTINCT record_id, upper(regexp_replace(airport, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS airport, year, pax, loaded_at
+    FROM airport_traffic WHERE NOT (year = 2025 AND month IN (11, 12))
+),
+totals AS (
+    SELECT *, sum(coalesce(pax, 0)) OVER (PARTITION BY airport, year ORDER BY loaded_at, record_id ROWS UNBOUNDED PRECEDING) AS total
+    FROM reports
+),
+limits AS (
+    SELECT * FROM (VALUES ('Faixa_1', 5000), ('Faixa_2', 20000), ('Faixa_3', 60000), ('Faixa_4', 200000), ('Faixa_5', 400000),
+        ('Faixa_6', 1000000), ('Faixa_7', 2000000), ('Faixa_8', 5000000), ('Faixa_9', 10000000), ('Faixa_10', 15000000)) AS t(band, lower)
+)
+SELECT airport, year, band, loaded_at AT TIME ZONE 'UTC' AS crossed_at, record_id, CAST(total AS BIGINT) AS pax FROM totals JOIN limits ON total >= lower
+QUALIFY row_number() OVER (PARTITION BY airport, year, band ORDER BY loaded_at, record_id) = 1
+"""

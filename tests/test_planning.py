@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from skyband.operators.band_design import best_cuts, readable_limits
 from skyband.operators.planning import FEATURES, airport_features
+from skyband.operators import shares
 from skyband.plans import queries as q
 from skyband.plans.pipeline import prepared
 
@@ -85,3 +89,52 @@ def test_bands_partition_all_non_negative_passengers(spark, sf001, limits):
     for _, r in ok.iterrows():
         assert bounds[int(r.band_idx)] <= r.annual_pax < bounds[int(r.band_idx) + 1]
     assert (banded[banded.annual_pax < 0].band == "Indefinido").all()
+
+
+def _spread(weights: list[float]) -> float:
+    return float(np.var(weights) * len(weights)) if weights else 0.0
+
+
+def test_cuts_are_the_best_of_all():
+    rng = np.random.default_rng(2)
+    for _ in range(60):
+        cells = [{float(v): int(rng.integers(1, 4)) for v in rng.integers(0, 5, rng.integers(0, 3))} for _ in range(8)]
+        most, least, options = int(rng.integers(0, 5)), int(rng.integers(1, 4)), []
+        for k in range(most + 1):
+            for cuts in combinations(range(1, 8), k):
+                parts = [[v for c in cells[a:b] for v, n in c.items() for _ in range(n)] for a, b in zip((0, *cuts), (*cuts, 8))]
+                if k == 0 or min(map(len, parts)) >= least:
+                    options.append((round(sum(map(_spread, parts)), 6), k, cuts))
+        assert tuple(best_cuts(cells, most, least)) == min(options)[2]
+
+
+def test_readable_limits():
+    assert readable_limits(999) == []
+    assert readable_limits(12_000) == [1000, 1500, *range(2000, 10_000, 1000), 10_000]
+
+
+def test_derived_bands_hold_their_airports(spark, sf001):
+    own = q.band_scheme_comparison(spark, sf001).where("year = 2024 and annual_pax >= 0 and own_aircraft is not null").toPandas()
+    mtow = {r.aircraft: r.mtow_kg for r in shares.specs_by_type(prepared(spark, sf001).tables.aircraft_specs).collect()}
+    own = own[[(mtow.get(a) or 0) > 0 for a in own.own_aircraft]]
+    rows = sorted(q.derive_band_limits(spark, sf001).collect(), key=lambda r: r.band_idx)
+    assert rows[0].lower == 0 and rows[-1].upper is None and [r.lower for r in rows[1:]] == [r.upper for r in rows[:-1]]
+    for r in rows:
+        mine = own[(own.annual_pax >= r.lower) & (own.annual_pax < (r.upper or np.inf))].own_aircraft
+        counts = mine.value_counts()
+        assert (r.airports, r.users, r.aircraft) == (len(mine), counts.max(), min(counts[counts == counts.max()].index))
+        assert r.airports >= 4
+
+
+def test_runway_plan_follows_the_forecast_band(spark, sf0001):
+    critical = {}
+    for r in sorted(q.critical_aircraft(spark, sf0001).collect(), key=lambda r: r.year):
+        critical[r.band] = (r.aircraft, r.runway_required)
+    longest = {r.airport: r.longest_runway for r in q.runway_fit(spark, sf0001).collect()}
+    rows = q.runway_plan(spark, sf0001).collect()
+    assert len(rows) == q.airport_band_outlook(spark, sf0001).count() > 0
+    for r in rows:
+        assert (r.aircraft, r.runway_required) == critical.get(r.forecast_band, (None, None))
+        assert r.longest_runway == longest.get(r.airport, r.longest_runway)
+        known = r.runway_required is not None and r.longest_runway is not None
+        assert r.missing_m == (max(0, r.runway_required - r.longest_runway) if known else None)

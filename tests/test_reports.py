@@ -61,3 +61,25 @@ def test_weighted_share_report_headlines_are_consistent(spark, sf001):
     months = {r.month_start for r in main.select("month_start").distinct().collect()}
     assert min(months).isoformat() >= "2024-01-01" and max(months).isoformat() <= "2026-12-01"
     assert spark.read.parquet(f"{out}/highest_category").count() == 1
+
+
+def test_planning_report(spark, sf0001, tmp_path):
+    """Side tables equal the queries of their names, and the sheet spells out one year's bands."""
+    out = str(tmp_path)
+    sheet = {r.band: r for r in reports.planning_report(spark, sf0001, out, year=2023).collect()}
+    rows = lambda df: sorted(map(str, df.collect()))
+    for name in ("constant_use", "critical_aircraft", "steady_share_trend", "steady_fleet_changes", "runway_fit",
+                 "band_scheme_comparison", "band_separators"):
+        assert rows(spark.read.parquet(f"{out}/{name}")) == rows(getattr(q, name)(spark, sf0001))
+    for name in ("cluster_airports", "derive_band_limits"):
+        assert rows(spark.read.parquet(f"{out}/{name}")) == rows(getattr(q, name)(spark, sf0001, year=2023))
+    profile = {r.band: r for r in q.band_profile(spark, sf0001).where("year = 2023").collect()}
+    assert sheet.keys() == profile.keys()
+    order = sorted(profile.values(), key=lambda r: (r.band_idx is None, r.band_idx))
+    dotted = lambda x: f"{round(x):,}".replace(",", ".")
+    for position, p in enumerate(order, 1):
+        r = sheet[p.band]
+        assert (r.position, r.airports, r.mean_pax, r.sum_pax) == (position, *map(dotted, (p.airports, p.mean_pax, p.sum_pax)))
+        assert r.pct_of_year == f"{p.pct_of_year:.1f}%"
+        if p.upper is not None:
+            assert r.range == f"{dotted(p.lower)} - {dotted(p.upper)} passageiros (E + D)"

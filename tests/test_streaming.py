@@ -6,10 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from skyband.operators import prepare
-from skyband.sources.tables import AIRPORT_TRAFFIC_SCHEMA
-from skyband.streaming.deliveries import run_deliveries
+from skyband.sources.tables import AIRPORT_TRAFFIC_SCHEMA, read_table
+from skyband.streaming.deliveries import BAND_CROSSINGS_SQL, MonthlyFactStore, run_band_crossings, run_deliveries
 
+from .conftest import assert_same_rows
 from .fixtures import traffic_row
 
 
@@ -59,15 +62,46 @@ def test_stream_matches_batch_after_restarts(spark):
 
 
 def test_replaying_a_batch_changes_nothing(spark):
-    state = tempfile.mkdtemp(prefix="state-")
-    from skyband.streaming.deliveries import MonthlyFactStore
+    store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-"))
+    first = [traffic_row(1, "QAAAAA", "A320", 2024, 2, 10, 1000, "4C"), traffic_row(2, "QAAAAA", "A320", 2024, 2, 1, 1)]
+    second = [*first, traffic_row(3, "QAAAAA", "A320", 2024, 2, 2, 5, "9Z"), traffic_row(4, "QAAAAA", "A320", 2024, 3, 7, 7)]
+    for number, rows in enumerate([first, first, second, second]):
+        batch = spark.createDataFrame(rows, AIRPORT_TRAFFIC_SCHEMA)
+        store.merge(batch, number // 2)
+        store.merge(batch, number // 2)
+    got = {r.month: (r.movements, r.pax, r.category, r.reports) for r in store.monthly_fact().collect()}
+    assert got == {2: (13, 1006, "9Z", 3), 3: (7, 7, None, 1)}
+    assert [tuple(r) for r in store.annual().collect()] == [("QAAAAA", 2024, 1013, 20, 4)]
 
-    store = MonthlyFactStore(spark, state)
-    batch = spark.createDataFrame(
-        [traffic_row(1, "QAAAAA", "A320", 2024, 2, 10, 1000, "4C"), traffic_row(2, "QAAAAA", "A320", 2024, 2, 1, 1)],
-        AIRPORT_TRAFFIC_SCHEMA,
-    )
+
+def test_half_finished_batch_is_completed(spark):
+    """A stop between two tables leaves one of them behind; the replay adds the batch only there."""
+    store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-"))
+    batch = spark.createDataFrame([traffic_row(1, "QAAAAA", "A320", 2024, 2, 10, 1000, "4C")], AIRPORT_TRAFFIC_SCHEMA)
+    add = store._add
+    store._add = lambda added, name, *rest: add(added, name, *rest) if name == "fact" else None
     store.merge(batch, 0)
+    store._add = add
+    assert store.annual().count() == 0
     store.merge(batch, 0)
-    row = store.monthly_fact().first()
-    assert (row.movements, row.pax, row.reports) == (11, 1001, 2)
+    assert store.monthly_fact().first().pax == store.annual().first().pax == 1000
+
+
+def test_stored_tables_are_typed_from_the_start(spark):
+    store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-") + "/none")
+    assert store.monthly_fact().count() == store.annual().count() == 0
+    assert store.monthly_fact().dtypes == [
+        ("airport", "string"), ("aircraft", "string"), ("year", "bigint"), ("month", "bigint"), ("movements", "bigint"),
+        ("pax", "bigint"), ("category", "string"), ("reports", "bigint")]
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_band_crossings_in_mixed_order(spark, request, which):
+    """Whatever comes in which delivery, the crossings are those of all reports in the order of loading."""
+    folder = request.getfixturevalue(which)
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    traffic = read_table(spark, folder, "airport_traffic")
+    for name, part in zip("ab", traffic.randomSplit([1.0, 2.0], 3)):
+        part.repartition(2).write.parquet(f"{landing}/{name}")
+        store = run_band_crossings(spark, f"{landing}/*", state, max_files_per_trigger=1)
+    assert_same_rows(store.crossings(), folder, BAND_CROSSINGS_SQL)
