@@ -9,14 +9,18 @@ counts if enough of them agree. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyband.llm.staging import Stage, same
 
-#: Word positions that a seed looks at (1) or ignores (0). Between them the masks find an overlap even
-#: if every fifth word of it is replaced.
+#: Word positions that a seed looks at (1) or ignores (0). Between them the masks find an overlap of 13 words or
+#: more even if every fifth word of it is replaced; ``short_mask`` serves the item lengths at which they miss some.
 MASKS = ("111101", "110111")
+SHORT_ITEMS = (1, 2, 3, 4, 5, 6, 7, 10, 11, 12)
 #: Benchmark seeds are sent to every executor up to this many, and shuffled beyond.
 BROADCAST_SEEDS = 500_000
 
@@ -26,15 +30,33 @@ def word_codes(text: Column) -> Column:
     return F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.hash(w))
 
 
-def seeds(codes: Column) -> Column:
+def short_mask(words: int, similarity: float) -> str:
+    """Successive positions, as many as stay together in an item of so many words however the allowed replacements fall."""
+    same_words = math.ceil(words * similarity)
+    return "1" * math.ceil(same_words / (words - same_words + 1))
+
+
+def seeds(codes: Column, masks: tuple[str, ...] = MASKS) -> Column:
     """Seed hashes at each position, those of one mask after those of another."""
     def of(mask: str, number: int) -> Column:
         offsets = [i for i, x in enumerate(mask) if x == "1"]
         return F.transform(F.sequence(F.lit(0), F.size(codes) - len(mask)),
                            lambda i: F.xxhash64(F.lit(number), *(F.get(codes, i + o) for o in offsets)))
 
-    longest = max(map(len, MASKS))
-    return F.when(F.size(codes) >= longest, F.concat(*(of(m.ljust(longest, "0"), n) for n, m in enumerate(MASKS))))
+    longest = max(map(len, masks))
+    return F.when(F.size(codes) >= longest, F.concat(*(of(m.ljust(longest, "0"), n) for n, m in enumerate(masks))))
+
+
+def _hits(read: DataFrame, items: DataFrame, masks: tuple[str, ...], keys_stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Where in a document an item may begin (``first_word``), by equal seeds of the two."""
+    span = max(map(len, masks))
+    keys = items.select("item_id", "item", F.posexplode(seeds(F.col("item"), masks)).alias("at", "seed")) \
+        .select("seed", "item_id", (F.col("at") % (F.size("item") - span + 1)).alias("item_at"))
+    keys = keys_stage(keys)
+    return read.select("doc_id", "version", (F.size("codes") - span + 1).alias("n"),
+                       F.posexplode(seeds(F.col("codes"), masks)).alias("at", "seed")) \
+        .join(F.broadcast(keys) if keys.count() <= BROADCAST_SEEDS else keys, "seed") \
+        .select("doc_id", "version", "item_id", (F.col("at") % F.col("n") - F.col("item_at")).alias("first_word"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13,
@@ -45,28 +67,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     (the whole item, if shorter) agrees in at least the share ``similarity``.
     Returns ``doc_id``, ``item_id``, ``item_words``, ``matched_words`` (of the
     best alignment) and ``first_word`` (where the item's first word falls in
-    the document). Items of fewer words than a seed spans are too short to tell
-    and take no part, nor do null texts. Repeated rows give one row. Columns
+    the document). Items of up to four words must stand there whole. Items and
+    texts without words have no overlaps. Repeated rows give one row. Columns
     other than the ids and texts are ignored.
     """
     stage = Stage(docs.sparkSession, "benchmark-overlaps")
-    span = max(map(len, MASKS))
     item_codes = F.filter(word_codes(F.col("text")), lambda c: c != F.hash(F.lit("")))
-    items = stage(benchmark.select("item_id", item_codes.alias("item")).where(F.size("item") >= span).distinct(), "items")
-    keys = items.select("item_id", "item", F.posexplode(seeds(F.col("item"))).alias("at", "seed")) \
-        .select("seed", "item_id", (F.col("at") % (F.size("item") - span + 1)).alias("item_at"))
-    keys = stage(keys, "item-seeds")
-    if keys.count() <= BROADCAST_SEEDS:
-        keys, items = F.broadcast(keys), F.broadcast(items)
-
+    items = stage(benchmark.select("item_id", item_codes.alias("item")).where(F.size("item") > 0).distinct(), "items")
     read = docs.select("doc_id", F.xxhash64("text").alias("version"), word_codes(F.col("text")).alias("codes"))
-    hits = read.select("doc_id", "version", (F.size("codes") - span + 1).alias("n"),
-                       F.posexplode(seeds(F.col("codes"))).alias("at", "seed")) \
-        .join(keys, "seed") \
-        .select("doc_id", "version", "item_id", (F.col("at") % F.col("n") - F.col("item_at")).alias("first_word")) \
-        .distinct()
+    words = F.size("item")
+    hits = _hits(read, items.where(~words.isin(*SHORT_ITEMS)), MASKS, lambda keys: stage(keys, "item-seeds"))
+    masks: dict[str, list[int]] = {}
+    for r in items.where(words.isin(*SHORT_ITEMS)).select(words).distinct().collect():
+        masks.setdefault(short_mask(r[0], similarity), []).append(r[0])
+    for mask, sizes in masks.items():
+        hits = hits.unionByName(_hits(read, items.where(words.isin(sizes)), (mask,), lambda keys: stage(keys, f"item-seeds-{mask}")))
+    hits = hits.distinct()
     hits = stage(hits, "hits")
 
+    if items.count() <= BROADCAST_SEEDS:
+        items = F.broadcast(items)
     proposed = hits.join(items, same(hits["item_id"], items["item_id"])).drop(items["item_id"]) \
         .groupBy("doc_id", "version").agg(F.collect_list(F.struct("item_id", "first_word", "item")).alias("proposed")) \
         .withColumnsRenamed({"doc_id": "_id", "version": "_version"})

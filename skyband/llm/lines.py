@@ -35,11 +35,17 @@ def _anchors(hashes: np.ndarray, begin: np.ndarray, min_words: int) -> np.ndarra
 
 
 def line_runs(text: bytes, min_words: int) -> tuple[np.ndarray, ...]:
-    """Runs of lines around anchors: hash, first line, last line, words before the run, words up to its end."""
+    """Runs of lines around anchors: hash, first line, last line, words before the run, words up to its end.
+
+    Lines without words are passed over, so a window spans ``min_words`` lines at most.
+    """
     lines = text.split(b"\n")
-    begin = np.concatenate([[0], np.cumsum([len(x.split()) for x in lines])])
+    words = np.fromiter((len(x.split()) for x in lines), np.int64, len(lines))
+    number = np.flatnonzero(words)
+    begin = np.concatenate([[0], np.cumsum(words[number])])
     if begin[-1] < min_words:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
+    lines = [lines[i] for i in number]
     hashes = np.fromiter((xxh64_intdigest(x.strip()) for x in lines), np.uint64, len(lines))
     anchors = _anchors(hashes, begin, min_words)
     runs = [(hashes[anchors], anchors, anchors)]
@@ -58,7 +64,7 @@ def line_runs(text: bytes, min_words: int) -> tuple[np.ndarray, ...]:
     key, first, last = (np.concatenate(x) for x in zip(*runs))
     _, once = np.unique(first * len(lines) + last, return_index=True)
     key, first, last = key[once], first[once], last[once]
-    return key.view(np.int64), first, last, begin[first], begin[last + 1]
+    return key.view(np.int64), number[first], number[last], begin[first], begin[last + 1]
 
 
 def removed_ranges(runs: np.ndarray, min_words: int) -> tuple[list[dict], int]:
@@ -84,7 +90,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A run is deleted if it has at least ``min_words`` words and each stretch of
     it stands earlier, in a document with a smaller ``doc_id`` or further up in
-    the same one. Surrounding white space of a line doesn't matter. A row whose
+    the same one. Surrounding white space of a line doesn't matter, nor do
+    lines without words; those within a deleted run go with it. A row whose
     lines are all deleted stays with an empty text, and null texts stay null.
     Rows that agree in ``doc_id`` and text are one document delivered twice and
     are treated alike. A null ``doc_id`` comes before all others.

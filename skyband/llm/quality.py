@@ -22,8 +22,6 @@ from skyband.llm.text_arrays import chunks, pair_hashes, word_hashes
 BUCKET_BITS = 14
 #: The model of good text is fitted on about this many documents at most, unless told otherwise.
 TARGET_DOCUMENTS = 20_000
-#: Log weights are those of a text of this many n-grams, so that length doesn't count.
-STANDARD_LENGTH = 1000
 #: Keys that are sorted on the driver once the search for the last selected one has come down to so few.
 _SORTED_KEYS = 10_000
 
@@ -33,7 +31,7 @@ def _gram_buckets(texts: pa.BinaryArray) -> Iterator[tuple[np.ndarray, np.ndarra
     shift = np.uint64(64 - BUCKET_BITS)
     for _, _, data, offsets in chunks(texts):
         words, first = word_hashes(data, offsets)
-        yield np.stack([words >> shift, pair_hashes(words) >> shift]).astype(np.int64), first
+        yield np.stack([words >> shift, pair_hashes(words, first) >> shift]).astype(np.int64), first
 
 
 def gram_counts(docs: DataFrame) -> np.ndarray:
@@ -54,7 +52,11 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
 
 
 def importance(docs: DataFrame, good_ids: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> DataFrame:
-    """``doc_id``, ``version`` (text hash) and ``log_weight`` of every row; texts without words weigh 0."""
+    """``doc_id``, ``version`` (text hash) and ``log_weight`` of every row.
+
+    The weight is the ratio of the text's probabilities under both models, the
+    product over all its words and word pairs; a text without words weighs 1.
+    """
     n = good_ids.count()
     rate = int(min(1.0, target_documents / max(1, n)) * 2**20)
     sample = good_ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < rate)
@@ -67,7 +69,7 @@ def importance(docs: DataFrame, good_ids: DataFrame, target_documents: int = TAR
             parts = []
             for grams, first in _gram_buckets(batch.column(2)):
                 upto = np.concatenate([[0.0], np.cumsum(ratio[grams].sum(0))])
-                parts.append((upto[first[1:]] - upto[first[:-1]]) / np.maximum(1, 2 * np.diff(first)) * STANDARD_LENGTH)
+                parts.append(upto[first[1:]] - upto[first[:-1]])
             weights = np.concatenate(parts) if parts else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(weights)], ["doc_id", "version", "log_weight"])
 
@@ -107,8 +109,9 @@ def resample(docs: DataFrame, labels: DataFrame, slack: float = 0.02,
     ``labels`` marks good documents with ``quality`` 1 and others with 0. The
     number of documents kept is the share of good ones among the labels, and
     ``slack`` more, of all rows. The model of good text is fitted on about
-    ``target_documents`` good ones at most, that of raw text on all rows. The noise depends on id and text alone, so a
-    repeated task draws it again; rows that agree in both share one fate. If no
+    ``target_documents`` good ones at most, that of raw text on all rows. The
+    noise depends on id and text alone, so a repeated task draws it again; rows
+    that agree in both share one fate. If no
     document is labelled good, all are kept. Null texts count as empty, other
     columns are ignored.
     """

@@ -26,14 +26,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def chunks(texts: pa.BinaryArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def chunks(texts: pa.BinaryArray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, row after the last, bytes, byte offset of each row) of successive groups of texts without nulls."""
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     i = 0
     while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(at, at[i] + CHUNK_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(at, at[i] + size, "right")) - 1)
         yield i, j, data[at[i]:at[j]], at[i:j + 1] - at[i]
         i = j
 
@@ -64,6 +64,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> t
     return span_hashes(_LOWER[data] if plain else data, start, end - start), np.searchsorted(start, offsets)
 
 
-def pair_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of each word with the word before it; the first has none before it."""
-    return mix(words + np.concatenate([[np.uint64(0)], words[:-1]]) * np.uint64(_BASE))
+def words_before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The word before each word in its text; 0 before the first. ``first`` holds each text's first word."""
+    before = np.concatenate([[np.uint64(0)], words[:-1]])[:len(words)]
+    before[first[first < len(words)]] = 0
+    return before
+
+
+def pair_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of each word with the word before it in its text."""
+    return mix(words + words_before(words, first) * np.uint64(_BASE))

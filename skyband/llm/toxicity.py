@@ -3,12 +3,12 @@
 One bigram model is fitted on toxic and one on ordinary documents. A text's
 score compares its log-likelihoods under both, divided by its length. As in
 Kneser-Ney smoothing, a word's lower-order probability counts the different
-words it follows, and what discounting takes from the counts goes to a backoff
-distribution. Here both classes share that distribution, the word frequencies
-of the whole corpus, and the discount takes everything that it explains: only
-expressions that are much more frequent in one class than in the corpus keep
-mass of their own. Rare words, names and the mix of languages thus weigh the
-same in both models.
+words it follows, every count is discounted by less than one, and what the
+discount takes goes to a backoff distribution. Here both classes share that
+distribution, the word frequencies of the whole corpus, and also leave to it
+what it explains: only expressions that are much more frequent in one class
+than in the corpus keep mass of their own, however rare they are. Names and
+the mix of languages thus weigh the same in both models.
 """
 
 from __future__ import annotations
@@ -17,20 +17,27 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyband.llm.staging import Stage, text_bytes
-from skyband.llm.text_arrays import chunks, pair_hashes, word_hashes
+from skyband.llm.text_arrays import chunks, pair_hashes, word_hashes, words_before
 
 #: The models are fitted on about this many labelled documents of each class at most, unless told otherwise.
 CLASS_DOCUMENTS = 5000
-#: A count keeps what exceeds so many times its expectation from the shared frequencies, and so many more.
-EXPLAINED, DISCOUNT = 2.0, 4.0
+#: Besides the discount, a count leaves so many times its expectation from the shared frequencies to the backoff.
+EXPLAINED = 6.0
+#: One labelled document in so many is left out of the models and only used to turn ratios into scores.
+CURVE_SHARE = 5
+#: Texts whose words are counted together before they are shuffled.
+COUNTED_BYTES = 32 << 20
 #: A document counts as toxic from this score on.
 THRESHOLD = 0.3
 
+CLASSES = ("toxic", "ordinary")
+
 _CONTEXT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -47,7 +54,7 @@ class _Table:
         """Places of ``keys`` that are present, and their values."""
         at = np.flatnonzero(self.bitmap[keys >> np.uint64(42)])
         i = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
-        hit = self.keys[i] == keys[at] if len(at) else np.zeros(0, bool)
+        hit = self.keys[i] == keys[at] if len(self.keys) else np.zeros(len(at), bool)
         return at[hit], self.values[i[hit]]
 
 
@@ -70,9 +77,9 @@ class Model:
             ratio = np.full(len(words), self.unknown)
             at, value = self.words.find(words)
             ratio[at] = value
-            at, value = self.contexts.find(_before(words))
+            at, value = self.contexts.find(_contexts(words, first))
             ratio[at] += value
-            at, value = self.pairs.find(pair_hashes(words))
+            at, value = self.pairs.find(pair_hashes(words, first))
             ratio[at] = value
             upto = np.concatenate([[0.0], np.cumsum(ratio)])
             n = np.diff(first)
@@ -80,9 +87,9 @@ class Model:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def _before(words: np.ndarray) -> np.ndarray:
+def _contexts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The word before each word, as a key of its own kind."""
-    return np.concatenate([[np.uint64(0)], words[:-1]]) ^ _CONTEXT if len(words) else words
+    return words_before(words, first) ^ _CONTEXT
 
 
 def _class_counts(sample: DataFrame, stage: Stage) -> DataFrame:
@@ -94,11 +101,11 @@ def _class_counts(sample: DataFrame, stage: Stage) -> DataFrame:
             for i, j, data, offsets in chunks(batch.column(1)):
                 words, first = word_hashes(data, offsets, plain=True)
                 row = np.repeat(np.arange(i, j), np.diff(first))
-                pairs, at, which = np.unique(pair_hashes(words), return_index=True, return_inverse=True)
+                pairs, at, which = np.unique(pair_hashes(words, first), return_index=True, return_inverse=True)
                 once = np.unique(np.stack([which, row]), axis=1) if len(words) else np.zeros((2, 0), np.int64)
                 n = [np.bincount(once[0][toxic[once[1]] == c], minlength=len(pairs)).astype(np.int32)
                      for c in (True, False)]
-                keys = [pairs, words[at], _before(words)[at]]
+                keys = [pairs, words[at], _contexts(words, first)[at]]
                 yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)) for k in keys] + [pa.array(x) for x in n],
                                                  ["pair", "word", "context", "toxic", "ordinary"])
 
@@ -108,25 +115,33 @@ def _class_counts(sample: DataFrame, stage: Stage) -> DataFrame:
         F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "pairs")
 
 
-def _corpus_counts(docs: DataFrame, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Occurrences of the given words and pairs in all documents, and the number of all words."""
-    tables = [_Table(k, np.arange(len(k))) for k in (words, pairs)]
+def _corpus_counts(docs: DataFrame, pairs: np.ndarray, stage: Stage) -> DataFrame:
+    """Occurrences ``n`` in all documents: of every word, and of the given pairs (``is_pair``)."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_Table(pairs, np.ones(len(pairs), bool)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words) + len(pairs) + 1, np.int64)
         for batch in batches:
-            for _, _, data, offsets in chunks(batch.column(0)):
-                found, _ = word_hashes(data, offsets, plain=True)
-                total[-1] += len(found)
-                total[:len(words)] += np.bincount(tables[0].find(found)[1], minlength=len(words))
-                total[len(words):-1] += np.bincount(tables[1].find(pair_hashes(found))[1], minlength=len(pairs))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["key", "n"])
+            for _, _, data, offsets in chunks(batch.column(0), COUNTED_BYTES):
+                words, first = word_hashes(data, offsets, plain=True)
+                of_sample = pair_hashes(words, first)
+                for is_pair, keys in enumerate((words, of_sample[wanted.value.find(of_sample)[0]])):
+                    keys, n = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_pair, bool)), pa.array(keys.view(np.int64)),
+                                                      pa.array(n.astype(np.int64))], ["is_pair", "key", "n"])
+
+    return stage(docs.select(text_bytes()).mapInArrow(count, "is_pair boolean, key long, n long")
+                 .groupBy("is_pair", "key").agg(F.sum("n").alias("n")), "corpus")
+
+
+def _discounted(counts: DataFrame, total: dict[str, int], corpus_words: int) -> DataFrame:
+    """``counts`` with ``own_toxic`` and ``own_ordinary``: what the classes' counts keep beyond the shared frequency ``n``.
 
-    out = np.zeros(len(words) + len(pairs) + 1)
-    for r in docs.select(text_bytes()).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).collect():
-        out[r[0]] = r[1]
-    return out[:len(words)], out[len(words):-1], int(out[-1])
+    The discount is the usual estimate from the numbers of counts of one and two.
+    """
+    once = counts.agg(*(F.count_if(F.col(c) == k).alias(f"{c}{k}") for c in CLASSES for k in (1, 2))).first()
+    discount = {c: once[f"{c}1"] / max(1, once[f"{c}1"] + 2 * once[f"{c}2"]) for c in CLASSES}
+    return counts.withColumns({f"own_{c}": F.greatest(F.lit(0.0), F.col(c) - discount[c] - EXPLAINED * total[c] * F.col("n") / corpus_words)
+                               for c in CLASSES})
 
 
 def fit(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> Model | None:
@@ -134,8 +149,8 @@ def fit(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMEN
 
     Labelled documents are drawn by a hash of their id, about ``class_documents``
     of each class at most; the shared frequencies come from all of ``docs``.
-    What comes to the driver are expressions that occur over ``DISCOUNT`` times
-    in the labelled sample, whose size is bounded.
+    What comes to the driver are expressions of the labelled sample, whose size
+    is bounded, that are much more frequent in one class than in the corpus.
     """
     stage = Stage(docs.sparkSession, "toxicity")
     marks = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -146,55 +161,51 @@ def fit(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMEN
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < F.when(F.col("toxic") == 1, rates[1]).otherwise(rates[0]) * 2**20
     ids = F.broadcast(stage(marks.where(drawn), "sample"))
     sample = docs.select("doc_id", "text").join(ids, "doc_id")
-    counted = _class_counts(sample, stage)
-
-    names = ["toxic", "ordinary"]
-    totals = counted.agg(*(F.sum(c) for c in names), *(F.count_if(F.col(c) > 0) for c in names)).first()
-    if not totals[0] or not totals[1]:
+    judged = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(CURVE_SHARE)) == 0
+    pairs = _class_counts(sample.where(~judged), stage)
+    totals = pairs.agg(*(F.sum(c).alias(c) for c in CLASSES)).first()
+    if not totals["toxic"] or not totals["ordinary"]:
         return None
-    more = (F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT)
-    follows = counted.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in names)).where(more).toPandas()
-    pairs = counted.where(more).toPandas()
-    around = counted.join(F.broadcast(counted.where(more).select("context").distinct()), "context") \
-        .groupBy("context").agg(*(F.sum(c).alias(c) for c in names)).toPandas().set_index("context")
-
-    key = lambda s: s.to_numpy(np.int64).view(np.uint64)
-    in_words, in_pairs, n = _corpus_counts(docs, key(follows["word"]), key(pairs["pair"]))
-    shared = (in_words + 0.5) / (n + 0.5)
-
-    def left_after(counts: np.ndarray, total: int, frequency: np.ndarray) -> np.ndarray:
-        return np.maximum(counts - EXPLAINED * total * frequency - DISCOUNT, 0)
-
-    low, unknown, context, pair = {}, {}, {}, {}
-    for i, c in enumerate(names):
-        own = left_after(follows[c].to_numpy(), totals[2 + i], shared)
-        unknown[c] = 1 - own.sum() / totals[2 + i]
-        low[c] = own / totals[2 + i] + unknown[c] * shared
-        own = left_after(pairs[c].to_numpy(), totals[i], in_pairs / n)
-        size = around[c].reindex(pairs["context"]).to_numpy(float)
-        kept = pairs[["context"]].assign(own=own).groupby("context")["own"].sum()
-        rest = 1 - kept / np.maximum(around[c].reindex(kept.index), 1)
-        context[c] = np.maximum(rest, 1e-6)
-        backoff = context[c].reindex(pairs["context"]).to_numpy()
-        place = follows.reset_index().set_index("word")["index"].reindex(pairs["word"])
-        known = place.notna().to_numpy()
-        base = unknown[c] * (in_pairs + 0.5) / (n + 0.5)
-        base[known] = low[c][place[known].astype(int)]
-        pair[c] = own / np.maximum(size, 1) + backoff * base
-        pairs[f"own_{c}"] = own
-    telling = ((pairs["own_toxic"] > 0) | (pairs["own_ordinary"] > 0)).to_numpy()
-    ratio = {k: np.log(np.asarray(v["toxic"])) - np.log(np.asarray(v["ordinary"])) for k, v in
-             {"low": low, "unknown": unknown, "context": context, "pair": pair}.items()}
-    changed = np.abs(ratio["context"]) > 1e-9
-    model = Model(float(ratio["unknown"]), _Table(key(follows["word"]), ratio["low"]),
-                  _Table(context["toxic"].index.to_numpy(np.int64).view(np.uint64)[changed], ratio["context"][changed]),
-                  _Table(key(pairs["pair"])[telling], ratio["pair"][telling]))
-    seen = _ratios(sample, model, "toxic").toPandas()
+
+    corpus = _corpus_counts(docs, _keys(pairs.select("pair").toPandas()["pair"]), stage)
+    corpus_words = corpus.where("not is_pair").agg(F.sum("n")).first()[0]
+    shared = lambda is_pair, name: corpus.where(F.col("is_pair") == is_pair).select(F.col("key").alias(name), "n")
+    words = pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES)).join(shared(False, "word"), "word")
+    follows = words.agg(*(F.sum(c).alias(c) for c in CLASSES)).first()
+    words = stage(_discounted(words, follows, corpus_words), "words")
+    kept = words.agg(*(F.sum(f"own_{c}").alias(c) for c in CLASSES)).first()
+    unknown = {c: 1 - kept[c] / follows[c] for c in CLASSES}
+    words = words.select("word", "n", *((F.col(f"own_{c}") / follows[c] + unknown[c] * F.col("n") / corpus_words).alias(f"low_{c}")
+                                   for c in CLASSES), (F.col("own_toxic") + F.col("own_ordinary") > 0).alias("telling"))
+
+    own = stage(_discounted(pairs.join(shared(True, "pair"), "pair"), totals, corpus_words), "own-pairs")
+    contexts = own.groupBy("context").agg(*(F.sum(c).alias(f"size_{c}") for c in CLASSES),
+                                          *(F.sum(f"own_{c}").alias(f"kept_{c}") for c in CLASSES)) \
+        .where("kept_toxic + kept_ordinary > 0").select("context", *(f"size_{c}" for c in CLASSES), *(
+            F.greatest(F.lit(1e-6), 1 - F.col(f"kept_{c}") / F.greatest(f"size_{c}", F.lit(1))).alias(f"rest_{c}") for c in CLASSES))
+    # how much more often than by chance the whole corpus has the word there; 1 at the start of a text
+    bound = F.coalesce(F.col("n") / F.col("n_before") * corpus_words / F.col("n_word"), F.lit(1.0))
+    likely = {c: F.col(f"own_{c}") / F.greatest(f"size_{c}", F.lit(1)) + F.col(f"rest_{c}") * F.col(f"low_{c}") * bound for c in CLASSES}
+    told = own.where("own_toxic + own_ordinary > 0").join(contexts, "context").join(words.withColumnRenamed("n", "n_word"), "word") \
+        .withColumn("before", F.col("context").bitwiseXOR(F.lit(int(_CONTEXT.astype(np.int64))))) \
+        .join(shared(False, "before").withColumnRenamed("n", "n_before"), "before", "left") \
+        .select(F.col("pair").alias("key"), F.log(likely["toxic"] / likely["ordinary"]).alias("ratio"))
+    alone = words.where("telling").select(F.col("word").alias("key"), F.log(F.col("low_toxic") / F.col("low_ordinary")).alias("ratio"))
+    before = contexts.select(F.col("context").alias("key"), F.log(F.col("rest_toxic") / F.col("rest_ordinary")).alias("ratio"))
+    tables = [_Table(_keys(t["key"]), t["ratio"].to_numpy()) for t in (x.toPandas() for x in (alone, before, told))]
+    model = Model(float(np.log(unknown["toxic"] / unknown["ordinary"])), *tables)
+    seen = _ratios(sample.where(judged), model, "toxic").toPandas()
+    if seen["toxic"].nunique() < 2:
+        seen = _ratios(sample, model, "toxic").toPandas()
     model.slope, model.shift = _calibrate(seen["ratio"].to_numpy(), seen["toxic"].to_numpy(float),
                                           np.where(seen["toxic"] == 1, 1 / rates[1], 1 / rates[0]))
     return model
 
 
+def _keys(column: pd.Series) -> np.ndarray:
+    return column.to_numpy(np.int64).view(np.uint64)
+
+
 def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and shift of a logistic curve from ratios to the share of toxic documents (Newton's method)."""
     scale = max(float(x.std()), 1e-9)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -53,6 +55,17 @@ def test_repeated_lines_go(spark):
     assert drop_repeated_lines(df.limit(0)).collect() == []
 
 
+def test_blank_lines_do_not_matter(spark):
+    """They part no passage and cost next to nothing."""
+    passage = [prose(20) for _ in range(5)]
+    texts = ["\n".join(passage), f"{prose(9)}\n" + "\n \n".join(passage) + "\nend", "\n" * 1_000_000 + prose(60)]
+    started = time.time()
+    got = {r.doc_id: r for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert time.time() - started < 60
+    assert [got[i].removed_words for i in range(3)] == [0, 100, 0]
+    assert got[1].text == f"{texts[1].splitlines()[0]}\nend"
+
+
 def test_line_runs_equal_brute_force(spark):
     """Few different short lines: every line of a long enough repeated run must go, and no line that is new."""
     pool = [prose(int(n)) for n in RNG.integers(1, 30, 40)]
@@ -69,10 +82,7 @@ def test_line_runs_equal_brute_force(spark):
                     if run in runs:
                         known |= set(range(a, b))
                     runs.add(run)
-        kept = Counter(got[i])
-        assert not kept - Counter(lines)
-        assert len(got[i]) <= len(lines) - len(known)
-        assert lines[0] in kept and lines[-1] in kept
+        assert got[i] == [line for n, line in enumerate(lines) if n not in known]
 
 
 def test_benchmark_passages_are_found(spark):
@@ -90,6 +100,23 @@ def test_benchmark_passages_are_found(spark):
     assert benchmark_overlaps(df.limit(0), bench).collect() == benchmark_overlaps(df, bench.limit(0)).collect() == []
 
 
+def test_short_items_with_every_allowed_replacement(spark):
+    """Items of 1 to 13 words, each in texts with every set of words replaced that leaves four in five."""
+    vocabulary = [f"item{i}" for i in range(200)]
+    items = {n: " ".join(vocabulary[n * 13:n * 13 + n]) for n in range(1, 14)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        for k in range(n + 1):
+            for places in combinations(range(n), k) if k <= 3 else []:
+                words = ["other" if i in places else w for i, w in enumerate(item.split())]
+                if n - k >= 0.8 * n:
+                    expected.add((len(texts), n))
+                texts.append(f"{prose(3)} {' '.join(words)} {prose(3)}")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(documents(spark, texts), bench).collect()}
+    assert got == expected
+
+
 def test_neighbours_on_the_curve_touch(spark):
     cells = spark.range(8 ** 3).select(*(F.shiftright("id", 3 * i).bitwiseAND(F.lit(7)).cast("int").alias(f"x{i}") for i in range(3)))
     rows = sorted((r.at, r.x0, r.x1, r.x2) for r in cells.withColumn(
@@ -189,6 +216,24 @@ def test_kth_largest(spark):
     assert all(kth_largest(df, "v", k) == ranked[k - 1] for k in (1, 2, 100, 20_000, len(values)))
 
 
+def test_inclusion_follows_the_weights(spark):
+    """Two kinds of one-word texts, one three times as common in good text: the draw takes each by its weight."""
+    texts = ["good", "other"] * 2000
+    good = [i for i in range(0, 60, 2)] + [i for i in range(1, 21, 2)]
+    labels = spark.createDataFrame([(i, int(i in good), 0) for i in good + list(range(100, 860))], "doc_id long, quality int, toxic int")
+    rows = resample(documents(spark, texts), labels).collect()
+    # a text counts its word and the pair of nothing and the word
+    ratio = 2 * (np.log(30 + 1) - np.log(10 + 1))
+    weight = {texts[r.doc_id]: r.log_weight for r in rows}
+    assert weight["good"] - weight["other"] == pytest.approx(ratio)
+    kept = Counter(texts[r.doc_id] for r in rows if r.kept)
+    assert kept.total() == round(4000 * (40 / 800 + 0.02))
+    one_by_one = np.array([2000.0, 2000.0])
+    for _ in range(kept.total()):
+        one_by_one -= (share := one_by_one * [np.exp(ratio), 1]) / share.sum()
+    assert abs(kept["good"] - (2000 - one_by_one[0])) < 20
+
+
 def test_good_documents_are_kept(spark):
     texts = [prose(80) for _ in range(180)] + [" ".join(RNG.choice(["BUY!!", "NOW!!", "$$$"], 80)) for _ in range(20)]
     df = documents(spark, [*texts, *ODD])
