@@ -3,8 +3,8 @@
 One bigram model is fitted on toxic and one on ordinary documents. A text's
 score compares its log-likelihoods under both, divided by its length. As in
 Kneser-Ney smoothing, a word's lower-order probability counts the different
-words it follows, every count is discounted by less than one, and what the
-discount takes goes to a backoff distribution. Here both classes share that
+words it follows, every count is discounted, and what the discount takes goes
+to a backoff distribution. Here both classes share that
 distribution, the word frequencies of the whole corpus, and also leave to it
 what it explains: only expressions that are much more frequent in one class
 than in the corpus keep mass of their own, however rare they are. Names and
@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +26,15 @@ from skyband.llm.text_arrays import chunks, pair_hashes, word_hashes, words_befo
 
 #: The models are fitted on about this many labelled documents of each class at most, unless told otherwise.
 CLASS_DOCUMENTS = 5000
+#: Discounts of the number of words that a word follows, and of the documents that hold a pair of words. Smaller ones
+#: let chance decide: most words of a text are so rare that a sample of one class has them once and the other never.
+WORD_DISCOUNT, PAIR_DISCOUNT = 1.0, 2.0
 #: Besides the discount, a count leaves so many times its expectation from the shared frequencies to the backoff.
 EXPLAINED = 6.0
 #: One labelled document in so many is left out of the models and only used to turn ratios into scores.
 CURVE_SHARE = 5
-#: Texts whose words are counted together before they are shuffled.
-COUNTED_BYTES = 32 << 20
+#: Counts that a task gathers before it adds them up and passes them on.
+COUNTED_KEYS = 1 << 20
 #: A document counts as toxic from this score on.
 THRESHOLD = 0.3
 
@@ -119,28 +121,32 @@ def _corpus_counts(docs: DataFrame, pairs: np.ndarray, stage: Stage) -> DataFram
     """Occurrences ``n`` in all documents: of every word, and of the given pairs (``is_pair``)."""
     wanted = docs.sparkSession.sparkContext.broadcast(_Table(pairs, np.ones(len(pairs), bool)))
 
+    def summed(is_pair: bool, parts: list[tuple]) -> pa.RecordBatch:
+        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_pair)), pa.array(keys.view(np.int64)), pa.array(n)],
+                                          ["is_pair", "key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bool, list[tuple]] = {False: [], True: []}
         for batch in batches:
-            for _, _, data, offsets in chunks(batch.column(0), COUNTED_BYTES):
+            for _, _, data, offsets in chunks(batch.column(0)):
                 words, first = word_hashes(data, offsets, plain=True)
-                of_sample = pair_hashes(words, first)
-                for is_pair, keys in enumerate((words, of_sample[wanted.value.find(of_sample)[0]])):
-                    keys, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_pair, bool)), pa.array(keys.view(np.int64)),
-                                                      pa.array(n.astype(np.int64))], ["is_pair", "key", "n"])
+                both = pair_hashes(words, first)
+                for is_pair, keys in ((False, words), (True, both[wanted.value.find(both)[0]])):
+                    held[is_pair].append(np.unique(keys, return_counts=True))
+                    if sum(len(k) for k, _ in held[is_pair]) > COUNTED_KEYS:
+                        yield summed(is_pair, held[is_pair])
+                        held[is_pair] = []
+        yield from (summed(is_pair, parts) for is_pair, parts in held.items() if parts)
 
     return stage(docs.select(text_bytes()).mapInArrow(count, "is_pair boolean, key long, n long")
                  .groupBy("is_pair", "key").agg(F.sum("n").alias("n")), "corpus")
 
 
-def _discounted(counts: DataFrame, total: dict[str, int], corpus_words: int) -> DataFrame:
-    """``counts`` with ``own_toxic`` and ``own_ordinary``: what the classes' counts keep beyond the shared frequency ``n``.
-
-    The discount is the usual estimate from the numbers of counts of one and two.
-    """
-    once = counts.agg(*(F.count_if(F.col(c) == k).alias(f"{c}{k}") for c in CLASSES for k in (1, 2))).first()
-    discount = {c: once[f"{c}1"] / max(1, once[f"{c}1"] + 2 * once[f"{c}2"]) for c in CLASSES}
-    return counts.withColumns({f"own_{c}": F.greatest(F.lit(0.0), F.col(c) - discount[c] - EXPLAINED * total[c] * F.col("n") / corpus_words)
+def _discounted(counts: DataFrame, discount: float, total: dict[str, int], corpus_words: int) -> DataFrame:
+    """``counts`` with ``own_toxic`` and ``own_ordinary``: what the classes' counts keep beyond the shared frequency ``n``."""
+    return counts.withColumns({f"own_{c}": F.greatest(F.lit(0.0), F.col(c) - discount - EXPLAINED * total[c] * F.col("n") / corpus_words)
                                for c in CLASSES})
 
 
@@ -167,18 +173,18 @@ def fit(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMEN
     if not totals["toxic"] or not totals["ordinary"]:
         return None
 
-    corpus = _corpus_counts(docs, _keys(pairs.select("pair").toPandas()["pair"]), stage)
+    corpus = _corpus_counts(docs, _arrays(pairs.select("pair"))[0].view(np.uint64), stage)
     corpus_words = corpus.where("not is_pair").agg(F.sum("n")).first()[0]
     shared = lambda is_pair, name: corpus.where(F.col("is_pair") == is_pair).select(F.col("key").alias(name), "n")
     words = pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES)).join(shared(False, "word"), "word")
     follows = words.agg(*(F.sum(c).alias(c) for c in CLASSES)).first()
-    words = stage(_discounted(words, follows, corpus_words), "words")
+    words = stage(_discounted(words, WORD_DISCOUNT, follows, corpus_words), "words")
     kept = words.agg(*(F.sum(f"own_{c}").alias(c) for c in CLASSES)).first()
     unknown = {c: 1 - kept[c] / follows[c] for c in CLASSES}
     words = words.select("word", "n", *((F.col(f"own_{c}") / follows[c] + unknown[c] * F.col("n") / corpus_words).alias(f"low_{c}")
                                    for c in CLASSES), (F.col("own_toxic") + F.col("own_ordinary") > 0).alias("telling"))
 
-    own = stage(_discounted(pairs.join(shared(True, "pair"), "pair"), totals, corpus_words), "own-pairs")
+    own = stage(_discounted(pairs.join(shared(True, "pair"), "pair"), PAIR_DISCOUNT, totals, corpus_words), "own-pairs")
     contexts = own.groupBy("context").agg(*(F.sum(c).alias(f"size_{c}") for c in CLASSES),
                                           *(F.sum(f"own_{c}").alias(f"kept_{c}") for c in CLASSES)) \
         .where("kept_toxic + kept_ordinary > 0").select("context", *(f"size_{c}" for c in CLASSES), *(
@@ -192,18 +198,18 @@ def fit(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMEN
         .select(F.col("pair").alias("key"), F.log(likely["toxic"] / likely["ordinary"]).alias("ratio"))
     alone = words.where("telling").select(F.col("word").alias("key"), F.log(F.col("low_toxic") / F.col("low_ordinary")).alias("ratio"))
     before = contexts.select(F.col("context").alias("key"), F.log(F.col("rest_toxic") / F.col("rest_ordinary")).alias("ratio"))
-    tables = [_Table(_keys(t["key"]), t["ratio"].to_numpy()) for t in (x.toPandas() for x in (alone, before, told))]
+    tables = [_Table(keys.view(np.uint64), ratios) for keys, ratios in map(_arrays, (alone, before, told))]
     model = Model(float(np.log(unknown["toxic"] / unknown["ordinary"])), *tables)
-    seen = _ratios(sample.where(judged), model, "toxic").toPandas()
-    if seen["toxic"].nunique() < 2:
-        seen = _ratios(sample, model, "toxic").toPandas()
-    model.slope, model.shift = _calibrate(seen["ratio"].to_numpy(), seen["toxic"].to_numpy(float),
-                                          np.where(seen["toxic"] == 1, 1 / rates[1], 1 / rates[0]))
+    toxic, ratios = _arrays(_ratios(sample.where(judged), model, "toxic"))
+    if len(np.unique(toxic)) < 2:
+        toxic, ratios = _arrays(_ratios(sample, model, "toxic"))
+    model.slope, model.shift = _calibrate(ratios, toxic.astype(float), np.where(toxic == 1, 1 / rates[1], 1 / rates[0]))
     return model
 
 
-def _keys(column: pd.Series) -> np.ndarray:
-    return column.to_numpy(np.int64).view(np.uint64)
+def _arrays(rows: DataFrame) -> list[np.ndarray]:
+    """Columns of a table of bounded size, brought to the driver as Arrow data."""
+    return [column.to_numpy() for column in rows.toArrow().columns]
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:

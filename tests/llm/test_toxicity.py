@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from skyband.llm import toxicity
-from skyband.llm.toxicity import EXPLAINED, fit, score_toxicity
+from skyband.llm.toxicity import EXPLAINED, PAIR_DISCOUNT, WORD_DISCOUNT, fit, score_toxicity
 
 RNG = np.random.default_rng(8)
 WORDS = [f"w{i}" for i in range(300)]
@@ -31,15 +31,14 @@ def direct_ratios(corpus: list[str], toxic: list[str], ordinary: list[str]) -> l
     pairs_of = lambda t: list(zip(["", *t.split()], t.split()))
     n_word, n_pair = Counter(w for t in corpus for w in t.split()), Counter(p for t in corpus for p in pairs_of(t))
     n = n_word.total()
-    discount = lambda c: (once := sum(v == 1 for v in c.values())) / max(1, once + 2 * sum(v == 2 for v in c.values()))
     likelihood = []
     for sample in (toxic, ordinary):
         pair = Counter(p for t in sample for p in set(pairs_of(t)))
         follows, size = Counter(w for _, w in pair), Counter()
         for (v, _), k in pair.items():
             size[v] += k
-        keep = lambda c, shared: {x: max(0.0, k - discount(c) - EXPLAINED * c.total() * shared[x] / n) for x, k in c.items()}
-        own_word, own_pair = keep(follows, n_word), keep(pair, n_pair)
+        keep = lambda c, shared, discount: {x: max(0.0, k - discount - EXPLAINED * c.total() * shared[x] / n) for x, k in c.items()}
+        own_word, own_pair = keep(follows, n_word, WORD_DISCOUNT), keep(pair, n_pair, PAIR_DISCOUNT)
         unknown = 1 - sum(own_word.values()) / follows.total()
         kept = Counter()
         for (v, _), k in own_pair.items():
@@ -71,7 +70,7 @@ def test_expression_seen_twice_raises_a_score(spark):
     toxic, ordinary = texts(40, "bad") + texts(2, "rare", "insult"), texts(200)
     plain = texts(1)[0]
     more = [plain, f"{plain} rare insult"]
-    docs = spark.createDataFrame(list(enumerate(toxic + ordinary + texts(500) + more)), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(toxic + ordinary + texts(2500) + more)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 42)) for i in range(242)], "doc_id long, toxic int")
     scores = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
-    assert scores[743] > scores[742]
+    assert scores[2743] > scores[2742]
