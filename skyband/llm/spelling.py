@@ -33,7 +33,7 @@ from skyband.llm.staging import Stage, text_bytes
 
 LETTERS = "A-Za-zÀ-ÿ"
 #: Different words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 150_000
 
 _BASE, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
