@@ -66,7 +66,8 @@ def test_ratios_equal_a_direct_count(spark, monkeypatch):
     assert got == pytest.approx(direct_ratios(corpus, toxic, ordinary), abs=1e-9)
 
 
-def test_expression_seen_twice_raises_a_score(spark):
+def test_expression_seen_twice_raises_a_score(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CURVE_SHARE", 1 << 40)
     toxic, ordinary = texts(40, "bad") + texts(2, "rare", "insult"), texts(200)
     plain = texts(1)[0]
     more = [plain, f"{plain} rare insult"]
