@@ -7,10 +7,8 @@
 * ``auto_sarima``: seasonal ARIMA (period 12) chosen by AIC with a stepwise
   search over p, q <= 2 and P, Q <= 1 (Hyndman and Khandakar, 2008). The
   order of differencing comes from a KPSS test (Kwiatkowski et al., 1992),
-  seasonal differencing from the strength of a classical seasonal
-  decomposition. Coefficients are fitted by two-stage regression
-  (Hannan and Rissanen, 1982) on the lags of the multiplicative model,
-  which keeps each fit a linear least-squares problem with no randomness.
+  seasonal differencing from a seasonal unit-root test (Osborn et al., 1988).
+  Coefficients are fitted by conditional least squares.
 """
 
 from __future__ import annotations
@@ -113,24 +111,31 @@ def choose_d(x: np.ndarray, max_d: int = 2) -> int:
     return d
 
 
-def seasonal_strength(x: np.ndarray, m: int = SEASON) -> float:
-    """1 - var(remainder) / var(seasonal + remainder) of a classical additive decomposition."""
-    n = len(x)
-    if n < 2 * m + 1:
-        return 0.0
-    kernel = np.r_[0.5, np.ones(m - 1), 0.5] / m
-    trend = np.convolve(x, kernel, mode="valid")
-    half = m // 2
-    detr = x[half:n - half] - trend
-    pos = (np.arange(half, n - half)) % m
-    means = np.array([detr[pos == k].mean() if np.any(pos == k) else 0.0 for k in range(m)])
-    means -= means.mean()
-    seasonal = means[pos]
-    rem = detr - seasonal
-    v = np.var(detr)
-    if v <= 0:
+#: 5% critical value of the seasonal unit-root test for monthly series, found by simulation.
+SEASONAL_CRITICAL_5PCT = -1.80
+
+
+def seasonal_root_stat(x: np.ndarray, m: int = SEASON) -> float:
+    """t-statistic of the seasonal unit-root regression (Osborn et al., 1988).
+
+    The twice differenced series is regressed on its seasonal and its regular
+    difference of the past. Near zero, last year's pattern persists; far below
+    zero, the series returns to its mean and needs no seasonal differencing.
+    """
+    yearly, monthly = x[m:] - x[:-m], np.diff(x)
+    both = np.diff(yearly)
+    if both @ both <= 1e-12 * (monthly @ monthly):
+        return 0.0  # each year repeats the one before
+    lags = min(3, len(both) // 12)
+    target, n = both[lags:], len(both) - lags
+    past = [yearly[lags:-1], monthly[lags:lags + n], *(both[lags - i:len(both) - i] for i in range(1, lags + 1))]
+    xs = np.column_stack(past)
+    coefs, _, rank, _ = np.linalg.lstsq(xs, target, rcond=None)
+    if rank < xs.shape[1] or n <= rank:
         return 0.0
-    return max(0.0, 1 - np.var(rem) / v)
+    error = target - xs @ coefs
+    spread = math.sqrt((error @ error) / (n - rank) * np.linalg.inv(xs.T @ xs)[1, 1])
+    return float(coefs[1] / spread) if spread > 0 else 0.0
 
 
 def difference(x: np.ndarray, d: int, big_d: int, m: int = SEASON) -> np.ndarray:
@@ -141,111 +146,133 @@ def difference(x: np.ndarray, d: int, big_d: int, m: int = SEASON) -> np.ndarray
     return x
 
 
-def _lags(p: int, big_p: int, m: int) -> list[int]:
-    """Lags of the expanded multiplicative polynomial (1 - ... B^p)(1 - ... B^mP)."""
-    out = set(range(1, p + 1))
-    for j in range(1, big_p + 1):
-        out.add(j * m)
-        out.update(j * m + i for i in range(1, p + 1))
-    return sorted(out)
+def _inverse(coefs: np.ndarray, n: int, step: int = 1) -> np.ndarray:
+    """First ``n`` terms of 1 / (1 + c1 B^step + c2 B^2step)."""
+    terms = np.zeros(n)
+    count = len(terms[::step])
+    if len(coefs) < 2:
+        terms[::step] = (-coefs.sum()) ** np.arange(count)
+        return terms
+    a, b = coefs.tolist()
+    last, before, found = 1.0, 0.0, [1.0]
+    for _ in range(count - 1):
+        last, before = -a * last - b * before, last
+        found.append(last)
+    terms[::step] = found
+    return terms
+
+
+def _filter(x: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return np.convolve(x, terms)[:len(x)]
 
 
-def _fit_arma(w: np.ndarray, order, m: int, with_const: bool):
-    """Two-stage regression fit of a subset ARMA with the lags of the seasonal model.
+def _shift(x: np.ndarray, by: int) -> np.ndarray:
+    return np.concatenate([np.zeros(by), x[:-by]]) if by < len(x) else np.zeros(len(x))
 
-    Returns (ar lags, ar coefs, ma lags, ma coefs, const, sigma2, n_params, residuals).
+
+def _dies_down(coefs: np.ndarray, limit: float = 0.99) -> bool:
+    """Whether x_t = c1 x_(t-1) + c2 x_(t-2) goes to zero from any start."""
+    a, b = (*coefs.tolist(), 0.0, 0.0)[:2]
+    return abs(b) < limit and abs(a) < limit * (1 - b)
+
+
+#: Steps of a fit while models are compared, and further ones for the model chosen.
+SEARCH_STEPS, FINAL_STEPS = 2, 50
+
+
+class SeasonalArma:
+    """(1 - ar B)(1 - seasonal_ar B^m)(w - mean) = (1 + ma B)(1 + seasonal_ma B^m) e, fitted to ``w``.
+
+    The sum of squared errors, given the first months and no errors before
+    them (Box and Jenkins, 1970), is minimised by damped Gauss-Newton steps
+    that keep the model stationary and invertible.
     """
-    p, q, big_p, big_q = order
-    ar_l, ma_l = _lags(p, big_p, m), _lags(q, big_q, m)
-    n = len(w)
-    start = max(ar_l + ma_l + [0])
-    # stage 1: long autoregression for residual estimates
-    if ma_l:
-        k = min(max(start + 2, 2 * m), n // 3)
-        if k < 1 or n - k < k + 5:
-            raise FitError("series too short for the moving-average terms")
-        xs = np.column_stack([np.ones(n - k)] + [w[k - j:n - j] for j in range(1, k + 1)])
-        beta, *_ = np.linalg.lstsq(xs, w[k:], rcond=None)
-        e = np.zeros(n)
-        e[k:] = w[k:] - xs @ beta
-        first = k + max(ma_l)
-    else:
-        e = np.zeros(n)
-        first = start
-    rows = n - first
-    n_params = len(ar_l) + len(ma_l) + (1 if with_const else 0)
-    if rows < n_params + 3:
-        raise FitError("not enough observations for the model")
-    cols = [w[first - j:n - j] for j in ar_l] + [e[first - j:n - j] for j in ma_l]
-    if with_const:
-        cols.append(np.ones(rows))
-    if not cols:
-        coefs = np.zeros(0)
-    else:
-        xs = np.column_stack(cols)
-        coefs, *_ = np.linalg.lstsq(xs, w[first:], rcond=None)
-    if not np.all(np.isfinite(coefs)):
-        raise FitError("non-finite coefficients")
-    ar = coefs[:len(ar_l)]
-    ma = coefs[len(ar_l):len(ar_l) + len(ma_l)]
-    const = float(coefs[-1]) if with_const else 0.0
-    # conditional-sum-of-squares residuals with the fitted coefficients: the
-    # autoregressive part is vectorised, only the moving-average part recurses
-    base = np.zeros(n)
-    base[start:] = w[start:] - const
-    for lag, c in zip(ar_l, ar):
-        base[start:] -= c * w[start - lag:n - lag]
-    resid = np.zeros(n)
-    if ma_l:
-        ma_pairs = list(zip(ma_l, ma.tolist()))
-        for t in range(start, n):
-            r = base[t]
-            for lag, c in ma_pairs:
-                r -= c * resid[t - lag]
-            resid[t] = r
-    else:
-        resid[start:] = base[start:]
-    used = resid[start:]
-    sigma2 = float(used @ used) / max(len(used), 1)
-    if not math.isfinite(sigma2):
-        raise FitError("non-finite error variance")
-    return ar_l, ar, ma_l, ma, const, sigma2, n_params, resid, len(used)
-
-
-def _aicc(resid: np.ndarray, n_params: int) -> float:
-    """Corrected AIC of a model from its residuals, which must cover the same months for all models compared."""
-    n, k = len(resid), n_params + 1
-    if n <= k + 1:
-        return math.inf
-    return n * math.log(max(float(resid @ resid) / n, 1e-300)) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
-
-
-def _is_stable(ar_lags, ar_coefs) -> bool:
-    """Whether forecasts of the autoregression die down: its characteristic roots lie inside the unit circle."""
-    if not len(ar_lags):
-        return True
-    poly = np.zeros(max(ar_lags) + 1)
-    poly[0] = 1.0
-    poly[list(ar_lags)] = -np.asarray(ar_coefs)
-    return bool(np.all(np.abs(np.roots(poly)) < 1.0))
-
-
-def _forecast_arma(w, resid, fit, horizon):
-    ar_l, ar, ma_l, ma, const = fit[:5]
-    hist = list(w)
-    errs = list(resid)
-    out = []
-    for _ in range(horizon):
-        pred = const
-        t = len(hist)
-        for lag, c in zip(ar_l, ar):
-            pred += c * hist[t - lag]
-        for lag, c in zip(ma_l, ma):
-            pred += c * (errs[t - lag] if t - lag < len(resid) else 0.0)
-        hist.append(pred)
-        errs.append(0.0)
-        out.append(pred)
-    return np.array(out)
+
+    def __init__(self, w: np.ndarray, order: tuple[int, int, int, int], m: int, with_mean: bool):
+        self.w, self.order, self.m, self.with_mean = w, order, m, with_mean
+        self.size = sum(order) + with_mean
+        if len(w) - order[0] - m * order[2] < self.size + 3:
+            raise FitError("not enough observations for the model")
+        self.params, self.damping = np.zeros(self.size), 1e-3
+        if with_mean:
+            self.params[-1] = w.mean()
+        self.errors, self._inverses = self._errors(self.params)
+        self.minimise(SEARCH_STEPS)
+
+    def _split(self, params: np.ndarray):
+        p, q, big_p, big_q = np.cumsum(self.order).tolist()
+        return params[:p], params[p:q], params[q:big_p], params[big_p:big_q], float(params[-1]) if self.with_mean else 0.0
+
+    def _errors(self, params: np.ndarray):
+        """Errors of the model and the two inverted moving averages behind them."""
+        ar, ma, seasonal_ar, seasonal_ma, mean = self._split(params)
+        x = self._without_past(self._without_past(self.w - mean, seasonal_ar, self.m), ar)
+        monthly, yearly = _inverse(ma, len(x)), _inverse(seasonal_ma, len(x), self.m)
+        both = _filter(monthly, yearly)
+        return _filter(x, both), (monthly, yearly, both)
+
+    @staticmethod
+    def _without_past(x: np.ndarray, coefs: np.ndarray, step: int = 1) -> np.ndarray:
+        first = step * len(coefs)
+        return x[first:] - sum(c * x[first - step * i:len(x) - step * i] for i, c in enumerate(coefs, 1))
+
+    def _slopes(self) -> np.ndarray:
+        """Derivative of each error by each parameter."""
+        ar, ma, seasonal_ar, seasonal_ma, mean = self._split(self.params)
+        monthly, yearly, both = self._inverses
+        x, m, errors = self.w - mean, self.m, self.errors
+        by_year = self._without_past(x, seasonal_ar, m)
+        columns = [-_filter(by_year[len(ar) - i:len(by_year) - i], both) for i in range(1, len(ar) + 1)]
+        columns += [-_shift(_filter(errors, monthly), i) for i in range(1, len(ma) + 1)]
+        columns += [-_filter(self._without_past(x[:-m], ar), both) for _ in seasonal_ar]
+        columns += [-_shift(_filter(errors, yearly), m) for _ in seasonal_ma]
+        if self.with_mean:
+            columns.append(-(1 - ar.sum()) * (1 - seasonal_ar.sum()) * np.cumsum(both))
+        return np.column_stack(columns)
+
+    def minimise(self, steps: int) -> None:
+        """Take up to ``steps`` steps towards the least sum of squares."""
+        best, slopes = float(self.errors @ self.errors), None
+        for _ in range(steps if self.size else 0):
+            if slopes is None:
+                slopes = self._slopes()
+                square, slope = slopes.T @ slopes, slopes.T @ self.errors
+            tried = self.params - np.linalg.solve(square + np.diag(self.damping * np.diag(square) + 1e-12), slope)
+            ar, ma, seasonal_ar, seasonal_ma, _ = self._split(tried)
+            total = math.inf
+            if _dies_down(ar) and _dies_down(-ma) and _dies_down(seasonal_ar) and _dies_down(-seasonal_ma):
+                errors, inverses = self._errors(tried)
+                total = float(errors @ errors)
+            if total < best:
+                gain, best, slopes = best - total, total, None
+                self.params, self.errors, self._inverses = tried, errors, inverses
+                self.damping /= 10
+                if gain <= 1e-6 * total:
+                    break
+            elif self.damping > 1e4:
+                break
+            else:
+                self.damping *= 10
+
+    def aicc(self, months: int) -> float:
+        """Corrected AIC over the last ``months``, which must be the same for all models compared."""
+        errors, k = self.errors[-months:], self.size + 1
+        if months <= k + 1 or len(errors) < months:
+            return math.inf
+        return months * math.log(max(float(errors @ errors) / months, 1e-300)) + 2 * k + 2 * k * (k + 1) / (months - k - 1)
+
+    def forecast(self, horizon: int) -> np.ndarray:
+        ar, ma, seasonal_ar, seasonal_ma, mean = self._split(self.params)
+        spaced = lambda coefs: np.concatenate([[1.0], *([*np.zeros(self.m - 1), c] for c in coefs)])
+        past = -np.convolve(np.r_[1.0, -ar], spaced(-seasonal_ar))[:0:-1]
+        shocks = np.convolve(np.r_[1.0, ma], spaced(seasonal_ma))[:0:-1]
+        n = len(self.w)
+        x = np.concatenate([self.w - mean, np.zeros(horizon)])
+        e = np.concatenate([np.zeros(len(shocks)), self.errors, np.zeros(horizon)])
+        at = len(shocks) + len(self.errors)
+        for h in range(horizon):
+            x[n + h] = past @ x[n + h - len(past):n + h] + shocks @ e[at + h - len(shocks):at + h]
+        return x[n:] + mean
 
 
 def _undifference(x: np.ndarray, fc: np.ndarray, d: int, big_d: int, m: int = SEASON) -> np.ndarray:
@@ -274,33 +301,31 @@ def auto_sarima(values, horizon: int = 24, m: int = SEASON) -> tuple[np.ndarray,
         raise FitError("seasonal ARIMA needs a full season of finite values")
     scale = float(np.max(np.abs(y))) or 1.0
     x = y / scale
-    big_d = 1 if len(x) >= 2 * m + 1 and seasonal_strength(x, m) > 0.64 else 0
+    big_d = int(len(x) >= 3 * m and seasonal_root_stat(x, m) > SEASONAL_CRITICAL_5PCT)
     d = choose_d(difference(x, 0, big_d, m), 2 - big_d if big_d else 2)
     w = difference(x, d, big_d, m)
     if len(w) < 6 or np.std(w) == 0 and d + big_d == 0:
         raise FitError("series too short or constant after differencing")
-    with_const = d + big_d <= 1
+    with_mean = d + big_d <= 1
     max_p = max_q = 2
     max_big = 1 if len(w) > 2 * m else 0
-    # the largest model has no residuals for its first months; leaving them out of
+    # the largest model has no errors for its first months; leaving them out of
     # every score compares all models on the same months
-    skip = max_p + m * max_big
-    cache: dict = {}
+    months = len(w) - max_p - m * max_big
+    fits: dict = {}
 
     def score(order):
-        if order in cache:
-            return cache[order]
-        try:
-            fit = _fit_arma(w, order, m, with_const)
-            res = (_aicc(fit[7][skip:], fit[6]), fit)
-        except (FitError, np.linalg.LinAlgError):
-            res = (math.inf, None)
-        cache[order] = res
-        return res
+        if order not in fits:
+            try:
+                model = SeasonalArma(w, order, m, with_mean)
+                fits[order] = model.aicc(months), model
+            except (FitError, np.linalg.LinAlgError):
+                fits[order] = math.inf, None
+        return fits[order][0]
 
     starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
     starts = [(min(p, max_p), min(q, max_q), min(a, max_big), min(b, max_big)) for p, q, a, b in starts]
-    best = min(starts, key=lambda o: score(o)[0])
+    best = min(starts, key=score)
     improved = True
     while improved:
         improved = False
@@ -312,13 +337,12 @@ def auto_sarima(values, horizon: int = 24, m: int = SEASON) -> tuple[np.ndarray,
         for o in neighbours:
             if not (0 <= o[0] <= max_p and 0 <= o[1] <= max_q and 0 <= o[2] <= max_big and 0 <= o[3] <= max_big):
                 continue
-            if score(o)[0] < score(best)[0] - 1e-9:
+            if score(o) < score(best) - 1e-9:
                 best, improved = o, True
-    ranked = sorted((v[0], o) for o, v in cache.items() if v[1] is not None and _is_stable(*v[1][:2]))
-    for _, order in ranked:
-        fit = cache[order][1]
-        fc_w = _forecast_arma(w, fit[7], fit, horizon)
-        fc = _undifference(x, fc_w, d, big_d, m) * scale
+    for _, order in sorted((value, order) for order, (value, model) in fits.items() if model is not None):
+        model = fits[order][1]
+        model.minimise(FINAL_STEPS)
+        fc = _undifference(x, model.forecast(horizon), d, big_d, m) * scale
         if np.all(np.isfinite(fc)):
             p, q, a, b = order
             return np.clip(fc, 0.0, None), (p, d, q, a, big_d, b)

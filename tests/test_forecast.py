@@ -7,7 +7,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from skyband.functions.timeseries import FitError, _ses_sse, auto_sarima, fit_ses
+from skyband.functions.timeseries import (FINAL_STEPS, SEASONAL_CRITICAL_5PCT, FitError, SeasonalArma, _ses_sse, auto_sarima, fit_ses,
+                                          seasonal_root_stat)
 from skyband.operators import forecast
 
 
@@ -65,6 +66,52 @@ def test_sarima_rejects_short_series():
         auto_sarima(np.ones(5), 24)
 
 
+def simulate(rng, n, ar=0.0, ma=0.0, seasonal_ar=0.0, seasonal_ma=0.0, mean=0.0):
+    """A made-up monthly series of the multiplicative model, by its recursion."""
+    e, x = rng.normal(size=n + 300), np.zeros(n + 300)
+    for t in range(13, n + 300):
+        x[t] = (ar * x[t - 1] + seasonal_ar * x[t - 12] - ar * seasonal_ar * x[t - 13]
+                + e[t] + ma * e[t - 1] + seasonal_ma * e[t - 12] + ma * seasonal_ma * e[t - 13])
+    return x[300:] + mean
+
+
+@pytest.mark.parametrize("order, known", [
+    ((1, 0, 0, 0), {"ar": 0.7}),
+    ((0, 1, 0, 1), {"ma": -0.5, "seasonal_ma": -0.6}),
+    ((1, 0, 1, 0), {"ar": 0.5, "seasonal_ar": 0.6}),
+    ((1, 1, 0, 1), {"ar": 0.6, "ma": 0.3, "seasonal_ma": 0.5}),
+])
+def test_least_squares_recovers_known_coefficients(order, known):
+    model = SeasonalArma(simulate(np.random.default_rng(3), 3000, mean=5.0, **known), order, 12, True)
+    model.minimise(FINAL_STEPS)
+    assert np.allclose(model.params[:-1], list(known.values()), atol=0.08)
+    assert model.params[-1] == pytest.approx(5.0, abs=0.5)
+
+
+def test_errors_follow_the_recursion_and_their_slopes_are_derivatives():
+    w = simulate(np.random.default_rng(4), 90, ar=0.5, seasonal_ma=0.3, mean=2.0)
+    model = SeasonalArma(w, (2, 2, 1, 1), 12, True)
+    a1, a2, m1, m2, big_a, big_m, mean = model.params
+    x, e = w - mean, np.zeros(90)
+    past = {1: a1, 2: a2, 12: big_a, 13: -a1 * big_a, 14: -a2 * big_a}
+    shocks = {1: m1, 2: m2, 12: big_m, 13: m1 * big_m, 14: m2 * big_m}
+    for t in range(14, 90):
+        e[t] = x[t] - sum(c * x[t - i] for i, c in past.items()) - sum(c * e[t - i] for i, c in shocks.items())
+    assert np.allclose(model.errors, e[14:])
+    nudged = [(model._errors(model.params + h)[0] - model._errors(model.params - h)[0]) / 2e-6 for h in np.eye(7) * 1e-6]
+    assert np.allclose(model._slopes(), np.column_stack(nudged), atol=1e-6)
+
+
+def test_seasonal_root_is_told_from_a_stationary_series():
+    rng = np.random.default_rng(5)
+    differenced = {"root": 0, "stationary": 0, "walk": 0}
+    for _ in range(200):
+        yearly_walk = np.cumsum(rng.normal(size=(20, 12)), axis=0).ravel()[-120:]
+        for name, x in [("root", yearly_walk), ("stationary", simulate(rng, 120, ar=0.5)), ("walk", np.cumsum(rng.normal(size=120)))]:
+            differenced[name] += seasonal_root_stat(x) > SEASONAL_CRITICAL_5PCT
+    assert differenced["root"] >= 180 and differenced["stationary"] <= 10 and differenced["walk"] <= 10
+
+
 def _series(spark, values_by_key):
     rows = []
     for key, values in values_by_key.items():
