@@ -17,6 +17,8 @@ from skyband.llm.staging import Stage
 
 #: Bits for each dimension.
 BITS = 5
+#: A text is common if it makes up more than one in this many rows.
+COMMON = 1000
 
 
 def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
@@ -53,31 +55,59 @@ def _string_cell(column: str, low: str | None, high: str | None, bits: int) -> C
     return F.coalesce(F.floor((own - value(low)) * (1 << bits) / spread), F.lit(0))
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+    """``rows`` with their group's values; no task gets all rows of a very common text.
+
+    Fewer than ``COMMON`` texts can each make up more than one in ``COMMON``
+    rows, so those are sent to the rows, and only the rest is shuffled.
+    """
+    is_common = F.col("n") * COMMON > total
+    common = F.broadcast(groups.where(is_common).drop("n"))
+    rest = rows.join(common.select("content"), "content", "left_anti")
+    return rows.join(common, "content").unionByName(rest.join(groups.where(~is_common).drop("n"), "content"))
+
+
+def _cuts(numbered: DataFrame, total: int, shards: int, unevenness: float) -> list[float]:
+    """Where each shard begins, in bytes along the curve: at the edge of a text's copies if one is near enough."""
+    share = total / shards
+    start = F.col("upto") - F.col("size")
+    crossed = numbered.where(F.floor(F.col("upto") / share) > F.floor(start / share)).select("content").distinct()
+    edges = numbered.join(F.broadcast(crossed), "content").groupBy("content") \
+        .agg(F.min(start).alias("start"), F.max("upto").alias("end")).collect()
+    cuts = [0.0]
+    for target in (i * share for i in range(1, shards)):
+        near = [e for g in edges if g["start"] <= target <= g["end"] for e in (g["start"], g["end"])]
+        edge = min(near, key=lambda e: abs(e - target), default=target)
+        cuts.append(float(edge if abs(edge - target) <= unevenness * share / 2 else target))
+    return cuts
+
+
 def hilbert_shards(docs: DataFrame, shards: int = 8, columns: tuple[str, ...] = ("lang", "source"),
-                   whole_share: float = 0.01) -> DataFrame:
+                   unevenness: float = 0.01) -> DataFrame:
     """Shard and slot of every row of ``docs``, with near equal bytes in each shard.
 
     The dimensions are the size of the text and the string ``columns``. Rows
-    with equal texts lie together, at the cell of their smallest metadata, and
-    go to one shard, unless they hold more than ``whole_share`` of a shard's
-    bytes: such groups are cut where the sizes ask for it. Returns ``doc_id``,
-    ``size`` (UTF-8 bytes and one more; a null text has 1), ``text_crc32``,
-    ``shard`` and ``slot`` (gapless from 0 in each shard, in curve order).
+    with equal texts lie together, at the cell of their smallest metadata.
+    Where a shard's end falls among them, it moves to their nearest edge if
+    that changes no shard by more than the share ``unevenness`` of its bytes;
+    otherwise the copies are cut there. Returns ``doc_id``, ``size`` (UTF-8
+    bytes and one more; a null text has 1), ``text_crc32``, ``shard`` and
+    ``slot`` (gapless from 0 in each shard, in curve order).
     """
     stage = Stage(docs.sparkSession, "hilbert-shards")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = stage(docs.select("doc_id", (F.octet_length(data) + 1).cast("long").alias("size"),
                              F.crc32(data).alias("text_crc32"), F.xxhash64(data).alias("content"), *columns), "rows")
     bounds = rows.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)),
-                      F.sum("size").alias("total")).first()
-    groups = rows.groupBy("content").agg(F.first("size").alias("one"), F.sum("size").alias("group_size"),
+                      F.coalesce(F.sum("size"), F.lit(1)).alias("total"), F.count(F.lit(1)).alias("n")).first()
+    groups = rows.groupBy("content").agg(F.first("size").alias("one"), F.count(F.lit(1)).alias("n"),
                                          *(F.min(c).alias(c) for c in columns))
     cells = [F.least(F.floor(F.log2("one")), F.lit((1 << BITS) - 1)),
              *(_string_cell(c, bounds[f"min_{c}"], bounds[f"max_{c}"], BITS) for c in columns)]
-    groups = groups.select("content", "group_size", hilbert_index(cells).alias("curve"))
+    groups = stage(groups.select("content", "n", hilbert_index(cells).alias("curve")), "groups")
 
     order = ["curve", "content", "doc_id", "row"]
-    placed = rows.drop(*columns).withColumn("row", F.monotonically_increasing_id()).join(groups, "content")
+    placed = _with_group(rows.drop(*columns).withColumn("row", F.monotonically_increasing_id()), groups, bounds["n"])
     placed = stage(placed.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ordered")
     parts = placed.groupBy("part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,14 +117,11 @@ def hilbert_shards(docs: DataFrame, shards: int = 8, columns: tuple[str, ...] =
     numbered = placed.withColumns({"upto": F.sum("size").over(so_far), "nth": F.row_number().over(here)}) \
         .join(F.broadcast(parts), "part") \
         .withColumns({"upto": F.col("upto") + F.col("bytes_before"), "nth": F.col("nth") + F.col("n_before")})
-    numbered = stage(numbered.select("doc_id", "size", "text_crc32", "content", "group_size", "upto", "nth"), "numbered")
-
-    share = (bounds["total"] or 1) / shards
-    starts = numbered.groupBy("content").agg(F.min(F.col("upto") - F.col("size")).alias("start"))
-    whole = F.col("group_size") <= share * whole_share
-    middle = F.when(whole, F.col("start") + F.col("group_size") / 2).otherwise(F.col("upto") - F.col("size") / 2)
-    dealt = stage(numbered.join(starts, "content").withColumn(
-        "shard", F.least(F.floor(middle / share), F.lit(shards - 1)).cast("int")), "dealt")
+    numbered = stage(numbered.select("doc_id", "size", "text_crc32", "content", "upto", "nth"), "numbered")
+
+    cuts = F.array(*map(F.lit, _cuts(numbered, bounds["total"], shards, unevenness)))
+    middle = F.col("upto") - F.col("size") / 2
+    dealt = numbered.withColumn("shard", F.size(F.filter(cuts, lambda cut: cut <= middle)) - 1)
     first = dealt.groupBy("shard").agg(F.min("nth").alias("first"))
     return dealt.join(F.broadcast(first), "shard").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("nth") - F.col("first")).alias("slot"))

@@ -139,6 +139,17 @@ def test_shards_are_even_and_whole(spark):
     assert hilbert_shards(documents(spark, texts).limit(0)).collect() == []
 
 
+def test_copies_are_cut_only_where_sizes_ask_for_it(spark):
+    docs = documents(spark, [f"text {i % 20 + 10}" for i in range(1000)])
+    whole = hilbert_shards(docs, unevenness=1).collect()
+    shards = {}
+    for r in whole:
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+    assert len(shards) == 20 and all(len(s) == 1 for s in shards.values())
+    even = np.bincount([r.shard for r in hilbert_shards(docs, unevenness=0).collect()])
+    assert even.tolist() == [125] * 8
+
+
 def test_licenses(spark):
     mit = dict(reversed(KNOWN_TEXTS[:1]))["MIT"]
     variant = "THE MIT LICENCE (MIT)\n\nCopyright (c) 2020 Some One\nAll rights reserved.\n\n" + mit.replace("\n", " ").upper()
