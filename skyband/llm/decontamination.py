@@ -15,14 +15,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyband.llm.staging import Stage, same
+from skyband.llm.staging import Stage, row_identity, same
 
 #: Word positions that a seed looks at (1) or ignores (0). Between them the masks find an overlap of 13 words or
 #: more even if every fifth word of it is replaced; ``short_mask`` serves the item lengths at which they miss some.
 MASKS = ("111101", "110111")
 SHORT_ITEMS = (1, 2, 3, 4, 5, 6, 7, 10, 11, 12)
-#: Benchmark seeds are sent to every executor up to this many, and shuffled beyond.
-BROADCAST_SEEDS = 500_000
 
 
 def word_codes(text: Column) -> Column:
@@ -48,15 +46,14 @@ def seeds(codes: Column, masks: tuple[str, ...] = MASKS) -> Column:
 
 
 def _hits(read: DataFrame, items: DataFrame, masks: tuple[str, ...], keys_stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Where in a document an item may begin (``first_word``), by equal seeds of the two."""
+    """Where in a document an item of so many ``words`` may begin (``first_word``), by equal seeds of the two."""
     span = max(map(len, masks))
-    keys = items.select("item_id", "item", F.posexplode(seeds(F.col("item"), masks)).alias("at", "seed")) \
-        .select("seed", "item_id", (F.col("at") % (F.size("item") - span + 1)).alias("item_at"))
-    keys = keys_stage(keys)
+    keys = items.select("item_id", "item", F.size("item").alias("words"), F.posexplode(seeds(F.col("item"), masks)).alias("at", "seed")) \
+        .select("seed", "item_id", "words", (F.col("at") % (F.col("words") - span + 1)).alias("item_at"))
     return read.select("doc_id", "version", (F.size("codes") - span + 1).alias("n"),
                        F.posexplode(seeds(F.col("codes"), masks)).alias("at", "seed")) \
-        .join(F.broadcast(keys) if keys.count() <= BROADCAST_SEEDS else keys, "seed") \
-        .select("doc_id", "version", "item_id", (F.col("at") % F.col("n") - F.col("item_at")).alias("first_word"))
+        .join(keys_stage(keys), "seed") \
+        .select("doc_id", "version", "item_id", "words", (F.col("at") % F.col("n") - F.col("item_at")).alias("first_word"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13,
@@ -66,8 +63,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     They overlap if, aligned word by word, some stretch of ``min_words`` words
     (the whole item, if shorter) agrees in at least the share ``similarity``.
     Returns ``doc_id``, ``item_id``, ``item_words``, ``matched_words`` (of the
-    best alignment) and ``first_word`` (where the item's first word falls in
-    the document). Items of up to four words must stand there whole. Items and
+    best alignment), ``first_word`` (where the item's first word falls in the
+    document) and ``version`` (hash of the text, which tells texts under one id
+    apart). Items of up to four words must stand there whole. Items and
     texts without words have no overlaps. Repeated rows give one row. Columns
     other than the ids and texts are ignored.
     """
@@ -85,35 +83,30 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     hits = hits.distinct()
     hits = stage(hits, "hits")
 
-    if items.count() <= BROADCAST_SEEDS:
-        items = F.broadcast(items)
-    proposed = hits.join(items, same(hits["item_id"], items["item_id"])).drop(items["item_id"]) \
-        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("item_id", "first_word", "item")).alias("proposed")) \
-        .withColumnsRenamed({"doc_id": "_id", "version": "_version"})
-    text = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    met = text.join(proposed, same(F.col("doc_id"), F.col("_id")) & (F.col("version") == F.col("_version")))
-
-    def compare(codes: Column, hit: Column) -> Column:
-        agree = F.transform(hit["item"], lambda c, i: F.when(
-            F.get(codes, hit["first_word"] + i) == c, 1).otherwise(0))
-        return F.struct(hit["item_id"].alias("item_id"), hit["first_word"].alias("first_word"), agree.alias("agree"))
-
-    compared = F.transform(F.array(word_codes(F.col("text"))),
-                           lambda codes: F.transform("proposed", lambda hit: compare(codes, hit)))[0]
-    rows = met.select("doc_id", F.inline(compared))
-    size = F.least(F.lit(min_words), F.size("agree"))
+    proposed = hits.groupBy("doc_id", "version").agg(F.collect_list(F.struct("item_id", "first_word", "words")).alias("proposed")) \
+        .select(F.struct("doc_id", "version").alias("row"), "proposed")
+    met = docs.select(row_identity().alias("row"), "text").join(proposed, "row")
+
+    def cut(codes: Column, hit: Column) -> Column:
+        stretch = F.transform(F.sequence(F.lit(0), hit["words"] - 1), lambda i: F.get(codes, hit["first_word"] + i))
+        return F.struct(hit["item_id"].alias("item_id"), hit["first_word"].alias("first_word"), stretch.alias("stretch"))
+
+    stretches = F.transform(F.array(word_codes(F.col("text"))),
+                            lambda codes: F.transform("proposed", lambda hit: cut(codes, hit)))[0]
+    rows = met.select("row.*", F.inline(stretches)) \
+        .join(items.withColumnRenamed("item_id", "_item"), same(F.col("item_id"), F.col("_item")) & (F.size("stretch") == words)) \
+        .withColumn("agree", F.zip_with("item", "stretch", lambda a, b: F.when(a == b, 1).otherwise(0)))
+    size = F.least(F.lit(min_words), words)
     total = lambda x: F.aggregate(x, F.lit(0), lambda a, b: a + b)
-    enough = F.exists(F.sequence(F.lit(1), F.size("agree") - size + 1),
+    enough = F.exists(F.sequence(F.lit(1), words - size + 1),
                       lambda i: total(F.slice("agree", i, size)) >= size * similarity)
     return rows.where(enough) \
-        .select("doc_id", "item_id", F.size("agree").alias("item_words"), total(F.col("agree")).alias("matched_words"),
-                "first_word") \
-        .groupBy("doc_id", "item_id", "item_words") \
-        .agg(F.max(F.struct("matched_words", -F.col("first_word"))).alias("best")) \
-        .select("doc_id", "item_id", "item_words", "best.matched_words", (-F.col("best.col2")).alias("first_word"))
+        .groupBy("doc_id", "version", "item_id", words.alias("item_words")) \
+        .agg(F.max(F.struct(total(F.col("agree")).alias("matched_words"), (-F.col("first_word")).alias("back"))).alias("best")) \
+        .select("doc_id", "item_id", "item_words", "best.matched_words", (-F.col("best.back")).alias("first_word"), "version")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that overlap with a benchmark item; rows without a ``doc_id`` stay."""
-    found = benchmark_overlaps(docs, benchmark, min_words, similarity).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the rows whose text overlaps with a benchmark item; other texts under the same ``doc_id`` stay."""
+    found = benchmark_overlaps(docs, benchmark, min_words, similarity).select(F.struct("doc_id", "version").alias("_row")).distinct()
+    return docs.withColumn("_row", row_identity()).join(found, "_row", "left_anti").drop("_row")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyband.llm.components import connected_components
-from skyband.llm.staging import Stage, text_bytes
+from skyband.llm.staging import Stage, row_identity, text_bytes
 
 #: Fingerprints per shard that the tree aims at.
 SHARD_ROWS = 4096
@@ -60,15 +60,15 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every row."""
+    """``doc_id``, ``version`` (hash of the text) and ``fp`` (the fingerprint as a signed long) of every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            fps = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(2)), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(fps.view(np.int64))], ["doc_id", "version", "fp"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_bytes()).mapInArrow(compute, f"doc_id {kind}, fp long")
+    return docs.select("doc_id", F.xxhash64("text"), text_bytes()).mapInArrow(compute, f"doc_id {kind}, version long, fp long")
 
 
 def _distance(x: np.ndarray, y) -> np.ndarray:
@@ -169,6 +169,20 @@ def link_fingerprints(distinct: DataFrame, radius: int, stage: Stage, shard_rows
     return dealt.groupBy("shard").applyInPandas(search, "a long, b long")
 
 
+def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``doc_id``, ``version`` and ``fp`` of every row, and the ``first`` row of its group (ids before none, then by text hash)."""
+    stage = Stage(docs.sparkSession, "near-duplicates")
+    prints = stage(fingerprints(docs, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version"))
+    distinct = stage(prints.groupBy("fp").agg(first.alias("first")), "distinct")
+    roots = connected_components(link_fingerprints(distinct, radius, stage), stage)
+    member = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left") \
+        .select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    member = stage(member, "members")
+    names = member.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(stage(member.drop("first").join(names, "root").select("fp", "first"), "groups"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
@@ -178,31 +192,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     one ``doc_id`` each give a row. Rows without a ``doc_id`` take part, but
     never name a group unless no member has an id. Other columns are ignored.
     """
-    stage = Stage(docs.sparkSession, "near-duplicates")
-    prints = stage(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
-    roots = connected_components(link_fingerprints(distinct, radius, stage), stage)
-    member = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left") \
-        .select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    member = stage(member, "members")
-    names = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stage(member.join(names, "root").select("fp", "component_id"), "groups")
-    return prints.join(groups, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    return _members(docs, shingle_words, radius).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group: that with the smallest ``doc_id``, or any id rather than none.
 
-    A row repeated under one ``doc_id`` stays once. Rows without a ``doc_id``
-    cannot be told apart afterwards and all stay.
+    Different texts under one ``doc_id``, or without one, are documents of
+    their own. Rows that agree in both are one document, which stays once.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return one_row_per_id(docs.join(copies, "doc_id", "left_anti"))
-
-
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """One row of each ``doc_id``; rows without one all stay."""
-    row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.withColumn("_row", row).dropDuplicates(["doc_id", "_row"]).drop("_row")
+    row = F.struct("doc_id", "version")
+    copies = _members(docs, shingle_words, radius).where(row != F.struct("first.doc_id", "first.version")) \
+        .select(row.alias("_row")).distinct()
+    return docs.withColumn("_row", row_identity()).join(copies, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")

@@ -31,6 +31,11 @@ def text_bytes(column: str | Column = "text") -> Column:
     return F.coalesce(c.cast("binary"), F.lit(b""))
 
 
+def row_identity() -> Column:
+    """Id and text hash of a row as one join key; it tells texts under one id or without an id apart, and is never null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("version"))
+
+
 def same(left: Column, right: Column) -> Column:
     """Equality under which null equals null."""
     return left.eqNullSafe(right)

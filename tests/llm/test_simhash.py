@@ -56,7 +56,7 @@ def test_groups_equal_all_pairs(spark, odd_docs):
 
 
 def test_one_document_of_each_group_stays(spark, odd_docs):
-    rows = [*odd_docs, odd_docs[-1], (None, "without an id", None)]
+    rows = [*odd_docs, odd_docs[-1], (None, "without an id", None), (None, "without an id", None), (None, "One", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, fp string")
     left = drop_near_duplicates(df)
     groups = plain_groups([(i, plain_fingerprint(t)) for i, t, _ in odd_docs])
@@ -64,6 +64,13 @@ def test_one_document_of_each_group_stays(spark, odd_docs):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in left.collect()) == sorted([-1, *set(groups.values())])
 
 
+def test_texts_under_one_id_are_told_apart(spark):
+    long = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, long), (1, "another text under this id"), (2, long), (2, "a third text"), (None, long), (None, "a fourth text")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in left} == {rows[0], rows[1], rows[3], rows[5]} and len(left) == 4
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(df).collect() == []

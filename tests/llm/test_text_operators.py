@@ -100,6 +100,14 @@ def test_benchmark_passages_are_found(spark):
     assert benchmark_overlaps(df.limit(0), bench).collect() == benchmark_overlaps(df, bench.limit(0)).collect() == []
 
 
+def test_only_the_text_with_the_passage_goes(spark):
+    item = prose(20)
+    bench = spark.createDataFrame([(None, item)], "item_id long, text string")
+    rows = [(1, f"{prose(9)} {item}"), (1, prose(30)), (None, item), (None, prose(30)), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in drop_contaminated(df, bench).collect()} == {rows[1], rows[3], rows[4]}
+
+
 def test_short_items_with_every_allowed_replacement(spark):
     """Items of 1 to 13 words, each in texts with every set of words replaced that leaves four in five."""
     vocabulary = [f"item{i}" for i in range(200)]
