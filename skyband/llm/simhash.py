@@ -204,5 +204,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     row = F.struct("doc_id", "version")
     copies = _members(docs, shingle_words, radius).where(row != F.struct("first.doc_id", "first.version")) \
-        .select(row.alias("_row")).distinct()
-    return docs.withColumn("_row", row_identity()).join(copies, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
+        .select(F.struct("doc_id", F.coalesce("version", F.lit(0)).alias("version")).alias("_row")).distinct()
+    # a merge join on keys of one type (hashes are never null) deals the texts as dropDuplicates needs them: one shuffle
+    return docs.withColumn("_row", row_identity()).join(copies.hint("merge"), "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
