@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from skyband.functions.timeseries import auto_sarima
+from skyband.operators import prepare
 from skyband.operators.planning import FEATURES, cluster_airports
 from skyband.plans import queries as q
 from skyband.plans.pipeline import prepared, use_monthly_fact
@@ -114,3 +115,10 @@ def test_changed_reports_are_read_again(spark, sf0001, tmp_path):
     for year in (2022, 2023):
         traffic.where(f"year = {year}").write.mode("append").parquet(str(tmp_path / "airport_traffic.parquet"))
         assert prepared(spark, str(tmp_path)).monthly_fact.agg({"year": "max"}).first()[0] == year
+
+
+def test_reports_are_not_sorted_before_they_are_dealt(spark, sf0001):
+    """Nearly all reports differ, so aggregating them before the first shuffle would sort and spill the whole table."""
+    fact = prepare.ingest_traffic_monthly(load_tables(spark, sf0001).airport_traffic)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
