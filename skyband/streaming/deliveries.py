@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyband.domain import DEFAULT_LIMITS, band_label, check_limits
-from skyband.operators.prepare import AIRPORT_YEAR, FACT_KEY, aggregate_reports, clean_reports
+from skyband.operators.prepare import AIRPORT_YEAR, FACT_KEY, clean_reports
 from skyband.sources.tables import AIRPORT_TRAFFIC_SCHEMA
 
 LEDGER_SCHEMA = ("record_id long, airport string, aircraft string, movements long, pax long, category string, "
@@ -84,7 +84,10 @@ class DeliveryStore:
 
     def replace(self, rows: DataFrame, name: str, parts: list[str]) -> None:
         """Write the partitions that ``rows`` covers in place of the stored ones; others stay."""
-        (rows.repartition(*parts, _writer("airport")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._write(rows.repartition(*parts, _writer("airport")), name, parts)
+
+    def _write(self, rows: DataFrame, name: str, parts: list[str]) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(f"{self.root}/{name}"))
 
     def enter(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -101,24 +104,35 @@ class DeliveryStore:
 class MonthlyFactStore(DeliveryStore):
     """The monthly fact (``fact``) and the observed traffic per airport and year (``annual``)."""
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one delivery; safe to call again with the latest batch."""
+    @property
+    def fact_path(self) -> str:
+        return f"{self.root}/fact"
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Add one delivery; safe to call again with the latest batch. Without a number it is a new batch."""
+        if batch_id is None:
+            latest = self.read("ledger", LEDGER_SCHEMA).agg(F.max("batch")).first()[0]
+            batch_id = 0 if latest is None else latest + 1
         new = self.enter(batch, batch_id)
-        monthly = aggregate_reports(new.select("record_id", *FACT_KEY, "movements", "pax", "category"))
-        self._add(monthly, "fact", FACT_SCHEMA, FACT_KEY, ["year", "month"], batch_id)
-        annual = monthly.groupBy(*AIRPORT_YEAR).agg(*(F.sum(c).alias(c) for c in ("pax", "movements", "reports")))
+        counts = new.select(*FACT_KEY, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("movements", "pax")), "category",
+                            F.lit(1).cast("long").alias("reports"))
+        self._add(counts, "fact", FACT_SCHEMA, FACT_KEY, ["year", "month"], batch_id)
+        annual = counts.groupBy(*AIRPORT_YEAR).agg(*(F.sum(c).alias(c) for c in ("pax", "movements", "reports")))
         self._add(annual, "annual", ANNUAL_SCHEMA, AIRPORT_YEAR, ["year"], batch_id)
 
     def _add(self, added: DataFrame, name: str, schema: str, key: list[str], parts: list[str], batch_id: int) -> None:
-        """Add counts by key to the partitions that have not had this batch yet."""
+        """Add counts to those of their keys, in the partitions that have not had this batch yet.
+
+        Rows are dealt to the tasks that write them before they are added up, so they are shuffled once.
+        """
         touched = [tuple(r) for r in added.select(*parts).distinct().collect()]
         stored = self.read(name, f"{schema}, batch long").where(_either(parts, touched))
         done = {tuple(r) for r in stored.where(F.col("batch") >= batch_id).select(*parts).distinct().collect()}
         todo = _either(parts, [part for part in touched if part not in done])
         rows = stored.drop("batch").unionByName(added.select(*_columns(schema))).where(todo)
         totals = [(F.max if c == "category" else F.sum)(c).alias(c) for c in _columns(schema) if c not in key]
-        rows = rows.groupBy(*key).agg(*totals).withColumn("batch", F.lit(batch_id).cast("long"))
-        self.replace(rows.select(*_columns(schema), "batch"), name, parts)
+        rows = rows.withColumn("writer", _writer("airport")).repartition(*parts, "writer").groupBy(*key, "writer").agg(*totals)
+        self._write(rows.select(*_columns(schema), F.lit(batch_id).cast("long").alias("batch")), name, parts)
 
     def monthly_fact(self) -> DataFrame:
         return self.read("fact", FACT_SCHEMA).select(*_columns(FACT_SCHEMA))

@@ -105,3 +105,22 @@ def test_band_crossings_in_mixed_order(spark, request, which):
         part.repartition(2).write.parquet(f"{landing}/{name}")
         store = run_band_crossings(spark, f"{landing}/*", state, max_files_per_trigger=1)
     assert_same_rows(store.crossings(), folder, BAND_CROSSINGS_SQL)
+
+
+def _written_plans(store, method):
+    """Plans of the rows that the store hands to ``method``, by table."""
+    plans, write = {}, getattr(store, method)
+
+    def noted(rows, name, parts):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, name, parts)
+
+    setattr(store, method, noted)
+    return plans
+
+
+def test_counts_are_shuffled_once_on_their_way_to_the_fact(spark):
+    store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-"))
+    plans = _written_plans(store, "_write")
+    store.merge(spark.createDataFrame([traffic_row(1, "QAAAAA", "A320", 2024, 2, 10, 1000, "4C")], AIRPORT_TRAFFIC_SCHEMA), 0)
+    assert plans["fact"].count("Exchange") == 1
