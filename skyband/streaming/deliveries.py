@@ -92,8 +92,10 @@ class DeliveryStore:
 
     def enter(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Enter the reports that no earlier batch brought in the ledger and return them."""
-        reports = clean_reports(batch, keep=("loaded_at",)).dropDuplicates(["record_id"])
-        months = [tuple(r) for r in reports.select("year", "month").distinct().collect()]
+        copies = clean_reports(batch, keep=("loaded_at",))
+        months = [tuple(r) for r in copies.select("year", "month").distinct().collect()]
+        # dealt first: nearly all are different, so looking for copies before the shuffle would only sort the batch
+        reports = copies.repartition("record_id").dropDuplicates(["record_id"])
         ledger = self.read("ledger", LEDGER_SCHEMA)
         seen = ledger.where(_either(["year", "month"], months) & (F.col("batch") < batch_id)).select("record_id")
         new = reports.join(seen, "record_id", "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
@@ -145,18 +147,19 @@ def band_crossings(reports: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
     """The report with which each airport's passengers of a year first reached each band limit.
 
     Passengers add up in the order of ``loaded_at``, then ``record_id``. Totals
-    of whole days are added up first, then the reports within a day, so the
-    reports of one large airport are spread over as many tasks as it has days.
+    of whole months of loading are added up first, then the reports within one,
+    so the reports of one large airport are spread over as many tasks as it has
+    such months, and the totals are few.
     """
     limits = check_limits(limits)
-    reports = reports.select(*AIRPORT_YEAR, "record_id", "loaded_at", F.to_date("loaded_at").alias("day"),
+    reports = reports.select(*AIRPORT_YEAR, "record_id", "loaded_at", F.trunc("loaded_at", "month").alias("loaded_in"),
                              F.coalesce("pax", F.lit(0)).alias("pax"))
-    days = reports.groupBy(*AIRPORT_YEAR, "day").agg(F.sum("pax").alias("day_pax"))
-    earlier = Window.partitionBy(*AIRPORT_YEAR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*AIRPORT_YEAR, "day", F.coalesce(F.sum("day_pax").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*AIRPORT_YEAR, "day").orderBy("loaded_at", "record_id") \
+    months = reports.groupBy(*AIRPORT_YEAR, "loaded_in").agg(F.sum("pax").alias("sum_pax"))
+    earlier = Window.partitionBy(*AIRPORT_YEAR).orderBy("loaded_in").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(*AIRPORT_YEAR, "loaded_in", F.coalesce(F.sum("sum_pax").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(*AIRPORT_YEAR, "loaded_in").orderBy("loaded_at", "record_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = reports.withColumn("so_far", F.sum("pax").over(within)).join(days, [*AIRPORT_YEAR, "day"]) \
+    totals = reports.withColumn("so_far", F.sum("pax").over(within)).join(months, [*AIRPORT_YEAR, "loaded_in"]) \
         .select(*AIRPORT_YEAR, F.struct(F.col("loaded_at").alias("crossed_at"), "record_id",
                                         (F.col("before") + F.col("so_far")).alias("pax")).alias("at"))
     firsts = totals.groupBy(*AIRPORT_YEAR).agg(

@@ -4,6 +4,7 @@ end in the same monthly fact and yearly figures as the batch job."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -119,6 +120,13 @@ def _written_plans(store, method):
     return plans
 
 
+def test_a_batch_is_dealt_before_copies_are_looked_for(spark):
+    store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-"))
+    plans = _written_plans(store, "replace")
+    store.merge(spark.createDataFrame([traffic_row(1, "QAAAAA", "A320", 2024, 2, 10, 1000, "4C")], AIRPORT_TRAFFIC_SCHEMA), 0)
+    assert re.search(r"partial_first.*\n(.*Sort .*\n)?.*Exchange hashpartitioning\(record_id", plans["ledger"])
+
+
 def test_counts_are_shuffled_once_on_their_way_to_the_fact(spark):
     store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-"))
     plans = _written_plans(store, "_write")
