@@ -2,10 +2,9 @@
 
 Series are long rows (keys..., month_start, value). Short or all-zero series
 get the recent-mean forecast, computed with built-in aggregates. Every other
-series is fitted in Python workers by ``applyInPandas`` grouped by its key:
-Spark shuffles the series by key, so each task fits its own keys and no key
-ever holds more rows than the months on file. Each forecast starts after its
-own series' last month.
+series is packed into one row, never larger than the months on file, and fitted
+in Python workers: Spark deals the series to tasks by key, and each task fits
+many at once. Each forecast starts after its own series' last month.
 
 Fallback chain of ``forecast_by_key``: recent mean (fewer than 12 values or a
 zero sum) -> seasonal ARIMA -> exponential smoothing -> overall mean.
@@ -13,15 +12,13 @@ zero sum) -> seasonal ARIMA -> exponential smoothing -> overall mean.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyband.functions.timeseries import FitError, auto_sarima, fit_ses
+from skyband.functions.timeseries import FitError, auto_sarimas, fit_ses
 from skyband.operators.shares import series_sql
 
 HORIZON = 24
@@ -112,23 +109,6 @@ def forecast_overall_mean(series: DataFrame, keys: list[str], horizon: int = HOR
     return _steps(as_packed(series, keys), keys, "overall_mean", horizon)
 
 
-def _out_schema(series: DataFrame, keys: list[str], with_method: bool) -> T.StructType:
-    fields = [series.schema[k] for k in keys] + [
-        T.StructField("month_start", T.DateType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-    if with_method:
-        fields.append(T.StructField("method", T.StringType()))
-    return T.StructType(fields)
-
-
-def _future(last, horizon: int) -> list:
-    """The ``horizon`` month starts after the month of ``last``."""
-    first = last.year * 12 + last.month - 1
-    return [dt.date((first + s) // 12, (first + s) % 12 + 1, 1) for s in range(1, horizon + 1)]
-
-
 def spread_fits(packed: DataFrame, keys: list[str]) -> DataFrame:
     """Packed series dealt to enough tasks to fit models on every core.
 
@@ -139,75 +119,69 @@ def spread_fits(packed: DataFrame, keys: list[str]) -> DataFrame:
     spark = packed.sparkSession
     parts = max(spark.sparkContext.defaultParallelism * FIT_TASKS_PER_CORE,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return packed.repartition(parts, *keys)
+    # dealt by a hash: the series lie by key already, and Spark would leave out an exchange that repeats this
+    return packed.repartition(parts, F.xxhash64(*keys))
 
 
-def _fit_packed(packed: DataFrame, keys: list[str], horizon: int, fitter, with_method: bool) -> DataFrame:
-    """Fit each packed series with ``fitter`` in Python workers, a batch of series at a time.
+def _fit_packed(packed: DataFrame, keys: list[str], horizon: int, fitter) -> DataFrame:
+    """Forecast each packed series with ``fitter`` in Python workers: (keys, month_start, step, value, method).
 
-    ``mapInPandas`` receives Arrow batches of packed rows, so the per-series
-    cost is the fit itself rather than one Arrow round trip per group.
+    ``mapInPandas`` receives Arrow batches of packed rows, and ``fitter`` gets
+    the series of a whole batch to fit them together. One row per series comes
+    back; Spark unpacks its months.
     """
-    schema = _out_schema(packed, keys, with_method)
-    names = schema.fieldNames()
+    schema = T.StructType([packed.schema[k] for k in keys]).add("last", "date") \
+        .add("ahead", T.ArrayType(T.DoubleType())).add("method", "string")
 
     def run(batches):
-        for pdf in batches:
-            out = {name: [] for name in names}
-            for row in pdf.itertuples(index=False):
-                result = fitter(np.asarray(row.values, dtype=float), horizon)
-                if result is None:
-                    continue
-                values, method = result
-                for k in keys:
-                    out[k].extend([getattr(row, k)] * horizon)
-                out["month_start"].extend(_future(row.last, horizon))
-                out["step"].extend(range(1, horizon + 1))
-                out["value"].extend(float(v) for v in values)
-                if with_method:
-                    out["method"].extend([method] * horizon)
-            if out["step"]:
-                yield pd.DataFrame(out, columns=names)
-
-    return spread_fits(packed.select(*keys, "values", "last"), keys).mapInPandas(run, schema)
-
-
-def _grouped(series: DataFrame, keys: list[str], horizon: int, fitter, with_method: bool) -> DataFrame:
-    return _fit_packed(as_packed(series, keys), keys, horizon, fitter, with_method)
-
-
-def _ses_values(y, horizon):
-    if len(y) < 2:
-        return None
-    try:
-        level = fit_ses(y)[2]
-    except FitError:
-        return None
-    return [level] * horizon, "exp_smoothing"
-
-
-def _arima_values(y, horizon):
-    if len(y) < MIN_SEASONAL_POINTS or float(np.sum(y)) == 0.0:
-        return None
-    try:
-        values, _ = auto_sarima(y, horizon)
-    except (FitError, np.linalg.LinAlgError, ValueError):
-        return None
-    return values, "auto_arima"
-
-
-def _chain_values(y, horizon):
-    return _arima_values(y, horizon) or _ses_values(y, horizon) or ([float(np.mean(y))] * horizon, "overall_mean")
+        for rows in batches:
+            found = fitter([np.asarray(values, dtype=float) for values in rows["values"]], horizon)
+            fitted = [f is not None for f in found]
+            yield rows.loc[fitted, [*keys, "last"]].assign(
+                ahead=pd.Series([f[0] for f in found if f is not None], index=rows.index[fitted], dtype=object),
+                method=pd.Series([f[1] for f in found if f is not None], index=rows.index[fitted], dtype=object))
+
+    fits = spread_fits(packed.select(*keys, "values", "last"), keys).mapInPandas(run, schema)
+    return fits.select(*keys, "last", "method", F.posexplode("ahead").alias("i", "value")).select(
+        *keys, F.add_months(F.trunc("last", "month"), F.col("i") + 1).alias("month_start"), (F.col("i") + 1).alias("step"),
+        "value", "method")
+
+
+def exp_smoothing_values(series: list[np.ndarray], horizon: int) -> list:
+    """Forecast and method of each series; None for those with fewer than two values or values that aren't finite."""
+    def one(y):
+        try:
+            return np.full(horizon, fit_ses(y)[2]), "exp_smoothing"
+        except FitError:
+            return None
+
+    return [one(y) for y in series]
+
+
+def arima_values(series: list[np.ndarray], horizon: int) -> list:
+    """Forecast and method of each series; None for those without a full season, a sum or a stable model."""
+    found: list = [None] * len(series)
+    long_enough = [i for i, y in enumerate(series) if len(y) >= MIN_SEASONAL_POINTS and float(np.sum(y)) != 0.0]
+    for i, fit in zip(long_enough, auto_sarimas([series[i] for i in long_enough], horizon)):
+        found[i] = fit and (fit[0], "auto_arima")
+    return found
+
+
+def _chain_values(series: list[np.ndarray], horizon: int) -> list:
+    return [found or exp_smoothing_values([y], horizon)[0] or (np.full(horizon, np.mean(y)), "overall_mean")
+            for y, found in zip(series, arima_values(series, horizon))]
 
 
 def forecast_exp_smoothing(series: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
     """Every series with at least two values: the final fitted smoothing level, repeated."""
-    return _grouped(series, keys, _check_horizon(horizon), _ses_values, False)
+    horizon = _check_horizon(horizon)
+    return _fit_packed(as_packed(series, keys), keys, horizon, exp_smoothing_values).drop("method")
 
 
 def forecast_auto_arima(series: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
     """Series with a full season and a non-zero sum: seasonal ARIMA forecast, negatives clipped to 0."""
-    return _grouped(series, keys, _check_horizon(horizon), _arima_values, False)
+    horizon = _check_horizon(horizon)
+    return _fit_packed(as_packed(series, keys), keys, horizon, arima_values).drop("method")
 
 
 def forecast_by_key(series: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
@@ -227,7 +201,7 @@ def forecast_packed(packed: DataFrame, keys: list[str], horizon: int = HORIZON)
     packed = as_packed(packed, keys)
     short = packed.filter(_is_short(packed))
     recent = _steps(short, keys, "recent_mean", horizon).withColumn("method", F.lit("recent_mean"))
-    fitted = _fit_packed(packed.filter(~_is_short(packed)), keys, horizon, _chain_values, True)
+    fitted = _fit_packed(packed.filter(~_is_short(packed)), keys, horizon, _chain_values)
     forecasts = recent.unionByName(fitted).select(
         *keys, "month_start", "value", F.lit(True).alias("is_forecast"), "method"
     )

@@ -101,9 +101,8 @@ def band_fleet_mix_forecast(band_fact: DataFrame, category_map: DataFrame, horiz
 METHODS = ("recent_mean", "auto_arima", "exp_smoothing", "overall_mean")
 
 
-def _miss(model, train: np.ndarray, held: np.ndarray) -> float | None:
-    """Sum of absolute differences between a model's forecast and the held-out values."""
-    fitted = model(train, len(held))
+def _miss(fitted: tuple | None, held: np.ndarray) -> float | None:
+    """Sum of absolute differences between a forecast and the held-out values."""
     return None if fitted is None else float(np.abs(np.asarray(fitted[0], dtype=float) - held).sum())
 
 
@@ -124,13 +123,13 @@ def forecast_backtest(packed: DataFrame, test_months: int = 12) -> DataFrame:
         F.transform(held, lambda v: v.cast("double")).alias("held"),
         F.slice("values", F.lit(1), F.col("train_months").cast("int")).alias("values"))
     split = forecast.with_series_stats(split)
-    models = {"auto_arima": forecast._arima_values, "exp_smoothing": forecast._ses_values}
+    models = {"auto_arima": forecast.arima_values, "exp_smoothing": forecast.exp_smoothing_values}
 
     def fit(batches):
         for rows in batches:
+            train, held = ([np.asarray(v, float) for v in rows[name]] for name in ("values", "held"))
             for name, model in models.items():
-                rows[name] = pd.Series([_miss(model, np.asarray(t, float), np.asarray(h, float))
-                                        for t, h in zip(rows["values"], rows["held"])], dtype="float64")
+                rows[name] = pd.Series([_miss(f, h) for f, h in zip(model(train, test_months), held)], dtype="float64")
             yield rows.drop(columns=["values", "held"])
 
     for name in ("recent_mean", "overall_mean"):

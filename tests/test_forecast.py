@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skyband.functions.timeseries import (FINAL_STEPS, SEASONAL_CRITICAL_5PCT, FitError, SeasonalArma, _ses_sse, auto_sarima, fit_ses,
-                                          seasonal_root_stat)
+from skyband.functions.timeseries import (FINAL_STEPS, SEASONAL_CRITICAL_5PCT, FitError, SeasonalArma, _ses_sse, auto_sarima, auto_sarimas,
+                                          fit_ses, seasonal_root_stat)
 from skyband.operators import forecast
 
 
@@ -102,6 +104,21 @@ def test_errors_follow_the_recursion_and_their_slopes_are_derivatives():
     assert np.allclose(model._slopes(), np.column_stack(nudged), atol=1e-6)
 
 
+def test_series_fitted_together_get_their_own_forecasts_in_a_fraction_of_the_time():
+    rng = np.random.default_rng(6)
+    series = [np.abs(50 + simulate(rng, int(n), ar=0.5, seasonal_ma=0.4)) for n in rng.integers(12, 90, 600)]
+    series[7], series[11] = np.ones(5), np.full(20, 3.0)
+    began = time.process_time()
+    together = auto_sarimas(series, 6)
+    took = time.process_time() - began
+    assert together[7] is None and together[11] is None
+    began = time.process_time()
+    for i in range(20, 50):
+        forecast_alone, order = auto_sarima(series[i], 6)
+        assert order == together[i][1] and np.allclose(forecast_alone, together[i][0], rtol=1e-6)
+    assert took / 600 < (time.process_time() - began) / 30 / 3
+
+
 def test_seasonal_root_is_told_from_a_stationary_series():
     rng = np.random.default_rng(5)
     differenced = {"root": 0, "stationary": 0, "walk": 0}
@@ -139,6 +156,16 @@ def test_forecast_chain_routes_each_key(spark):
     assert out.filter("NOT is_forecast").count() == 7 + 30 + 48
 
 
+def test_series_are_spread_over_tasks_however_they_lie(spark):
+    packed = forecast.pack_series(_series(spark, {str(i): [1.0, 2.0] for i in range(100)}), ["aircraft"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert forecast.spread_fits(packed, ["aircraft"]).select(F.spark_partition_id()).distinct().count() > 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_forecast_horizon_must_be_positive(spark):
     series = _series(spark, {"A": [1, 2, 3]})
     with pytest.raises(ValueError):
