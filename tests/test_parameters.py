@@ -122,3 +122,15 @@ def test_reports_are_not_sorted_before_they_are_dealt(spark, sf0001):
     fact = prepare.ingest_traffic_monthly(load_tables(spark, sf0001).airport_traffic)
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_reports_are_shuffled_once_unless_a_key_fills_a_task(spark):
+    rows = [(i // 2, "A" if i < 400 else f"B{i // 2 % 50}", "A320", 2024, 1, 2, 3, "4C") for i in range(600)]
+    reports = spark.createDataFrame(rows, "record_id long, airport string, aircraft string, year long, month long, "
+                                          "movements long, pax long, category string")
+    once, spread = prepare.aggregate_reports(reports), prepare.aggregate_reports(reports, task_reports=100)
+    plans = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (once, spread)]
+    assert plans == [1, 3]
+    expected = {tuple(r) for r in once.collect()}
+    assert ("A", "A320", 2024, 1, 400, 600, "4C", 200) in expected
+    assert {tuple(r) for r in spread.collect()} == expected
