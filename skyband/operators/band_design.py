@@ -73,7 +73,7 @@ def derive_band_limits(banded: DataFrame, own: DataFrame, specs: DataFrame, year
     """
     weights = specs_by_type(specs).where("mtow_kg > 0").select("aircraft", "mtow_kg")
     airports = banded.where((F.col("year") == year) & (F.col("annual_pax") >= 0)).join(own, ["airport", "year"]) \
-        .join(F.broadcast(weights), "aircraft").select("annual_pax", "aircraft", "mtow_kg")
+        .join(F.broadcast(weights), "aircraft").select("annual_pax", "aircraft", "mtow_kg").checkpoint()
     limits = readable_limits(airports.agg(F.max("annual_pax")).first()[0] or 0.0)
     cells: list[dict[float, int]] = [{} for _ in range(len(limits) + 1)]
     for r in airports.groupBy(_limits_reached(limits).alias("cell"), "mtow_kg").count().collect():

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyband.functions.timeseries import auto_sarima
 from skyband.operators import prepare
@@ -134,3 +135,14 @@ def test_reports_are_shuffled_once_unless_a_key_fills_a_task(spark):
     expected = {tuple(r) for r in once.collect()}
     assert ("A", "A320", 2024, 1, 400, 600, "4C", 200) in expected
     assert {tuple(r) for r in spread.collect()} == expected
+
+
+def test_a_task_gets_whole_years_and_no_more_reports_than_it_can_sort(spark, monkeypatch):
+    rows = [(i, f"A{i % 40}", "A320", 2024, i % 12 + 1, 2, 3, "4C") for i in range(2000)]
+    reports = spark.createDataFrame(rows, "record_id long, airport string, aircraft string, year long, month long, "
+                                          "movements long, pax long, category string")
+    monkeypatch.setattr(prepare, "SORTED_REPORTS", 50)
+    fact = prepare.aggregate_reports(reports)
+    assert fact.rdd.getNumPartitions() == 40
+    tasks = fact.withColumn("task", F.spark_partition_id()).groupBy("airport").agg(F.count_distinct("task").alias("n"))
+    assert {r.n for r in tasks.collect()} == {1}
