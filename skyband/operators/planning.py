@@ -1,8 +1,8 @@
 """Planning analyses: steady use of aircraft types per band, the design
 (critical) aircraft of each band, and airport profiles by k-means.
 
-Steady use is a gaps-and-islands window over (airport, aircraft, year) — at
-most twelve rows per window partition — followed by plain aggregations.
+The months in which an airport uses a type are the bits of one number per year,
+so steady use is an aggregation that shrinks the fact before it is shuffled.
 Clustering uses Spark ML's k-means on standardised features and then runs
 Lloyd steps as DataFrame expressions until no airport changes cluster, so
 the result is a true k-means fixed point; only the k centres (k x 4 numbers)
@@ -21,43 +21,38 @@ from skyband.functions.codes import normalize_code
 from skyband.functions.formatting import format_percent, format_thousands
 from skyband.functions.ordering import band_order
 from skyband.operators.fleet import band_airports
-from skyband.operators.prepare import with_prepared
+from skyband.operators.prepare import PAIR_YEAR, with_prepared
 from skyband.operators.shares import CATEGORY_MAP_CTE_SQL, specs_by_type
 
 KEY = ["band", "year", "aircraft"]
 
 
-def longest_runs(fact: DataFrame, keys: list[str], min_monthly: float = 0) -> DataFrame:
-    """Longest run of consecutive months of a year with movements above ``min_monthly``.
+def yearly_use(fact: DataFrame, min_monthly: float = 0) -> DataFrame:
+    """Whether each airport ``uses`` a type in a year, and its longest ``run`` of consecutive months.
 
-    ``keys`` must hold airport, aircraft and year. Keys without such a month have no row.
+    Months of a run have movements above ``min_monthly``; without any, ``run``
+    is null. A month of unknown number is a run of its own.
     """
-    active = fact.filter(F.col("movements") > min_monthly).select(*keys, "month")
-    w = Window.partitionBy("airport", "aircraft", "year").orderBy("month")
-    runs = (
-        active.withColumn("island", F.col("month") - F.row_number().over(w))
-        .groupBy(*keys, "island")
-        .agg(F.count(F.lit(1)).alias("run"))
+    month = F.expr("coalesce(shiftleft(1L, int(month)), 0L)")
+    months = fact.groupBy(*PAIR_YEAR).agg(
+        F.max(F.col("movements") > 0).alias("uses"),
+        F.bit_or(F.when(F.col("movements") > min_monthly, month)).alias("months"),
     )
-    return runs.groupBy(*keys).agg(F.max("run").alias("run"))
+    runs = F.transform(F.split(F.bin("months"), "0"), F.length)
+    run = F.when(F.col("months").isNotNull(), F.greatest(F.array_max(runs), F.lit(1))).cast("long")
+    return months.select(*PAIR_YEAR, "uses", run.alias("run"))
 
 
-def constant_use(band_fact: DataFrame, banded: DataFrame, min_run: int = 6, min_monthly: float = 0) -> DataFrame:
+def constant_use(use: DataFrame, banded: DataFrame, min_run: int = 6) -> DataFrame:
     """Per (band, year, aircraft): airports in the band, airports using the type, airports using it steadily.
 
-    Steady means at least ``min_run`` consecutive months of the year (January
-    to December), each with movements above ``min_monthly``; a month without a
-    row counts as 0.
+    ``use`` is ``yearly_use`` of the fact. Steady means at least ``min_run``
+    consecutive months of the year (January to December); a month without a row
+    counts as 0.
     """
-    steady = longest_runs(band_fact, [*KEY, "airport"], min_monthly).select(
-        *KEY, "airport", (F.col("run") >= min_run).alias("steady")
-    )
-    per_airport = band_fact.groupBy(*KEY, "airport").agg(
-        F.max(F.col("movements") > 0).alias("uses")
-    ).join(steady, [*KEY, "airport"], "left")
-    counts = per_airport.groupBy(*KEY).agg(
-        F.count(F.when(F.col("uses"), True)).alias("using_airports"),
-        F.count(F.when(F.col("steady"), True)).alias("steady_airports"),
+    counts = use.join(banded.select("airport", "year", "band"), ["airport", "year"]).groupBy(*KEY).agg(
+        F.count_if("uses").alias("using_airports"),
+        F.count_if(F.col("run") >= min_run).alias("steady_airports"),
     )
     return counts.join(band_airports(banded), ["band", "year"], "left").select(
         *KEY, F.coalesce("band_airports", F.lit(0)).cast("long").alias("band_airports"),
@@ -117,21 +112,22 @@ def _heaviest(candidates: DataFrame, keys: list[str], category_map: DataFrame, s
     return known.withColumn("r", F.row_number().over(w)).filter("r = 1")
 
 
-def steady_at_airport(fact: DataFrame, category_map: DataFrame, specs: DataFrame, min_run: int = 6,
-                      min_monthly: float = 0, max_category: str = "4F") -> DataFrame:
-    """The heaviest type that each airport itself uses steadily in each year."""
-    steady = longest_runs(fact, ["airport", "aircraft", "year"], min_monthly).filter(F.col("run") >= min_run)
+def steady_at_airport(use: DataFrame, category_map: DataFrame, specs: DataFrame, min_run: int = 6,
+                      max_category: str = "4F") -> DataFrame:
+    """The heaviest type that each airport itself uses steadily in each year, from its ``yearly_use``."""
+    steady = use.filter(F.col("run") >= min_run)
     return _heaviest(steady, ["airport", "year"], category_map, specs, max_category).select("airport", "year", "aircraft")
 
 
-def steady_fleet_changes(fact: DataFrame, excluded: DataFrame, min_run: int = 6, min_monthly: float = 0) -> DataFrame:
+def steady_fleet_changes(use: DataFrame, excluded: DataFrame, min_run: int = 6) -> DataFrame:
     """Types that an airport began (``gained``) or ceased (``lost``) to use steadily from one year to the next.
 
+    ``use`` is ``yearly_use`` of the fact.
     A type that is no longer flown at all is lost as well. Airport-years that
     are excluded, and the years after them, can't be compared and have no row.
     """
-    years = fact.agg(F.min("year"), F.max("year")).first()
-    runs = longest_runs(fact, ["airport", "aircraft", "year"], min_monthly)
+    years = use.agg(F.min("year"), F.max("year")).first()
+    runs = use.where("run IS NOT NULL")
     along = Window.partitionBy("airport", "aircraft").orderBy("year")
     runs = runs.select("*", F.lag("year").over(along).alias("before"), F.lag("run").over(along).alias("run_before"),
                        F.lead("year").over(along).alias("after"))

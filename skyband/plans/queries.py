@@ -556,27 +556,27 @@ def forecast_backtest(spark, data_dir, list_name=None, lo=None, hi=None, test_mo
 def constant_use(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0) -> DataFrame:
     """Airports in each band using each type, and using it steadily, per year."""
     p = prepared(spark, data_dir, list_name, limits)
-    return planning.constant_use(p.band_fact, p.banded, min_run, min_monthly)
+    return planning.constant_use(planning.yearly_use(p.fact, min_monthly), p.banded, min_run)
 
 
 def steady_share_trend(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0) -> DataFrame:
     """Share of each band's airports that use a type steadily, per year, and its change from the year before."""
     p = prepared(spark, data_dir, list_name, limits)
-    return planning.steady_share_trend(planning.constant_use(p.band_fact, p.banded, min_run, min_monthly))
+    return planning.steady_share_trend(planning.constant_use(planning.yearly_use(p.fact, min_monthly), p.banded, min_run))
 
 
 def critical_aircraft(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0,
                       min_share=0.1, max_category="4F") -> DataFrame:
     """Design aircraft of each band and year."""
     p = prepared(spark, data_dir, list_name, limits)
-    constant = planning.constant_use(p.band_fact, p.banded, min_run, min_monthly)
+    constant = planning.constant_use(planning.yearly_use(p.fact, min_monthly), p.banded, min_run)
     return planning.critical_aircraft(constant, p.category_map, p.tables.aircraft_specs, min_share, max_category)
 
 
 def steady_fleet_changes(spark, data_dir, list_name=None, min_run=6, min_monthly=0) -> DataFrame:
     """Types that each airport began or ceased to use steadily from one year to the next."""
     p = prepared(spark, data_dir, list_name)
-    return planning.steady_fleet_changes(p.fact, p.excluded, min_run, min_monthly)
+    return planning.steady_fleet_changes(planning.yearly_use(p.fact, min_monthly), p.excluded, min_run)
 
 
 def runway_fit(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=6, min_monthly=0,
@@ -600,7 +600,7 @@ def band_scheme_comparison(spark, data_dir, list_name=None, limits=DEFAULT_LIMIT
     p, other = prepared(spark, data_dir, list_name, limits), prepared(spark, data_dir, list_name, other_limits)
     design = [critical_aircraft(spark, data_dir, list_name, scheme, min_run, min_monthly, min_share, max_category)
               for scheme in (limits, other_limits)]
-    own = planning.steady_at_airport(p.fact, p.category_map, p.tables.aircraft_specs, min_run, min_monthly, max_category)
+    own = _own_aircraft(p, min_run, min_monthly, max_category)
     return planning.band_scheme_comparison(p.banded, design[0], other.banded, design[1], own)
 
 
@@ -612,7 +612,8 @@ def cluster_airports(spark, data_dir, list_name=None, year=2024, k=5, seed=1) ->
 
 
 def _own_aircraft(p, min_run=6, min_monthly=0, max_category="4F") -> DataFrame:
-    return planning.steady_at_airport(p.fact, p.category_map, p.tables.aircraft_specs, min_run, min_monthly, max_category)
+    return planning.steady_at_airport(planning.yearly_use(p.fact, min_monthly), p.category_map, p.tables.aircraft_specs,
+                                      min_run, max_category)
 
 
 def derive_band_limits(spark, data_dir, list_name=None, year=2024, max_limits=10, min_airports=4, min_run=6, min_monthly=0,

@@ -109,18 +109,19 @@ def planning_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns one year's bands as a readable sheet.
     """
     out, p = _staged(spark, data_dir, output_dir, "planning_report", list_name, limits)
-    specs, steady = p.tables.aircraft_specs, (min_run, min_monthly)
+    specs = p.tables.aircraft_specs
 
     def design(scheme, use) -> DataFrame:
         return planning.critical_aircraft(use, scheme.category_map, specs, min_share, max_category)
 
-    use = write_table(planning.constant_use(p.band_fact, p.banded, *steady), f"{out}/constant_use")
-    critical = write_table(design(p, use), f"{out}/critical_aircraft")
-    write_table(planning.steady_share_trend(use), f"{out}/steady_share_trend")
-    write_table(planning.steady_fleet_changes(p.fact, p.excluded, *steady), f"{out}/steady_fleet_changes")
-    own = write_table(planning.steady_at_airport(p.fact, p.category_map, specs, *steady, max_category), f"{out}/own_aircraft")
-    other = prepared(spark, data_dir, list_name, ALTERNATIVE_LIMITS)
-    other_critical = design(other, planning.constant_use(other.band_fact, other.banded, *steady))
+    use = write_table(planning.yearly_use(p.fact, min_monthly), f"{out}/yearly_use")
+    constant = write_table(planning.constant_use(use, p.banded, min_run), f"{out}/constant_use")
+    critical = write_table(design(p, constant), f"{out}/critical_aircraft")
+    write_table(planning.steady_share_trend(constant), f"{out}/steady_share_trend")
+    write_table(planning.steady_fleet_changes(use, p.excluded, min_run), f"{out}/steady_fleet_changes")
+    own = write_table(planning.steady_at_airport(use, p.category_map, specs, min_run, max_category), f"{out}/own_aircraft")
+    other = prepared(spark, data_dir, list_name, ALTERNATIVE_LIMITS).materialize(f"{out}/other_scheme")
+    other_critical = design(other, planning.constant_use(use, other.banded, min_run))
     write_table(planning.band_scheme_comparison(p.banded, critical, other.banded, other_critical, own), f"{out}/band_scheme_comparison")
     fit = write_table(planning.runway_fit(p.banded, critical, p.tables.airport_runways), f"{out}/runway_fit")
     features = planning.airport_features(p.banded, p.tables.airport_peaks, year)

@@ -7,10 +7,11 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from skyband.operators.band_design import best_cuts, readable_limits
-from skyband.operators.planning import FEATURES, airport_features
-from skyband.operators import shares
+from skyband.operators.planning import FEATURES, airport_features, yearly_use
+from skyband.operators import planning, shares
 from skyband.plans import queries as q
 from skyband.plans.pipeline import prepared
 
@@ -138,3 +139,24 @@ def test_runway_plan_follows_the_forecast_band(spark, sf0001):
         assert r.longest_runway == longest.get(r.airport, r.longest_runway)
         known = r.runway_required is not None and r.longest_runway is not None
         assert r.missing_m == (max(0, r.runway_required - r.longest_runway) if known else None)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_yearly_use_shrinks_the_fact_before_it_is_shuffled(spark):
+    months = [("A", "T1", 2023, m, 5) for m in (1, 2, 3, 7, 8, 12)] + [("A", "T2", 2023, 1, 0), ("B", "T1", 2023, None, 9), ("B", "T1", 2024, 4, 1)]
+    fact = spark.createDataFrame(months, "airport string, aircraft string, year long, month long, movements long")
+    use = yearly_use(fact)
+    plan = _plan(use)
+    assert {tuple(r) for r in use.collect()} == {
+        ("A", "T1", 2023, True, 3), ("A", "T2", 2023, False, None), ("B", "T1", 2023, True, 1), ("B", "T1", 2024, True, 1)}
+    assert plan.count("Exchange") == 1 and "partial_bit_or" in plan[plan.index("Exchange"):]
+
+
+def test_the_planning_report_reads_the_months_of_use_once(spark, sf0001, monkeypatch):
+    reads = []
+    monkeypatch.setattr(planning, "yearly_use", lambda *args: reads.append(args) or yearly_use(*args))
+    assert q.planning_report(spark, sf0001).count() > 0
+    assert len(reads) == 1
