@@ -238,6 +238,8 @@ def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1) -> DataFram
     there are ``k`` clusters unless fewer airports differ in their features.
     No airports give no rows.
     """
+    # the first centres depend on how rows lie in partitions: the same airports shall give the same clusters
+    features = features.repartition(CLUSTER_TASKS, "airport").sortWithinPartitions("airport").checkpoint(eager=True)
     if features.isEmpty():
         return features.select("airport", F.lit(0).alias("cluster"))
     stats = features.agg(
@@ -249,8 +251,6 @@ def cluster_airports(features: DataFrame, k: int = 5, seed: int = 1) -> DataFram
         *[((F.col(c) - F.lit(stats[f"m{i}"])) / F.lit(stats[f"s{i}"] or 1.0)).alias(f"z{i}")
           for i, c in enumerate(FEATURES)],
     )
-    # the first centres depend on how rows lie in partitions: the same airports shall give the same clusters
-    z = z.repartition(CLUSTER_TASKS, "airport").sortWithinPartitions("airport").checkpoint(eager=True)
     vec = VectorAssembler(inputCols=[f"z{i}" for i in range(len(FEATURES))], outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).select("airport", *[f"z{i}" for i in range(len(FEATURES))], "cluster")

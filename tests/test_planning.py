@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyband.operators.band_design import best_cuts, readable_limits
-from skyband.operators.planning import FEATURES, airport_features, yearly_use
+from skyband.operators.planning import FEATURES, airport_features, cluster_airports, yearly_use
 from skyband.operators import planning, shares
 from skyband.plans import queries as q
 from skyband.plans.pipeline import prepared
@@ -155,6 +155,19 @@ def test_yearly_use_shrinks_the_fact_before_it_is_shuffled(spark):
     assert plan.count("Exchange") == 1 and "partial_bit_or" in plan[plan.index("Exchange"):]
 
 
+def test_airports_are_prepared_once_for_clustering(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(value: float) -> float:
+        seen.add(1)
+        return value
+
+    rows = spark.createDataFrame([(f"A{i}", float(i % 5), 1.0 * i, 2.0, 3.0) for i in range(40)], ["airport", *FEATURES])
+    features = rows.withColumn(FEATURES[0], F.udf(noted, "double")(FEATURES[0]))
+    assert cluster_airports(features, k=3).select("cluster").distinct().count() == 3
+    assert seen.value == 40
+
+
 def test_the_planning_report_reads_the_months_of_use_once(spark, sf0001, monkeypatch):
     reads = []
     monkeypatch.setattr(planning, "yearly_use", lambda *args: reads.append(args) or yearly_use(*args))
