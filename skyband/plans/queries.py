@@ -597,10 +597,14 @@ def runway_plan(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_run=
 def band_scheme_comparison(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, other_limits=ALTERNATIVE_LIMITS,
                            min_run=6, min_monthly=0, min_share=0.1, max_category="4F") -> DataFrame:
     """Bands and design aircraft under two schemes of limits, beside the largest type each airport uses steadily."""
-    p, other = prepared(spark, data_dir, list_name, limits), prepared(spark, data_dir, list_name, other_limits)
-    design = [critical_aircraft(spark, data_dir, list_name, scheme, min_run, min_monthly, min_share, max_category)
-              for scheme in (limits, other_limits)]
-    own = _own_aircraft(p, min_run, min_monthly, max_category)
+    out = run_folder(spark, "band_scheme_comparison")
+    p, other = (prepared(spark, data_dir, list_name, scheme).materialize(f"{out}/{name}")
+                for name, scheme in (("scheme", limits), ("other_scheme", other_limits)))
+    specs = p.tables.aircraft_specs
+    use = reports.write_table(planning.yearly_use(p.fact, min_monthly), f"{out}/yearly_use")
+    design = [planning.critical_aircraft(planning.constant_use(use, scheme.banded, min_run), p.category_map, specs, min_share, max_category)
+              for scheme in (p, other)]
+    own = planning.steady_at_airport(use, p.category_map, specs, min_run, max_category)
     return planning.band_scheme_comparison(p.banded, design[0], other.banded, design[1], own)
 
 

@@ -168,6 +168,11 @@ def test_airports_are_prepared_once_for_clustering(spark):
     assert seen.value == 40
 
 
+def test_band_schemes_are_compared_from_yearly_tables(spark, sf0001):
+    files = q.band_scheme_comparison(spark, sf0001).inputFiles()
+    assert files and not [name for name in files if "monthly_fact" in name or "airport_traffic" in name]
+
+
 def test_the_planning_report_reads_the_months_of_use_once(spark, sf0001, monkeypatch):
     reads = []
     monkeypatch.setattr(planning, "yearly_use", lambda *args: reads.append(args) or yearly_use(*args))
