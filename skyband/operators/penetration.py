@@ -1,8 +1,8 @@
 """Penetration: what share of a band's active airports fly each aircraft type each month.
 
-Two aggregates of the band fact (active airports per band-month, using
-airports per band-month-type) joined on the band-month; both are partial +
-final aggregations, and the join is between two small results.
+The months in which an airport reports, and those in which it uses a type, are
+the bits of one number per year. These numbers, far fewer than the fact's rows,
+are joined with the bands and then counted per month.
 """
 
 from __future__ import annotations
@@ -12,23 +12,29 @@ from pyspark.sql import functions as F
 
 from skyband.functions.periods import period_label, period_label_unpadded
 from skyband.operators.fleet import fill_top_columns
-from skyband.operators.prepare import with_prepared
+from skyband.operators.prepare import AIRPORT_YEAR, PAIR_YEAR, with_prepared
 
 
-def aircraft_penetration(band_fact: DataFrame) -> DataFrame:
+def aircraft_penetration(fact: DataFrame, banded: DataFrame) -> DataFrame:
     """Per (band, month, aircraft) with using airports: 100 x using / active airports, in (0, 100]."""
-    active = band_fact.groupBy("band", "year", "month").agg(F.count_distinct("airport").alias("active_airports"))
-    using = (
-        band_fact.filter(F.col("movements") > 0)
-        .groupBy("band", "year", "month", "aircraft")
-        .agg(F.count(F.lit(1)).alias("using_airports"))
-    )
+    month = F.expr("shiftleft(1L, int(month))")
+    bands = banded.select(*AIRPORT_YEAR, "band")
+    used = fact.groupBy(*PAIR_YEAR).agg(F.bit_or(F.when(F.col("movements") > 0, month)).alias("months"))
+    reported = fact.groupBy(*AIRPORT_YEAR).agg(F.bit_or(month).alias("months"))
+    using = _airports_by_month(used.join(bands, AIRPORT_YEAR), ["band", "year", "aircraft"], "using_airports")
+    active = _airports_by_month(reported.join(bands, AIRPORT_YEAR), ["band", "year"], "active_airports")
     return using.join(active, ["band", "year", "month"], "inner").select(
         "band", "year", "month", "aircraft", "using_airports", "active_airports",
         (F.col("using_airports") * 100.0 / F.col("active_airports")).alias("penetration_pct"),
     )
 
 
+def _airports_by_month(airports: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Airports per key and month; bit m of an airport's ``months`` stands for month m."""
+    months = F.explode(F.expr("filter(sequence(1L, 12L), m -> getbit(months, int(m)) = 1)"))
+    return airports.select(*keys, months.alias("month")).groupBy(*keys, "month").agg(F.count(F.lit(1)).alias(name))
+
+
 def top_aircraft_by_penetration(penetration: DataFrame, n: int = 8) -> DataFrame:
     """The n types with the highest mean penetration over the months they fly."""
     means = penetration.groupBy("band", "aircraft").agg(

@@ -221,26 +221,30 @@ def band_category_mix(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) ->
 
 # ---- penetration -----------------------------------------------------------
 
+def _penetration(p) -> DataFrame:
+    return penetration.aircraft_penetration(p.fact, p.banded)
+
+
 def aircraft_penetration(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:
     """Share of a band's active airports flying each type each month."""
-    return penetration.aircraft_penetration(prepared(spark, data_dir, list_name, limits).band_fact)
+    return _penetration(prepared(spark, data_dir, list_name, limits))
 
 
 def top_aircraft_by_penetration(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, n=8) -> DataFrame:
     """Each band's n widest-reaching types."""
-    pen = penetration.aircraft_penetration(prepared(spark, data_dir, list_name, limits).band_fact)
+    pen = _penetration(prepared(spark, data_dir, list_name, limits))
     return penetration.top_aircraft_by_penetration(pen, n)
 
 
 def most_diverse_period(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, n=8) -> DataFrame:
     """Month in which most of a band's widest-reaching types fly."""
-    pen = penetration.aircraft_penetration(prepared(spark, data_dir, list_name, limits).band_fact)
+    pen = _penetration(prepared(spark, data_dir, list_name, limits))
     return penetration.most_diverse_period(pen, n)
 
 
 def penetration_matrix(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, n=8) -> DataFrame:
     """(band, month) x widest-reaching types table of penetration percentages."""
-    pen = penetration.aircraft_penetration(prepared(spark, data_dir, list_name, limits).band_fact)
+    pen = _penetration(prepared(spark, data_dir, list_name, limits))
     top = penetration.top_aircraft_by_penetration(pen, n)
     aircraft = sorted({r[0] for r in top.select("aircraft").distinct().collect()})
     return penetration.penetration_matrix(pen, top, aircraft)
@@ -638,7 +642,7 @@ def band_separators(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_
 def band_fleet_shifts(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS, min_months=6) -> DataFrame:
     """The month since which a type has been used by lastingly more, or fewer, of a band's airports."""
     p = prepared(spark, data_dir, list_name, limits)
-    return fleet_profile.band_fleet_shifts(penetration.aircraft_penetration(p.band_fact), p.band_fact, min_months)
+    return fleet_profile.band_fleet_shifts(_penetration(p), p.band_fact, min_months)
 
 
 def atypical_airports(spark, data_dir, list_name=None, limits=DEFAULT_LIMITS) -> DataFrame:

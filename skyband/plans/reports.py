@@ -66,7 +66,7 @@ def penetration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
                        limits=DEFAULT_LIMITS, n: int = 8) -> DataFrame:
     """Aircraft penetration within bands. Returns aircraft_penetration."""
     out, p = _staged(spark, data_dir, output_dir, "penetration_report", list_name, limits)
-    pen = write_table(penetration.aircraft_penetration(p.band_fact), f"{out}/aircraft_penetration")
+    pen = write_table(penetration.aircraft_penetration(p.fact, p.banded), f"{out}/aircraft_penetration")
     write_table(penetration.top_aircraft_by_penetration(pen, n), f"{out}/top_aircraft_by_penetration")
     write_table(penetration.most_diverse_period(pen, n), f"{out}/most_diverse_period")
     return pen

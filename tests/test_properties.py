@@ -133,3 +133,9 @@ def test_forecast_shares_sum_to_one_or_zero(spark, sf001):
     ranked = q.rank_series_by_share(spark, sf001).orderBy("rank").collect()
     assert [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
     assert all(round(a.total_share, 6) >= round(b.total_share, 6) for a, b in zip(ranked, ranked[1:]))
+
+
+def test_penetration_shuffles_years_of_use_instead_of_months(spark, sf0001):
+    plan = q.aircraft_penetration(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [part for part in plan.split("Exchange") if "monthly_fact" in part]
+    assert scans and all("bit_or" in part or "sum(pax" in part for part in scans)
