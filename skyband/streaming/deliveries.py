@@ -3,7 +3,7 @@
 Deliveries land as Parquet files in a landing folder; a Structured Streaming
 query picks them up and merges each micro-batch into stored tables with
 ``foreachBatch``. Every merged report is entered once in a ledger, tagged with
-its batch and partitioned by month. Copies of a report share its month, so a
+its batch and partitioned by year. Copies of a report share its month, so a
 delivery is only compared with the ids of the months it touches.
 
 ``MonthlyFactStore`` adds what a batch brings to the monthly fact and to the
@@ -59,11 +59,24 @@ def _columns(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
+def _part(parts: list[str]) -> Column:
+    """A row's partition as one number, in the order of ``parts``."""
+    return sum((F.col(p) * 100 ** i for i, p in enumerate(reversed(parts))), F.lit(0))
+
+
 def _either(parts: list[str], touched: list[tuple]) -> Column:
     """Rows of any of the touched partitions, as a condition that prunes the scan."""
     code = lambda values: sum(int(v) * 100 ** i for i, v in enumerate(reversed(values)))
-    column = sum((F.col(p) * 100 ** i for i, p in enumerate(reversed(parts))), F.lit(0))
-    return column.isin([code(values) for values in touched])
+    return _part(parts).isin([code(values) for values in touched])
+
+
+def _place(parts: list[str], key: list[str]) -> Column:
+    """A number that orders rows by partition, then by a hash of their key.
+
+    Grouped by it first, rows are sorted by one number instead of by codes, and
+    already stand in the order in which the partitions are written.
+    """
+    return F.shiftleft(_part(parts).cast("long"), 40) + F.pmod(F.xxhash64(*key), F.lit(1 << 40))
 
 
 @dataclass
@@ -83,8 +96,8 @@ class DeliveryStore:
             return self.spark.createDataFrame([], schema)
 
     def replace(self, rows: DataFrame, name: str, parts: list[str]) -> None:
-        """Write the partitions that ``rows`` covers in place of the stored ones; others stay."""
-        self._write(rows.repartition(*parts, _writer("airport")), name, parts)
+        """Write the partitions that ``rows`` covers in place of the stored ones; others stay. Each task writes its own rows."""
+        self._write(rows, name, parts)
 
     def _write(self, rows: DataFrame, name: str, parts: list[str]) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -99,7 +112,7 @@ class DeliveryStore:
         ledger = self.read("ledger", LEDGER_SCHEMA)
         seen = ledger.where(_either(["year", "month"], months) & (F.col("batch") < batch_id)).select("record_id")
         new = reports.join(seen, "record_id", "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
-        self.replace(new.select(*_columns(LEDGER_SCHEMA)), "ledger", ["batch", "year", "month"])
+        self.replace(new.select(*_columns(LEDGER_SCHEMA)), "ledger", ["batch", "year"])
         return self.read("ledger", LEDGER_SCHEMA).where(F.col("batch") == batch_id)
 
 
@@ -133,7 +146,8 @@ class MonthlyFactStore(DeliveryStore):
         todo = _either(parts, [part for part in touched if part not in done])
         rows = stored.drop("batch").unionByName(added.select(*_columns(schema))).where(todo)
         totals = [(F.max if c == "category" else F.sum)(c).alias(c) for c in _columns(schema) if c not in key]
-        rows = rows.withColumn("writer", _writer("airport")).repartition(*parts, "writer").groupBy(*key, "writer").agg(*totals)
+        rows = rows.withColumn("writer", _writer("airport")).repartition(*parts, "writer") \
+            .groupBy(_place(parts, key).alias("place"), *key, "writer").agg(*totals)
         self._write(rows.select(*_columns(schema), F.lit(batch_id).cast("long").alias("batch")), name, parts)
 
     def monthly_fact(self) -> DataFrame:
@@ -185,7 +199,7 @@ class BandCrossingStore(DeliveryStore):
         reports = self.read("ledger", LEDGER_SCHEMA).where(years).join(touched, AIRPORT_YEAR, "left_semi")
         others = self.read("crossings", CROSSING_SCHEMA).where(years).join(touched, AIRPORT_YEAR, "left_anti")
         rows = others.unionByName(band_crossings(reports, self.limits))
-        self.replace(rows.select(*_columns(CROSSING_SCHEMA)), "crossings", ["year"])
+        self.replace(rows.select(*_columns(CROSSING_SCHEMA)).repartition("year", _writer("airport")), "crossings", ["year"])
 
     def crossings(self) -> DataFrame:
         return self.read("crossings", CROSSING_SCHEMA).select(*_columns(CROSSING_SCHEMA))
@@ -195,7 +209,8 @@ def _process(spark: SparkSession, landing: str, state_dir: str, merge: Callable[
              max_files_per_trigger: int | None) -> None:
     """Merge every delivery available in ``landing`` that the checkpoint doesn't know yet, then stop."""
     query = (
-        read_delivery_stream(spark, landing, max_files_per_trigger)
+        # a micro-batch reads every column of its stream, whichever the merge uses
+        read_delivery_stream(spark, landing, max_files_per_trigger).drop("source_file")
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)

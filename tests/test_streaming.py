@@ -127,6 +127,17 @@ def test_a_batch_is_dealt_before_copies_are_looked_for(spark):
     assert re.search(r"partial_first.*\n(.*Sort .*\n)?.*Exchange hashpartitioning\(record_id", plans["ledger"])
 
 
+def test_a_batch_is_shuffled_once_on_its_way_to_the_ledger(spark):
+    """Ids already entered are dealt like the batch, and what is new is written where it was found."""
+    store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-"))
+    plans = _written_plans(store, "_write")
+    for number in range(2):
+        rows = [traffic_row(number + i, "QAAAAA", "A320", 2024, 2, 10, 1000, "4C") for i in range(2)]
+        store.merge(spark.createDataFrame(rows, AIRPORT_TRAFFIC_SCHEMA), number)
+        assert set(re.findall(r"Exchange \w+\((\w+)#", plans["ledger"])) == {"record_id"}
+    assert [r.reports for r in store.annual().collect()] == [3]
+
+
 def test_counts_are_shuffled_once_on_their_way_to_the_fact(spark):
     store = MonthlyFactStore(spark, tempfile.mkdtemp(prefix="state-"))
     plans = _written_plans(store, "_write")
